@@ -73,8 +73,9 @@ PRODUCT_STAT_SCHEMA = T.StructType(
     ]
 )
 
-# Row order of the stored second report.
-OK_DEM_ORDER = [F.col("user_cnt").desc(), F.col("city_name").asc()]
+def ok_dem_order() -> list:
+    """Row order of the stored second report."""
+    return [F.col("user_cnt").desc(), F.col("city_name").asc()]
 
 
 def eligible_cities(prices: DataFrame, stats: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def city_price_report(
 
     if not output_exists(spark, paths.ok_dem):
         second = second_report(t, prices, stats, country, as_of, restrict)
-        write_report(second, paths.ok_dem, OK_DEM_ORDER)
+        write_report(second, paths.ok_dem, ok_dem_order())
     second = read_report(spark, paths.ok_dem, OK_DEM_SCHEMA)
 
     if not output_exists(spark, paths.product_stat):
@@ -191,7 +192,7 @@ def ok_dem_job(
     """Writes the second report (by user_cnt descending, then city_name) and
     returns it as stored."""
     rows = ok_dem_rows(spark, tables_dir, restrict)
-    return _stored(spark, rows, out_dir or work_dir(spark, "ok_dem"), OK_DEM_SCHEMA, OK_DEM_ORDER)
+    return _stored(spark, rows, out_dir or work_dir(spark, "ok_dem"), OK_DEM_SCHEMA, ok_dem_order())
 
 
 def ok_dem_unrestricted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
