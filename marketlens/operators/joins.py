@@ -4,20 +4,22 @@ rows holds a large share of either side.
 A plain shuffle join sends every row of a key to one task, so a key holding
 a third of the rows (or a third of the rows being copies of one line) turns
 into one straggler task that must also emit that key's whole m x n output.
-:func:`skew_safe_join` avoids that in three steps, all distributed:
-
-1. Identical rows are collapsed into one row with a multiplicity
-   (a partial aggregate, so copies collapse on the map side), then split
-   into chunks of at most ``chunk_rows`` copies. A group of copies becomes
-   many small, distinct chunk rows.
-2. Keys whose left-side weight exceeds ``total / max_hot_keys`` are hot.
-   There can be at most ``max_hot_keys`` of them, which bounds the broadcast
-   hot-key table. A hot key's left chunks are spread over up to
-   ``max_salt`` salt values by a hash of their content (deterministic, so a
-   recomputed task after an executor loss reproduces the same salts); its
-   right chunks are copied once per salt value.
-3. The chunks are joined on (key, salt) and expanded back to one row per
-   original pair of rows.
+:func:`skew_safe_join` avoids that, with every step distributed:
+
+1. The left side is counted per key (a partial aggregate: one row per key
+   per task crosses the network). Keys holding more than
+   ``total / max_hot_keys`` rows are hot; there can be at most
+   ``max_hot_keys`` of them, which bounds the broadcast hot-key table
+   whatever the data size.
+2. Rows of cold keys take the plain path: salt 0, joined as they are.
+3. Rows of hot keys, on both sides, are collapsed into distinct rows with a
+   multiplicity and split into chunks of at most ``chunk_rows`` copies, so
+   a group of identical rows becomes many small distinct chunk rows. Left
+   chunks are spread over up to ``max_salt`` salt values by a hash of their
+   content (deterministic, so a task recomputed after an executor loss
+   reproduces the same salts); right chunks are copied once per salt value.
+4. Rows are joined on (key, salt) and hot chunks are expanded back to one
+   row per original pair of rows.
 
 Every pair of matching rows is produced exactly once; nothing is sampled or
 capped. Inner and left outer joins are supported (the left side is kept).
@@ -25,29 +27,31 @@ capped. Inner and left outer joins are supported (the left side is kept).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES = "__copies"
+_RCOPIES = "__rcopies"
 _CHUNK = "__chunk"
 _SALT = "__salt"
 _SALTS = "__salts"
 _WEIGHT = "__weight"
-_RCOPIES = "__rcopies"
 
 
-def _chunked(df: DataFrame, chunk_rows: int) -> DataFrame:
-    """Distinct rows of ``df`` with their multiplicity, in chunks of at most
-    ``chunk_rows`` copies: columns of ``df`` + __chunk + __copies."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
-    n_chunks = F.expr(f"cast(ceil({_COPIES} / {chunk_rows}) as int)")
-    return counted.select(
-        *df.columns,
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias(_CHUNK),
-        _COPIES,
-    ).withColumn(
-        _COPIES, F.least(F.lit(chunk_rows).cast("long"), F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)
+def _chunked(df: DataFrame, cols: list[str], chunk_rows: int) -> DataFrame:
+    """Distinct rows (``cols`` + __salts) with their multiplicity, in chunks
+    of at most ``chunk_rows`` copies: adds __chunk and __copies."""
+    counted = df.groupBy(*cols, _SALTS).agg(F.count(F.lit(1)).alias(_COPIES))
+    n_chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("int")
+    exploded = counted.select(
+        *cols, _SALTS, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias(_CHUNK), _COPIES
     )
+    rest = F.col(_COPIES) - F.col(_CHUNK).cast("long") * chunk_rows
+    return exploded.withColumn(_COPIES, F.least(F.lit(chunk_rows).cast("long"), rest))
+
+
+def _repeat(copies: Column, alias: str) -> Column:
+    return F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(alias)
 
 
 def skew_safe_join(
@@ -64,59 +68,48 @@ def skew_safe_join(
     ``left``), balanced against hot keys and groups of identical rows.
 
     Returns the columns of ``left`` followed by the other columns of
-    ``right``, one row per matching pair of input rows (and, for ``left``,
-    one row with NULLs for each unmatched left row).
+    ``right``: one row per matching pair of input rows and, for ``left``,
+    one row with NULLs for each unmatched left row.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    right_cols = [c for c in right.columns if c != key]
-    lc = _chunked(left, chunk_rows)
-    rc = _chunked(right, chunk_rows)
+    lcols = list(left.columns)
+    rcols = [c for c in right.columns if c != key]
 
-    weights = lc.groupBy(key).agg(F.sum(_COPIES).alias(_WEIGHT))
+    weights = left.groupBy(key).agg(F.count(F.lit(1)).alias(_WEIGHT))
     total = weights.select(F.sum(_WEIGHT)).scalar()
-    threshold = F.greatest(F.lit(min_hot_rows).cast("long"), F.ceil(total / max_hot_keys))
-    # At most max_hot_keys keys can each hold more than total / max_hot_keys
-    # rows, so this table is bounded whatever the data size.
+    threshold = F.greatest(F.lit(min_hot_rows).cast("long"), F.ceil(total / F.lit(max_hot_keys)))
     hot = F.broadcast(
-        weights.where(F.col(_WEIGHT) > threshold).select(
-            key,
-            F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / threshold)).cast("int").alias(_SALTS),
+        weights.where(F.col(key).isNotNull() & (F.col(_WEIGHT) > threshold)).select(
+            key, F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / threshold)).cast("int").alias(_SALTS)
         )
     )
 
-    content = [F.col(c) for c in left.columns] + [F.col(_CHUNK)]
-    lsalted = lc.join(hot, key, "left").withColumn(
-        _SALT,
-        F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*content), F.col(_SALTS)).cast("int")
-        ),
+    ltag = left.join(hot, key, "left")
+    lcold = ltag.where(F.col(_SALTS).isNull()).select(
+        *lcols, F.lit(0).alias(_SALT), F.lit(1).cast("long").alias(_COPIES)
+    )
+    lhot = _chunked(ltag.where(F.col(_SALTS).isNotNull()), lcols, chunk_rows)
+    content = [F.col(c) for c in lcols] + [F.col(_CHUNK)]
+    lhot = lhot.select(
+        *lcols, F.pmod(F.xxhash64(*content), F.col(_SALTS)).cast("int").alias(_SALT), _COPIES
+    )
+
+    rtag = right.select(key, *rcols).join(hot, key, "left")
+    rcold = rtag.where(F.col(_SALTS).isNull()).select(
+        key, *rcols, F.lit(0).alias(_SALT), F.lit(1).cast("long").alias(_RCOPIES)
     )
-    rsalted = rc.join(hot, key, "left").select(
+    rhot = _chunked(rtag.where(F.col(_SALTS).isNotNull()), [key, *rcols], chunk_rows).select(
         key,
-        F.explode(
-            F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col(_SALTS) - 1)
-            )
-        ).alias(_SALT),
-        *right_cols,
+        *rcols,
+        F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)).alias(_SALT),
         F.col(_COPIES).alias(_RCOPIES),
     )
-    joined = lsalted.join(rsalted, [key, _SALT], how)
-    # Expand each matched pair of chunks back into its lcopies x rcopies rows;
-    # both factors are at most chunk_rows.
+
+    joined = lcold.unionByName(lhot).join(rcold.unionByName(rhot), [key, _SALT], how)
     rcopies = F.coalesce(F.col(_RCOPIES), F.lit(1).cast("long"))
-    return (
-        joined.select(
-            *left.columns,
-            *right_cols,
-            F.explode(F.sequence(F.lit(1).cast("long"), F.col(_COPIES))).alias("__l"),
-            rcopies.alias(_RCOPIES),
-        )
-        .select(
-            *left.columns,
-            *right_cols,
-            F.explode(F.sequence(F.lit(1).cast("long"), F.col(_RCOPIES))).alias("__r"),
-        )
-        .drop("__r")
-    )
+    single = (F.col(_COPIES) == 1) & (rcopies == 1)
+    # Cold rows (one copy on each side) pass through; hot chunks are
+    # expanded into lcopies x rcopies rows, both factors at most chunk_rows.
+    times = F.when(single, F.lit(1).cast("long")).otherwise(F.col(_COPIES) * rcopies)
+    return joined.select(*lcols, *rcols, _repeat(times, "__rep")).drop("__rep")

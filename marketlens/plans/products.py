@@ -1,9 +1,11 @@
 """Cheapest and dearest products per city name: the third report and its
 variant over every city.
 
-The survey is reduced per city id first (one tie-safe arg-min and arg-max
-per city, computed partially on the map side), then the few per-city rows
-are named and merged per city name, and product names are looked up last.
+Both start from the survey's (city, product) partial aggregate
+(:func:`marketlens.plans.prices.city_product_partials`), which already holds
+each product's lowest and highest price per city. Per city id a tie-safe
+arg-min and arg-max over products follow, then the few per-city rows are
+named and merged per city name, and product names are looked up last.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import PRICE_TYPE
 from marketlens.operators import arg_least
 from marketlens.plans.common import Tables
-from marketlens.plans.prices import product_names, typed_prices
+from marketlens.plans.prices import city_product_partials, product_names, typed_prices
 
 PRODUCT_STAT_COLUMNS = [
     "city_name",
@@ -25,21 +27,20 @@ PRODUCT_STAT_COLUMNS = [
 
 
 def name_extremes(
-    prices: DataFrame, city_rows: DataFrame, products: DataFrame, keep_empty: bool
+    partials: DataFrame, city_rows: DataFrame, products: DataFrame, keep_empty: bool
 ) -> DataFrame:
     """Per city name of ``city_rows`` (city_name, city_id): the names of the
     products at the lowest and highest price (ties to the least product id)
-    and the price gap.
+    and the price gap, from the survey's (city, product) partials.
 
     Rows with a NULL price or product id are ignored. A name whose rows all
     drop is kept with NULLs when ``keep_empty``, else left out; a name with
     no survey rows at all is always left out.
     """
     rows = city_rows.select("city_name", "city_id").distinct()
-    p = prices.join(rows.select("city_id").distinct(), "city_id", "left_semi")
-    per_city = p.groupBy("city_id").agg(
-        arg_least(F.col("product_id"), F.col("price")).alias("lo"),
-        arg_least(F.col("product_id"), -F.col("price")).alias("hi"),
+    per_city = partials.groupBy("city_id").agg(
+        arg_least(F.col("product_id"), F.col("min_price")).alias("lo"),
+        arg_least(F.col("product_id"), -F.col("max_price")).alias("hi"),
     )
     per_name = (
         per_city.join(rows, "city_id")
@@ -68,7 +69,7 @@ def name_extremes(
     )
 
 
-def product_stat(prices: DataFrame, cities: DataFrame, products: DataFrame, extreme: DataFrame) -> DataFrame:
+def product_stat(partials: DataFrame, cities: DataFrame, products: DataFrame, extreme: DataFrame) -> DataFrame:
     """The third report: extremes for the cities picked by extreme_cities.
 
     ``extreme`` has at most four rows (one per criterion), so the selected
@@ -76,16 +77,17 @@ def product_stat(prices: DataFrame, cities: DataFrame, products: DataFrame, extr
     """
     selected = F.broadcast(extreme.select("city_name").where(F.col("city_name").isNotNull()).distinct())
     rows = cities.join(selected, "city_name", "left_semi")
-    return name_extremes(prices, rows, products, keep_empty=True)
+    return name_extremes(partials, rows, products, keep_empty=True)
 
 
-def city_price_extremes(prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+def city_price_extremes(partials: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Extremes for every non-NULL survey city name with readable prices."""
     rows = cities.where(F.col("city_name").isNotNull())
-    return name_extremes(prices, rows, products, keep_empty=False)
+    return name_extremes(partials, rows, products, keep_empty=False)
 
 
 def city_price_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest and dearest product of every survey city name."""
     t = Tables(spark, tables_dir)
-    return city_price_extremes(typed_prices(t["prices"]), t["cities"], t["products"])
+    partials = city_product_partials(typed_prices(t["prices"]))
+    return city_price_extremes(partials, t["cities"], t["products"])

@@ -14,6 +14,13 @@ above-average filter select nothing (every product, every mapped city).
 as one ``;``-separated file with a header; each step reads the previous
 report back with declared types, and a step whose report already exists is
 skipped, so a failed run resumes where it stopped.
+
+All three reports need only the survey's (city, product) partial aggregate
+(rows, readable prices, sum, lowest and highest price per pair), never the
+survey rows themselves. The survey is therefore scanned and shuffled once:
+the job stores that aggregate as its first step, and every report is
+computed from the stored table, whose size is bounded by cities x products
+whatever the volume of the survey.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import ranked_top
-from marketlens.plans.common import DEFAULT_AS_OF, DEFAULT_COUNTRY, Tables, work_dir
+from marketlens.plans.common import DEFAULT_AS_OF, DEFAULT_COUNTRY, Tables, cut_lineage, work_dir
 from marketlens.plans.demography import (
     country_users,
     extreme_cities,
@@ -37,11 +44,12 @@ from marketlens.plans.demography import (
 from marketlens.plans.prices import (
     above_average_cities,
     city_product_partials,
-    price_stat,
+    product_stats_from_partials,
     typed_prices,
+    watchlist_ids,
 )
 from marketlens.plans.products import product_stat
-from marketlens.sources.sinks import output_exists, read_report, write_report
+from marketlens.sources.sinks import output_exists, read_report, write_report, write_table
 
 PRICE_STAT_SCHEMA = T.StructType(
     [
@@ -78,31 +86,32 @@ def ok_dem_order() -> list:
     return [F.col("user_cnt").desc(), F.col("city_name").asc()]
 
 
-def eligible_cities(prices: DataFrame, stats: DataFrame) -> DataFrame:
-    """Cities above average on a product of ``stats`` (typed prices)."""
-    reported = prices.join(stats.select("product_id").distinct(), "product_id", "left_semi")
-    return above_average_cities(city_product_partials(reported), stats)
+def first_report(partials: DataFrame, watchlist: DataFrame, restrict: bool) -> DataFrame:
+    """``price_stat`` from the survey partials."""
+    rows = partials.join(watchlist_ids(watchlist), "product_id", "left_semi") if restrict else partials
+    return product_stats_from_partials(rows)
 
 
 def second_report(
-    t: Tables, prices: DataFrame, stats: DataFrame, country: str, as_of: str, restrict: bool
+    t: Tables, partials: DataFrame, stats: DataFrame, country: str, as_of: str, restrict: bool
 ) -> DataFrame:
-    """``ok_dem`` from the tables and the first report."""
-    eligible = eligible_cities(prices, stats) if restrict else None
+    """``ok_dem`` from the tables, the survey partials and the first report."""
+    eligible = above_average_cities(partials, stats) if restrict else None
     names = location_names(t["cities"], t["city_map"], eligible)
     users = country_users(t["demography"], t["countries"], country)
     return ok_dem(location_demography(users, as_of), names)
 
 
-def third_report(t: Tables, prices: DataFrame, second: DataFrame) -> DataFrame:
-    """``product_stat`` from the tables and the second report."""
-    return product_stat(prices, t["cities"], t["products"], extreme_cities(second))
+def third_report(t: Tables, partials: DataFrame, second: DataFrame) -> DataFrame:
+    """``product_stat`` from the tables, the survey partials and the second report."""
+    return product_stat(partials, t["cities"], t["products"], extreme_cities(second))
 
 
 @dataclass(frozen=True)
 class ReportPaths:
-    """Where the three reports are stored."""
+    """Where the survey partials and the three reports are stored."""
 
+    partials: str
     price_stat: str
     ok_dem: str
     product_stat: str
@@ -110,7 +119,12 @@ class ReportPaths:
     @classmethod
     def under(cls, folder: str) -> ReportPaths:
         folder = folder.rstrip("/")
-        return cls(f"{folder}/price_stat", f"{folder}/ok_dem", f"{folder}/product_stat")
+        return cls(
+            f"{folder}/survey_partials",
+            f"{folder}/price_stat",
+            f"{folder}/ok_dem",
+            f"{folder}/product_stat",
+        )
 
 
 def city_price_report(
@@ -130,30 +144,35 @@ def city_price_report(
     """
     t = Tables(spark, tables, fmt) if isinstance(tables, str) else Tables(spark, None, fmt, tables)
     paths = ReportPaths.under(out) if isinstance(out, str) else out
-    prices = typed_prices(t["prices"])
+
+    if not output_exists(spark, paths.partials):
+        write_table(city_product_partials(typed_prices(t["prices"])), paths.partials)
+    partials = spark.read.parquet(paths.partials)
 
     if not output_exists(spark, paths.price_stat):
-        write_report(price_stat(prices, t["watchlist"], restrict), paths.price_stat)
+        write_report(first_report(partials, t["watchlist"], restrict), paths.price_stat)
     stats = read_report(spark, paths.price_stat, PRICE_STAT_SCHEMA)
 
     if not output_exists(spark, paths.ok_dem):
-        second = second_report(t, prices, stats, country, as_of, restrict)
+        second = second_report(t, partials, stats, country, as_of, restrict)
         write_report(second, paths.ok_dem, ok_dem_order())
     second = read_report(spark, paths.ok_dem, OK_DEM_SCHEMA)
 
     if not output_exists(spark, paths.product_stat):
-        write_report(third_report(t, prices, second), paths.product_stat)
+        write_report(third_report(t, partials, second), paths.product_stat)
     return read_report(spark, paths.product_stat, PRODUCT_STAT_SCHEMA)
 
 
 # Job entry points: read the tables from ``tables_dir``.
 
 
-def _chain(spark: SparkSession, tables_dir: str, restrict: bool, country: str, as_of: str):
+def _chain(spark: SparkSession, tables_dir: str, restrict: bool):
+    """Tables, survey partials and first report of one dataset. The partials
+    are materialized once (they are small) and every later step reads them,
+    so the survey is scanned and shuffled once per query."""
     t = Tables(spark, tables_dir)
-    prices = typed_prices(t["prices"])
-    stats = price_stat(prices, t["watchlist"], restrict)
-    return t, prices, stats
+    partials = cut_lineage(city_product_partials(typed_prices(t["prices"])))
+    return t, partials, first_report(partials, t["watchlist"], restrict)
 
 
 def _stored(spark: SparkSession, df: DataFrame, out: str, schema: T.StructType, order=None) -> DataFrame:
@@ -165,7 +184,7 @@ def price_stat_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, restrict: bool = True
 ) -> DataFrame:
     """Writes the first report and returns it as stored."""
-    _, _, stats = _chain(spark, tables_dir, restrict, DEFAULT_COUNTRY, DEFAULT_AS_OF)
+    _, _, stats = _chain(spark, tables_dir, restrict)
     return _stored(spark, stats, out_dir or work_dir(spark, "price_stat"), PRICE_STAT_SCHEMA)
 
 
@@ -182,8 +201,8 @@ def ok_dem_rows(
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """The second report's rows, not stored."""
-    t, prices, stats = _chain(spark, tables_dir, restrict, country, as_of)
-    return second_report(t, prices, stats, country, as_of, restrict)
+    t, partials, stats = _chain(spark, tables_dir, restrict)
+    return second_report(t, partials, stats, country, as_of, restrict)
 
 
 def ok_dem_job(
@@ -224,9 +243,9 @@ def extreme_cities_unrestricted_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def product_stat_rows(spark: SparkSession, tables_dir: str, restrict: bool = True) -> DataFrame:
     """The third report's rows, not stored."""
-    t, prices, stats = _chain(spark, tables_dir, restrict, DEFAULT_COUNTRY, DEFAULT_AS_OF)
-    second = second_report(t, prices, stats, DEFAULT_COUNTRY, DEFAULT_AS_OF, restrict)
-    return third_report(t, prices, second)
+    t, partials, stats = _chain(spark, tables_dir, restrict)
+    second = second_report(t, partials, stats, DEFAULT_COUNTRY, DEFAULT_AS_OF, restrict)
+    return third_report(t, partials, second)
 
 
 def product_stat_job(

@@ -117,12 +117,16 @@ def _accepted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
 
 
 def product_price_join_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The shop join: writes unquoted tab-separated lines (id, description,
-    price) to ``out_dir`` and returns the joined rows."""
+    """The shop join. The joined rows are computed once and stored as a
+    Parquet table (``out_dir/rows``); the job's text output, unquoted
+    tab-separated lines of id, description and price (``out_dir/lines``),
+    is written from that table, which is also what is returned."""
+    out = (out_dir or work_dir(spark, "product_price_join")).rstrip("/")
     products, prices = _accepted(spark, tables_dir)
-    joined = product_price_join(products, prices)
-    write_lines(joined, out_dir or work_dir(spark, "product_price_join"), "\t")
-    return joined
+    write_table(product_price_join(products, prices), f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_lines(rows, f"{out}/lines", "\t")
+    return rows
 
 
 def product_price_left_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:

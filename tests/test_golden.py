@@ -43,7 +43,7 @@ def test_product_price_join(spark, tables, scratch):
         (2, 'bread "white"', "32.00"),
         (10, "tea", "n/a"),
     ])
-    written = sorted(r.value for r in spark.read.text(scratch).collect())
+    written = sorted(r.value for r in spark.read.text(scratch + "/lines").collect())
     assert "2\tbread; rye\t30.5" in written and len(written) == 7
 
 
