@@ -5,8 +5,8 @@ Layout:
 
 * ``functions`` - column expressions (price text parsing, exact half-up
   rounding, ages and birth months, word extraction).
-* ``sources``   - typed readers for the tables (Parquet or the original
-  delimited text), external catalog tables, and report/text sinks.
+* ``sources``   - typed readers for the tables (Parquet or the delimited
+  text exports), external catalog tables, and report/text sinks.
 * ``operators`` - reusable DataFrame operators (skew-safe joins, tie-safe
   arg-min/arg-max, ranked top-k).
 * ``plans``     - the jobs themselves: price reports, demography reports,

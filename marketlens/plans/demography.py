@@ -139,11 +139,11 @@ def extreme_cities(report: DataFrame) -> DataFrame:
 def birth_month_distribution(demography: DataFrame) -> DataFrame:
     """Users per birth month, NULL month for NULL dates, months ascending
     with NULL first."""
-    return (
-        demography.groupBy(birth_month(F.col("birth_date")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy(F.col("month").asc_nulls_first())
+    counts = demography.groupBy(birth_month(F.col("birth_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("cnt")
     )
+    # At most 13 rows: sorted in one partition, with no sampling pass.
+    return counts.repartition(1).sortWithinPartitions(F.col("month").asc_nulls_first())
 
 
 def country_names(countries: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def birth_month_stream(
         F.count(F.lit(1)).alias("cnt")
     )
     run_to_table(months, table_path, checkpoint_path)
-    return spark.read.parquet(table_path).orderBy(F.col("month").asc_nulls_first())
+    months = spark.read.parquet(table_path)
+    return months.repartition(1).sortWithinPartitions(F.col("month").asc_nulls_first())
 
 
 def price_stat_stream(

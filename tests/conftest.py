@@ -18,7 +18,7 @@ REPO = Path(__file__).resolve().parents[1]
 if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
 
-# Input tables of the library, registered as DuckDB views for the reference SQL.
+# Input tables of the library, registered as DuckDB views for the expected-result SQL.
 TABLES = [
     "prices",
     "cities",

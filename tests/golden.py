@@ -1,5 +1,5 @@
 """Small hand-made tables with known answers, as delimited text in the
-layout of the original exports (``→`` marks a tab)."""
+layout of the delimited exports (``→`` marks a tab)."""
 
 from __future__ import annotations
 

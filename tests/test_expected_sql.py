@@ -1,4 +1,4 @@
-"""Every job against its reference SQL (DuckDB) on real and odd tables."""
+"""Every job against the DuckDB SQL stating its result, on real and odd tables."""
 
 from __future__ import annotations
 
@@ -56,13 +56,13 @@ JOBS = {
 SQL = oracles.oracle_queries()
 
 
-def test_every_batch_job_has_reference_sql():
+def test_every_batch_job_has_expected_sql():
     assert set(JOBS) <= set(SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     tables = data_dir(folder)
     got = JOBS[name](spark, tables).collect()
     expected = duck(tables).execute(SQL[name]).fetchall()

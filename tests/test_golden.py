@@ -1,5 +1,5 @@
 """Known answers on small hand-made tables, read from Parquet and from the
-original delimited text."""
+delimited text exports."""
 
 from __future__ import annotations
 
