@@ -40,10 +40,8 @@ CRITERIA = ["min_age_avg", "max_age_avg", "max_men_share", "max_women_share"]
 def country_users(demography: DataFrame, countries: DataFrame, country: str) -> DataFrame:
     """Profile rows of every country id whose name equals ``country``
     exactly; no match gives no rows."""
-    ids = (
-        countries.where(F.col("name") == F.lit(country))
-        .select(F.col("country_id").alias("id_country"))
-        .distinct()
+    ids = countries.where(F.col("name") == F.lit(country)).select(
+        F.col("country_id").alias("id_country")
     )
     return demography.join(ids, "id_country", "left_semi")
 
@@ -98,13 +96,15 @@ def location_names(
 ) -> DataFrame:
     """Distinct (city_ok_id, city_name) pairs linked by the crosswalk.
 
-    With ``eligible`` (a frame with ``city_id``) only those survey cities
-    are linked. Identical lookup rows count once.
+    With ``eligible`` (a frame with ``city_id``, repeats allowed) only those
+    survey cities are linked. Repeated lookup rows only repeat pairs, which
+    the final ``distinct`` removes, so the lookups are not deduplicated
+    first.
     """
-    names = cities.select("city_name", "city_id").distinct()
+    names = cities.select("city_name", "city_id")
     if eligible is not None:
-        names = names.join(eligible.select("city_id").distinct(), "city_id", "left_semi")
-    links = city_map.select("city_ok_id", "city_rs_id").distinct()
+        names = names.join(eligible.select("city_id"), "city_id", "left_semi")
+    links = city_map.select("city_ok_id", "city_rs_id")
     return (
         links.join(names, links["city_rs_id"] == names["city_id"])
         .select("city_ok_id", "city_name")
@@ -274,10 +274,14 @@ def distinct_users_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def city_crosswalk(cities: DataFrame, city_map: DataFrame) -> DataFrame:
     """Survey cities with the location ids mapped to them; a city with none
     keeps one row with a NULL city_ok_id."""
-    names = cities.select("city_name", "city_id").distinct()
-    links = city_map.select("city_ok_id", "city_rs_id").distinct()
-    return names.join(links, names["city_id"] == links["city_rs_id"], "left").select(
-        "city_name", "city_id", "city_ok_id"
+    names = cities.select("city_name", "city_id")
+    links = city_map.select("city_ok_id", "city_rs_id")
+    # A (city_name, city_id, city_ok_id) row determines its pair of lookup
+    # rows, so one distinct after the join removes repeated lookup rows.
+    return (
+        names.join(links, names["city_id"] == links["city_rs_id"], "left")
+        .select("city_name", "city_id", "city_ok_id")
+        .distinct()
     )
 
 

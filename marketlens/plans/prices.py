@@ -28,8 +28,9 @@ def typed_prices(prices: DataFrame) -> DataFrame:
 
 
 def watchlist_ids(watchlist: DataFrame) -> DataFrame:
-    """Distinct product ids of the watchlist."""
-    return watchlist.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    """Product ids of the watchlist, repeats kept (for semi joins, where
+    repeats change nothing)."""
+    return watchlist.select("product_id").where(F.col("product_id").isNotNull())
 
 
 def restrict_to_watchlist(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def product_names(products: DataFrame) -> DataFrame:
 def watchlist_coverage(watchlist: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per distinct watchlist product: its name, the number of cities with a
     readable price for it and its rows with a readable price."""
-    ids = watchlist_ids(watchlist)
+    ids = watchlist_ids(watchlist).distinct()
     cover = (
         restrict_to_watchlist(prices.where(F.col("price").isNotNull()), watchlist)
         .groupBy("product_id")

@@ -37,7 +37,9 @@ def name_extremes(
     drop is kept with NULLs when ``keep_empty``, else left out; a name with
     no survey rows at all is always left out.
     """
-    rows = city_rows.select("city_name", "city_id").distinct()
+    # Repeated (city_name, city_id) rows repeat per-city rows, which the
+    # per-name minimum ignores, so they are not deduplicated.
+    rows = city_rows.select("city_name", "city_id")
     per_city = partials.groupBy("city_id").agg(
         arg_least(F.col("product_id"), F.col("min_price")).alias("lo"),
         arg_least(F.col("product_id"), -F.col("max_price")).alias("hi"),
@@ -75,7 +77,7 @@ def product_stat(partials: DataFrame, cities: DataFrame, products: DataFrame, ex
     ``extreme`` has at most four rows (one per criterion), so the selected
     names are broadcast.
     """
-    selected = F.broadcast(extreme.select("city_name").where(F.col("city_name").isNotNull()).distinct())
+    selected = F.broadcast(extreme.select("city_name").where(F.col("city_name").isNotNull()))
     rows = cities.join(selected, "city_name", "left_semi")
     return name_extremes(partials, rows, products, keep_empty=True)
 

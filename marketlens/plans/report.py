@@ -42,7 +42,7 @@ from marketlens.plans.demography import (
     ok_dem,
 )
 from marketlens.plans.prices import (
-    above_average_cities,
+    above_average_city_products,
     city_product_partials,
     product_stats_from_partials,
     typed_prices,
@@ -96,7 +96,7 @@ def second_report(
     t: Tables, partials: DataFrame, stats: DataFrame, country: str, as_of: str, restrict: bool
 ) -> DataFrame:
     """``ok_dem`` from the tables, the survey partials and the first report."""
-    eligible = above_average_cities(partials, stats) if restrict else None
+    eligible = above_average_city_products(partials, stats) if restrict else None
     names = location_names(t["cities"], t["city_map"], eligible)
     users = country_users(t["demography"], t["countries"], country)
     return ok_dem(location_demography(users, as_of), names)

@@ -140,7 +140,8 @@ def load(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> Dat
     schema = SCHEMAS[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
-        return _typed(spark.read.parquet(path), schema)
+        # The declared schema spares Spark a schema-inference job per read.
+        return _typed(spark.read.schema(schema).parquet(path), schema)
     if fmt != "text":
         raise ValueError(f"unknown table format {fmt!r}")
     kind, sep = TABLE_FORMATS[name]
