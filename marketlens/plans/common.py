@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.tables import load
+from marketlens.sources.tables import load, read_table
 
 # Defaults of the demography reports: the country whose users are reported
 # and the date on which ages are taken.
@@ -37,12 +37,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.paths:
-            path = self.paths[name]
-            root, _, file = path.rstrip("/").rpartition("/")
-            stem = file[: -len(".parquet")] if file.endswith(".parquet") else file
-            if stem == name:
-                return load(self.spark, root, name, self.fmt)
-            raise ValueError(f"path for {name} must end in {name} or {name}.parquet: {path}")
+            return read_table(self.spark, self.paths[name], name, self.fmt)
         if self.root is None:
             raise KeyError(f"no location for table {name}")
         return load(self.spark, self.root, name, self.fmt)

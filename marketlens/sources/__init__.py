@@ -15,6 +15,7 @@ from marketlens.sources.tables import (
     read_delimited,
     read_key_value,
     read_lines,
+    read_table,
     table_path,
 )
 
@@ -29,6 +30,7 @@ __all__ = [
     "read_key_value",
     "read_lines",
     "read_report",
+    "read_table",
     "table_path",
     "write_lines",
     "write_report",

@@ -137,8 +137,13 @@ def read_delimited(
 
 def load(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads input table ``name`` from ``root`` with its declared schema."""
+    return read_table(spark, table_path(root, name, fmt), name, fmt)
+
+
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Reads input table ``name`` from ``path`` (a file, folder or glob)
+    with its declared schema."""
     schema = SCHEMAS[name]
-    path = table_path(root, name, fmt)
     if fmt == "parquet":
         # The declared schema spares Spark a schema-inference job per read.
         return _typed(spark.read.schema(schema).parquet(path), schema)

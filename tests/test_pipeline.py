@@ -47,3 +47,11 @@ def test_unrestricted_job(spark, scratch):
     tables = data_dir("odd")
     got = report.city_price_report_unrestricted_job(spark, tables, scratch).collect()
     assert_same_rows(got, report.product_stat_rows(spark, tables, restrict=False).collect(), "unrestricted")
+
+
+def test_tables_given_as_paths(spark, scratch):
+    folder = data_dir("odd")
+    names = ["prices", "watchlist", "demography", "countries", "cities", "city_map", "products"]
+    paths = {n: f"{folder}/{n}.parquet" for n in names}
+    got = city_price_report(spark, paths, scratch).collect()
+    assert_same_rows(got, report.product_stat_rows(spark, folder).collect(), "paths")
