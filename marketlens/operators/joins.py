@@ -7,17 +7,20 @@ into one straggler task that must also emit that key's whole m x n output.
 :func:`skew_safe_join` avoids that, with every step distributed:
 
 1. The left side is counted per key (a partial aggregate: one row per key
-   per task crosses the network). Keys holding more than
-   ``total / max_hot_keys`` rows are hot; there can be at most
-   ``max_hot_keys`` of them, which bounds the broadcast hot-key table
-   whatever the data size.
+   per task crosses the network). The heaviest keys with more than
+   ``rows_per_task`` rows are hot, at most ``max_hot_keys`` of them (a
+   top-k, so the broadcast hot-key table has a proven bound whatever the
+   data size). A key left out of the top-k holds at most
+   ``total / max_hot_keys`` rows.
 2. Rows of cold keys take the plain path: salt 0, joined as they are.
 3. Rows of hot keys, on both sides, are collapsed into distinct rows with a
    multiplicity and split into chunks of at most ``chunk_rows`` copies, so
    a group of identical rows becomes many small distinct chunk rows. Left
-   chunks are spread over up to ``max_salt`` salt values by a hash of their
-   content (deterministic, so a task recomputed after an executor loss
-   reproduces the same salts); right chunks are copied once per salt value.
+   chunks are spread over ``ceil(rows / rows_per_task)`` salt values (at
+   most ``max_salt``) by a hash of their content (deterministic, so a task
+   recomputed after an executor loss reproduces the same salts); right
+   chunks are copied once per salt value. The copies cost at most
+   ``1 / rows_per_task`` of the key's output rows.
 4. Rows are joined on (key, salt) and hot chunks are expanded back to one
    row per original pair of rows.
 
@@ -60,8 +63,8 @@ def skew_safe_join(
     key: str,
     how: str = "inner",
     max_hot_keys: int = 10_000,
-    min_hot_rows: int = 100_000,
-    max_salt: int = 512,
+    rows_per_task: int = 1_000_000,
+    max_salt: int = 8_192,
     chunk_rows: int = 1_000,
 ) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on column ``key`` (``inner`` or
@@ -69,7 +72,9 @@ def skew_safe_join(
 
     Returns the columns of ``left`` followed by the other columns of
     ``right``: one row per matching pair of input rows and, for ``left``,
-    one row with NULLs for each unmatched left row.
+    one row with NULLs for each unmatched left row. ``left`` should be the
+    side whose hot keys are heavier (its rows are split, the other side's
+    are copied).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -77,13 +82,13 @@ def skew_safe_join(
     rcols = [c for c in right.columns if c != key]
 
     weights = left.groupBy(key).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    total = weights.select(F.sum(_WEIGHT)).scalar()
-    threshold = F.greatest(F.lit(min_hot_rows).cast("long"), F.ceil(total / F.lit(max_hot_keys)))
-    hot = F.broadcast(
-        weights.where(F.col(key).isNotNull() & (F.col(_WEIGHT) > threshold)).select(
-            key, F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / threshold)).cast("int").alias(_SALTS)
-        )
+    heaviest = (
+        weights.where(F.col(key).isNotNull() & (F.col(_WEIGHT) > rows_per_task))
+        .orderBy(F.col(_WEIGHT).desc())
+        .limit(max_hot_keys)
     )
+    salts = F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / F.lit(rows_per_task))).cast("int")
+    hot = F.broadcast(heaviest.select(key, salts.alias(_SALTS)))
 
     ltag = left.join(hot, key, "left")
     lcold = ltag.where(F.col(_SALTS).isNull()).select(

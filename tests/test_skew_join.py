@@ -30,10 +30,13 @@ RIGHT = [(1, "p")] * 7 + [(1, "q"), (2, "r"), (4, "s"), (None, "t")]
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
-def test_matches_brute_force(spark, how, chunk_rows):
+@pytest.mark.parametrize("max_hot_keys", [1, 2])
+def test_matches_brute_force(spark, how, chunk_rows, max_hot_keys):
     left = spark.createDataFrame(LEFT, "k long, lv string")
     right = spark.createDataFrame(RIGHT, "k long, rv string")
-    got = skew_safe_join(left, right, "k", how, max_hot_keys=2, min_hot_rows=1, max_salt=4, chunk_rows=chunk_rows)
+    got = skew_safe_join(
+        left, right, "k", how, max_hot_keys=max_hot_keys, rows_per_task=1, max_salt=4, chunk_rows=chunk_rows
+    )
     assert got.columns == ["k", "lv", "rv"]
     assert collections.Counter(tuple(r) for r in got.collect()) == brute(LEFT, RIGHT, how)
 
@@ -41,7 +44,7 @@ def test_matches_brute_force(spark, how, chunk_rows):
 def test_hot_key_is_spread_over_tasks(spark):
     left = spark.createDataFrame(LEFT, "k long, lv string")
     right = spark.createDataFrame(RIGHT, "k long, rv string")
-    got = skew_safe_join(left, right, "k", "inner", max_hot_keys=8, min_hot_rows=1, max_salt=8, chunk_rows=3)
+    got = skew_safe_join(left, right, "k", "inner", max_hot_keys=8, rows_per_task=1, max_salt=8, chunk_rows=3)
     # Tiny inputs would otherwise be broadcast or coalesced into one task.
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     saved = {k: spark.conf.get(k) for k in settings}
