@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from marketlens.plans.prices import price_stat, typed_prices
 from marketlens.plans.words import prefix_count
 from marketlens.plans.demography import birth_month_distribution
@@ -15,16 +13,17 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
 
-def deliver(df, source, half):
-    df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == half).repartition(3).write.mode("append").parquet(source)
+def deliver(df, source):
+    df.repartition(3).write.mode("append").parquet(source)
 
 
 def run_twice(spark, scratch, table, run):
     rows = load(spark, data_dir("odd"), table)
+    halves = rows.randomSplit([1.0, 1.0], seed=5)
     source, out, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
-    deliver(rows, source, 0)
+    deliver(halves[0], source)
     first = run(source, out, ckpt).collect()
-    deliver(rows, source, 1)
+    deliver(halves[1], source)
     again = run(source, out, ckpt).collect()
     idle = run(source, out, ckpt).collect()
     return rows, first, again, idle
