@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import age_years, birth_month, half_up_mean, half_up_ratio
+from marketlens.functions import age_years, birth_month, exact_div, half_up_mean, half_up_ratio
 from marketlens.operators import arg_least, unpivot_pairs
 from marketlens.plans.common import DEFAULT_AS_OF, DEFAULT_COUNTRY, Tables
 
@@ -289,3 +289,23 @@ def city_crosswalk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survey cities and their location ids."""
     t = Tables(spark, tables_dir)
     return city_crosswalk(t["cities"], t["city_map"])
+
+
+# Milliseconds in a day: registration times are milliseconds since 1970 (UTC).
+_DAY_MS = 86_400_000
+
+
+def registration_month_distribution(demography: DataFrame) -> DataFrame:
+    """Users per calendar month of registration (UTC), NULL times in a NULL
+    month. Rows that arrive late keep the month of their own timestamp."""
+    day = F.date_from_unix_date(
+        exact_div(F.col("create_date") - F.pmod(F.col("create_date"), F.lit(_DAY_MS)), F.lit(_DAY_MS)).cast("int")
+    )
+    return demography.groupBy(
+        F.year(day).alias("reg_year"), F.month(day).alias("reg_month")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def registration_month_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-ups per month."""
+    return registration_month_distribution(Tables(spark, tables_dir)["demography"])

@@ -284,3 +284,30 @@ def prices_parse_job(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     raw = Tables(spark, tables_dir)["prices"]
     write_table(unreadable_prices(raw), quarantine_dir or work_dir(spark, "prices_quarantine"))
     return typed_prices(raw)
+
+
+def city_price_index(partials: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Price level of each city on one scale: the mean, over the watchlist
+    products it has readable prices for, of its city mean divided by the
+    product's mean over all cities (1.0 = average; 1.2 = 20% dearer).
+
+    Computed from the (city, product) partials: product means are rolled up
+    from them, so the survey is not read again.
+    """
+    rows = city_means(partials.join(watchlist_ids(watchlist), "product_id", "left_semi"))
+    means = rows.groupBy("product_id").agg(
+        (F.sum("price_sum").cast("double") / F.sum("price_cnt")).alias("product_avg")
+    )
+    ratios = rows.join(means.where(F.col("product_avg") > 0), "product_id").select(
+        "city_id",
+        ((F.col("price_sum").cast("double") / F.col("price_cnt")) / F.col("product_avg")).alias("ratio"),
+    )
+    return ratios.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("product_cnt"), F.avg("ratio").alias("price_index")
+    )
+
+
+def city_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level of each survey city relative to the product means."""
+    t = Tables(spark, tables_dir)
+    return city_price_index(city_product_partials(typed_prices(t["prices"])), t["watchlist"])

@@ -41,3 +41,28 @@ def test_median_rank_within_one_percent(spark):
         positions = [i + 1 for i, v in enumerate(vs) if v == got[pid]]
         lo, hi = math.floor(0.5 * n - 0.01 * n), math.ceil(0.5 * n + 0.01 * n)
         assert positions and any(lo <= p <= hi for p in positions), (pid, n, positions)
+
+
+def test_city_price_index_against_brute_force(spark):
+    from collections import defaultdict
+
+    tables = data_dir("odd")
+    got = {r.city_id: (r.product_cnt, r.price_index) for r in prices.city_price_index_job(spark, tables).collect()}
+    watch = {r.product_id for r in load(spark, tables, "watchlist").collect() if r.product_id is not None}
+    sums = defaultdict(lambda: [0, 0])
+    for r in prices.typed_prices(load(spark, tables, "prices")).collect():
+        if r.city_id is not None and r.product_id in watch and r.price is not None:
+            sums[(r.city_id, r.product_id)][0] += r.price
+            sums[(r.city_id, r.product_id)][1] += 1
+    prod = defaultdict(lambda: [0, 0])
+    for (c, p), (s, n) in sums.items():
+        prod[p][0] += s
+        prod[p][1] += n
+    ratios = defaultdict(list)
+    for (c, p), (s, n) in sums.items():
+        pm = float(prod[p][0]) / prod[p][1]
+        if pm > 0:
+            ratios[c].append((float(s) / n) / pm)
+    assert got.keys() == ratios.keys()
+    for c, rs in ratios.items():
+        assert got[c][0] == len(rs) and math.isclose(got[c][1], sum(rs) / len(rs), rel_tol=1e-9)

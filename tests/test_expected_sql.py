@@ -51,6 +51,7 @@ JOBS = {
     "prefix_count_unicode": words.prefix_count_unicode_job,
     "word_count": words.word_count_job,
     "prefix_top": words.prefix_top_job,
+    "registration_month_distribution": demography.registration_month_distribution_job,
 }
 
 SQL = oracles.oracle_queries()

@@ -136,3 +136,23 @@ def test_user_ages(spark, tables):
 
 def test_country_without_match_gives_no_users(spark, tables):
     assert demography.user_ages_job(spark, tables, country="Nowhere").count() == 0
+
+
+def test_city_price_index(spark, tables):
+    got = {r.city_id: (r.product_cnt, r.price_index) for r in prices.city_price_index_job(spark, tables).collect()}
+    # Watchlist products 1 (mean 20) and 2 (mean 60.075) only.
+    expected = {
+        1: (2, (30 / 20 + 50.10 / 60.075) / 2),
+        2: (2, (20 / 20 + 70.20 / 60.075) / 2),
+        3: (2, (10 / 20 + 40.00 / 60.075) / 2),
+        4: (1, 20 / 20),
+        5: (1, 80 / 60.075),
+    }
+    assert got.keys() == expected.keys()
+    for k, (n, v) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - v) < 1e-12
+
+
+def test_registration_months(spark, tables):
+    # Every made-up profile was created at time 0: January 1970.
+    assert rows(demography.registration_month_distribution_job(spark, tables)) == [(1970, 1, 10)]
