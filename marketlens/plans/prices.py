@@ -11,11 +11,11 @@ most cities x products rows whatever the size of the survey.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import PRICE_TYPE, half_up_mean, price_value
-from marketlens.plans.common import Tables, work_dir
+from marketlens.plans.common import Tables, cut_lineage, work_dir
 from marketlens.sources.sinks import write_table
 
 PRICE_STAT_COLUMNS = ["product_id", "min_price", "max_price", "price_avg"]
@@ -126,6 +126,26 @@ def above_average_cities(partials: DataFrame, stats: DataFrame) -> DataFrame:
     return above_average_city_products(partials, stats).select("city_id").distinct()
 
 
+def above_average_pairs(partials: DataFrame) -> DataFrame:
+    """:func:`above_average_city_products` for every product of
+    ``partials``, with each product's rounded mean taken from a window over
+    that product's partial rows (rows with a NULL city included), so the
+    survey behind the partials is read once."""
+    per_product = Window.partitionBy("product_id")
+    price_avg = half_up_mean(
+        F.sum("price_sum").over(per_product), F.sum("price_cnt").over(per_product), 2, 2
+    ).cast(PRICE_TYPE)
+    rows = partials.where(F.col("product_id").isNotNull()).select("*", price_avg.alias("price_avg"))
+    return city_means(rows).where(
+        F.col("price_avg").isNotNull() & (F.col("price_sum") > F.col("price_avg") * F.col("price_cnt"))
+    ).select(
+        "city_id",
+        "product_id",
+        (F.col("price_sum").cast("double") / F.col("price_cnt")).alias("city_avg"),
+        "price_avg",
+    )
+
+
 def city_product_means(prices: DataFrame) -> DataFrame:
     """Per (city_id, product_id) with both ids: price_cnt and the exact,
     unrounded mean (NULL when no price is readable)."""
@@ -149,8 +169,10 @@ def above_global_average_cities(prices: DataFrame) -> DataFrame:
     The global sum and count come from the per-city aggregate through one
     scalar subquery, and ``s/n > S/N`` is tested as ``s*N > S*n`` exactly.
     """
-    per_city = prices.groupBy("city_id").agg(
-        F.sum("price").alias("s"), F.count("price").alias("n")
+    # One row per city: materialized once, so the survey is read once for
+    # both the per-city and the overall figures.
+    per_city = cut_lineage(
+        prices.groupBy("city_id").agg(F.sum("price").alias("s"), F.count("price").alias("n"))
     )
     overall = per_city.select(F.struct(F.sum("s").alias("S"), F.sum("n").alias("N"))).scalar()
     return per_city.where(
@@ -227,24 +249,25 @@ def price_stat_rows(spark: SparkSession, tables_dir: str, restrict: bool = True)
     return price_stat(typed_prices(t["prices"]), t["watchlist"], restrict)
 
 
+def _watchlist_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return city_product_partials(restrict_to_watchlist(typed_prices(t["prices"]), t["watchlist"]))
+
+
 def above_average_cities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities above average on a watchlist product."""
-    t = Tables(spark, tables_dir)
-    partials = city_product_partials(restrict_to_watchlist(typed_prices(t["prices"]), t["watchlist"]))
-    return above_average_cities(partials, product_stats_from_partials(partials))
+    return above_average_pairs(_watchlist_partials(spark, tables_dir)).select("city_id").distinct()
 
 
 def above_average_cities_unrestricted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities above average on any product."""
     partials = city_product_partials(_prices(spark, tables_dir))
-    return above_average_cities(partials, product_stats_from_partials(partials))
+    return above_average_pairs(partials).select("city_id").distinct()
 
 
 def above_average_city_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City and watchlist product pairs that make a city eligible."""
-    t = Tables(spark, tables_dir)
-    partials = city_product_partials(restrict_to_watchlist(typed_prices(t["prices"]), t["watchlist"]))
-    return above_average_city_products(partials, product_stats_from_partials(partials))
+    return above_average_pairs(_watchlist_partials(spark, tables_dir))
 
 
 def eligible_city_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,16 +314,19 @@ def city_price_index(partials: DataFrame, watchlist: DataFrame) -> DataFrame:
     products it has readable prices for, of its city mean divided by the
     product's mean over all cities (1.0 = average; 1.2 = 20% dearer).
 
-    Computed from the (city, product) partials: product means are rolled up
-    from them, so the survey is not read again.
+    Product means come from a window over each product's partial rows, so
+    the survey behind the partials is read once.
     """
     rows = city_means(partials.join(watchlist_ids(watchlist), "product_id", "left_semi"))
-    means = rows.groupBy("product_id").agg(
-        (F.sum("price_sum").cast("double") / F.sum("price_cnt")).alias("product_avg")
-    )
-    ratios = rows.join(means.where(F.col("product_avg") > 0), "product_id").select(
-        "city_id",
-        ((F.col("price_sum").cast("double") / F.col("price_cnt")) / F.col("product_avg")).alias("ratio"),
+    per_product = Window.partitionBy("product_id")
+    product_avg = F.sum("price_sum").over(per_product).cast("double") / F.sum("price_cnt").over(per_product)
+    ratios = (
+        rows.select("*", product_avg.alias("product_avg"))
+        .where(F.col("product_avg") > 0)
+        .select(
+            "city_id",
+            ((F.col("price_sum").cast("double") / F.col("price_cnt")) / F.col("product_avg")).alias("ratio"),
+        )
     )
     return ratios.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("product_cnt"), F.avg("ratio").alias("price_index")
