@@ -1,13 +1,17 @@
 """External tables: delimited or Parquet files made queryable in place.
 
-A database is created at a chosen location and selected; the table is
+A database is created under a chosen location and selected; the table is
 declared over the existing files (no copy), queried, and finally the table
 and then the database are dropped. Dropping an external table removes only
 the catalog entry, so the files stay readable.
+
+Dropping a database can remove its folder, so each database gets a new
+folder of its own under the given location, never the location itself.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -41,10 +45,13 @@ class ExternalTable:
         return self.spark.table(self.qualified)
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Creates ``database`` at ``location`` (if absent) and selects it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)} LOCATION {_literal(location)}")
+def create_database(spark: SparkSession, database: str, location: str) -> str:
+    """Creates ``database`` in a new folder under ``location`` and selects
+    it; returns the database's folder."""
+    folder = f"{location.rstrip('/')}/{database}-{uuid.uuid4().hex[:12]}.db"
+    spark.sql(f"CREATE DATABASE {_ident(database)} LOCATION {_literal(folder)}")
     spark.catalog.setCurrentDatabase(database)
+    return folder
 
 
 def current_database(spark: SparkSession) -> str:

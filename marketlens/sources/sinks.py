@@ -24,11 +24,28 @@ _REPORT_OPTIONS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (file or folder) exists."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuses to overwrite a folder that is not a completed Spark output,
+    so a mistyped output path never clears unrelated data."""
+    if path_exists(spark, path) and not output_exists(spark, path):
+        raise ValueError(f"refusing to replace {path}: it exists and is not a finished Spark output")
+
+
 def write_report(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:
     """One ``;``-separated CSV part file with a header, replacing earlier output.
 
     ``order_by`` orders the rows inside that file.
     """
+    check_replaceable(df.sparkSession, path)
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
@@ -50,12 +67,14 @@ def write_lines(df: DataFrame, path: str, sep: str) -> None:
     NULL fields are written as empty text so that every line has all its
     fields (``concat_ws`` alone would skip them).
     """
+    check_replaceable(df.sparkSession, path)
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
     df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("overwrite").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Writes a Parquet table, replacing earlier output."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean
 from marketlens.plans.prices import restrict_to_watchlist, typed_prices
 from marketlens.plans.words import prefix_count
+from marketlens.sources.sinks import check_replaceable
 from marketlens.sources.tables import SCHEMAS
 
 
@@ -36,6 +37,8 @@ def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str, na
     micro-batches, writing the complete result to ``table_path`` after each
     one, and returns when the input is consumed."""
 
+    check_replaceable(aggregate.sparkSession, table_path)
+
     def store(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 

@@ -99,3 +99,26 @@ def test_external_csv_table(spark, scratch):
         got = [tuple(r) for r in table.frame().collect()]
     assert got == [(1, 0, None, 1, 5, 101, 1)]
     assert os.path.exists(os.path.join(folder, "p.txt"))
+
+
+def test_writers_refuse_to_clear_foreign_folders(spark, scratch):
+    import pytest
+
+    foreign = os.path.join(scratch, "keep")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as f:
+        f.write("not a Spark output\n")
+    with pytest.raises(ValueError):
+        write_report(spark.range(2), foreign)
+    assert os.path.exists(os.path.join(foreign, "notes.txt"))
+
+
+def test_database_folder_is_new_and_location_survives(spark, scratch):
+    location = os.path.join(scratch, "shared")
+    os.makedirs(location)
+    with open(os.path.join(location, "other.txt"), "w") as f:
+        f.write("kept\n")
+    path = os.path.join(data_dir("sf0.001"), "demography.parquet")
+    with external_table(spark, "profiles_keep", location, "demography", path, SCHEMAS["demography"]):
+        pass
+    assert os.path.exists(os.path.join(location, "other.txt"))
