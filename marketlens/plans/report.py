@@ -43,7 +43,9 @@ from marketlens.plans.demography import (
 )
 from marketlens.plans.prices import (
     above_average_city_products,
+    above_average_pairs,
     city_product_partials,
+    price_stat,
     product_stats_from_partials,
     typed_prices,
     watchlist_ids,
@@ -92,11 +94,9 @@ def first_report(partials: DataFrame, watchlist: DataFrame, restrict: bool) -> D
     return product_stats_from_partials(rows)
 
 
-def second_report(
-    t: Tables, partials: DataFrame, stats: DataFrame, country: str, as_of: str, restrict: bool
-) -> DataFrame:
-    """``ok_dem`` from the tables, the survey partials and the first report."""
-    eligible = above_average_city_products(partials, stats) if restrict else None
+def second_report(t: Tables, eligible: DataFrame | None, country: str, as_of: str) -> DataFrame:
+    """``ok_dem`` from the tables and the eligible cities (a frame with
+    ``city_id``; None links every city)."""
     names = location_names(t["cities"], t["city_map"], eligible)
     users = country_users(t["demography"], t["countries"], country)
     return ok_dem(location_demography(users, as_of), names)
@@ -154,7 +154,8 @@ def city_price_report(
     stats = read_report(spark, paths.price_stat, PRICE_STAT_SCHEMA)
 
     if not output_exists(spark, paths.ok_dem):
-        second = second_report(t, partials, stats, country, as_of, restrict)
+        eligible = above_average_city_products(partials, stats) if restrict else None
+        second = second_report(t, eligible, country, as_of)
         write_report(second, paths.ok_dem, ok_dem_order())
     second = read_report(spark, paths.ok_dem, OK_DEM_SCHEMA)
 
@@ -166,13 +167,9 @@ def city_price_report(
 # Job entry points: read the tables from ``tables_dir``.
 
 
-def _chain(spark: SparkSession, tables_dir: str, restrict: bool):
-    """Tables, survey partials and first report of one dataset. The partials
-    are materialized once (they are small) and every later step reads them,
-    so the survey is scanned and shuffled once per query."""
-    t = Tables(spark, tables_dir)
-    partials = cut_lineage(city_product_partials(typed_prices(t["prices"])))
-    return t, partials, first_report(partials, t["watchlist"], restrict)
+def _eligible(t: Tables, partials: DataFrame) -> DataFrame:
+    """Cities above average on a watchlist product, from survey partials."""
+    return above_average_pairs(partials.join(watchlist_ids(t["watchlist"]), "product_id", "left_semi"))
 
 
 def _stored(spark: SparkSession, df: DataFrame, out: str, schema: T.StructType, order=None) -> DataFrame:
@@ -184,7 +181,8 @@ def price_stat_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, restrict: bool = True
 ) -> DataFrame:
     """Writes the first report and returns it as stored."""
-    _, _, stats = _chain(spark, tables_dir, restrict)
+    t = Tables(spark, tables_dir)
+    stats = price_stat(typed_prices(t["prices"]), t["watchlist"], restrict)
     return _stored(spark, stats, out_dir or work_dir(spark, "price_stat"), PRICE_STAT_SCHEMA)
 
 
@@ -200,9 +198,13 @@ def ok_dem_rows(
     country: str = DEFAULT_COUNTRY,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The second report's rows, not stored."""
-    t, partials, stats = _chain(spark, tables_dir, restrict)
-    return second_report(t, partials, stats, country, as_of, restrict)
+    """The second report's rows, not stored. The unrestricted reading reads
+    no prices; the restricted one reads the survey once."""
+    t = Tables(spark, tables_dir)
+    eligible = None
+    if restrict:
+        eligible = _eligible(t, city_product_partials(typed_prices(t["prices"])))
+    return second_report(t, eligible, country, as_of)
 
 
 def ok_dem_job(
@@ -242,9 +244,13 @@ def extreme_cities_unrestricted_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def product_stat_rows(spark: SparkSession, tables_dir: str, restrict: bool = True) -> DataFrame:
-    """The third report's rows, not stored."""
-    t, partials, stats = _chain(spark, tables_dir, restrict)
-    second = second_report(t, partials, stats, DEFAULT_COUNTRY, DEFAULT_AS_OF, restrict)
+    """The third report's rows, not stored. The survey partials feed both
+    the eligible cities and the extremes, so they are materialized once
+    (they are small) and the survey is read once."""
+    t = Tables(spark, tables_dir)
+    partials = cut_lineage(city_product_partials(typed_prices(t["prices"])))
+    eligible = _eligible(t, partials) if restrict else None
+    second = second_report(t, eligible, DEFAULT_COUNTRY, DEFAULT_AS_OF)
     return third_report(t, partials, second)
 
 
