@@ -10,11 +10,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+if not __package__:
+    # Run as a file (spark-submit marketlens/cli.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from marketlens.plans import demography, external, prices, products, report, shop, words
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
