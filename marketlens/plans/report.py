@@ -83,6 +83,7 @@ PRODUCT_STAT_SCHEMA = T.StructType(
     ]
 )
 
+
 def ok_dem_order() -> list:
     """Row order of the stored second report."""
     return [F.col("user_cnt").desc(), F.col("city_name").asc()]

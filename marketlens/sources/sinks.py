@@ -34,10 +34,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuses to overwrite a folder that is not a completed Spark output,
-    so a mistyped output path never clears unrelated data."""
-    if path_exists(spark, path) and not output_exists(spark, path):
-        raise ValueError(f"refusing to replace {path}: it exists and is not a finished Spark output")
+    """Refuses to overwrite a folder that is not a Spark output, so a
+    mistyped output path never clears unrelated data.
+
+    A folder may be replaced when it is missing, holds a finished output
+    (``_SUCCESS``), or holds nothing but Spark's own part files (a write
+    that stopped half way, left for the rerun to replace).
+    """
+    if not path_exists(spark, path) or output_exists(spark, path):
+        return
+    files = spark.read.format("binaryFile").load(path).select("path")
+    name = F.regexp_extract(F.col("path"), "[^/]*$", 0)
+    if files.where(~name.startswith("part-")).limit(1).count():
+        raise ValueError(f"refusing to replace {path}: it holds files that are not Spark output")
 
 
 def write_report(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:

@@ -113,6 +113,17 @@ def test_writers_refuse_to_clear_foreign_folders(spark, scratch):
     assert os.path.exists(os.path.join(foreign, "notes.txt"))
 
 
+def test_unfinished_output_is_replaced(spark, scratch):
+    # A write that stopped half way: a part file and Spark's temporary
+    # folder, no _SUCCESS marker.
+    stopped = os.path.join(scratch, "stopped")
+    os.makedirs(os.path.join(stopped, "_temporary", "0"))
+    with open(os.path.join(stopped, "part-00000-x.csv"), "w") as f:
+        f.write("id\n1\n")
+    write_report(spark.range(3), stopped)
+    assert output_exists(spark, stopped)
+
+
 def test_database_folder_is_new_and_location_survives(spark, scratch):
     location = os.path.join(scratch, "shared")
     os.makedirs(location)
