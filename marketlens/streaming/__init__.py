@@ -2,9 +2,18 @@
 
 from marketlens.streaming.running import (
     birth_month_stream,
-    price_stat_stream,
+    prefix_count_aggregate,
     prefix_count_stream,
+    price_stat_stream,
     run_to_table,
+    start_to_table,
 )
 
-__all__ = ["birth_month_stream", "prefix_count_stream", "price_stat_stream", "run_to_table"]
+__all__ = [
+    "birth_month_stream",
+    "prefix_count_aggregate",
+    "prefix_count_stream",
+    "price_stat_stream",
+    "run_to_table",
+    "start_to_table",
+]

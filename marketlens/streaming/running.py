@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean
 from marketlens.plans.prices import restrict_to_watchlist, typed_prices
@@ -32,25 +33,38 @@ def _source(spark: SparkSession, table: str, path: str, files_per_batch: int) ->
     )
 
 
-def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str, name: str | None = None) -> None:
-    """Runs a streaming aggregate over all input available now, in
-    micro-batches, writing the complete result to ``table_path`` after each
-    one, and returns when the input is consumed."""
-
+def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
     check_replaceable(aggregate.sparkSession, table_path)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
 
-    writer = (
+    return (
         aggregate.writeStream.outputMode("complete")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
     )
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
+
+
+def run_to_table(aggregate: DataFrame, table_path: str, checkpoint_path: str) -> None:
+    """Runs a streaming aggregate over all input available now, in
+    micro-batches, writing the complete result to ``table_path`` after each
+    one, and returns when the input is consumed (for scheduled runs)."""
+    _writer(aggregate, table_path, checkpoint_path).trigger(availableNow=True).start().awaitTermination()
+
+
+def start_to_table(
+    aggregate: DataFrame, table_path: str, checkpoint_path: str, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Starts a long-running streaming aggregate that picks up new files
+    every ``interval`` and rewrites ``table_path`` after each micro-batch;
+    returns the running query (stop it with ``.stop()``)."""
+    return _writer(aggregate, table_path, checkpoint_path).trigger(processingTime=interval).start()
+
+
+def prefix_count_aggregate(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """The streaming prefix count over book lines arriving in ``source``."""
+    return prefix_count(_source(spark, "corpus", source, files_per_batch))
 
 
 def prefix_count_stream(
@@ -58,8 +72,7 @@ def prefix_count_stream(
 ) -> DataFrame:
     """Prefix counts of the book lines arriving as Parquet files in
     ``source``; returns the running counts table."""
-    lines = _source(spark, "corpus", source, files_per_batch)
-    run_to_table(prefix_count(lines), table_path, checkpoint_path)
+    run_to_table(prefix_count_aggregate(spark, source, files_per_batch), table_path, checkpoint_path)
     return spark.read.parquet(table_path)
 
 

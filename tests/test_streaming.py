@@ -48,3 +48,20 @@ def test_price_stat_stream(spark, scratch):
         spark, scratch, "prices", lambda s, o, c: price_stat_stream(spark, s, watchlist, o, c)
     )
     assert_same_rows(final, price_stat(typed_prices(rows), watchlist).collect(), "price_stat_stream")
+
+
+def test_long_running_query_picks_up_new_files(spark, scratch):
+    from marketlens.streaming import prefix_count_aggregate, start_to_table
+
+    rows = load(spark, data_dir("odd"), "corpus")
+    halves = rows.randomSplit([1.0, 1.0], seed=9)
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
+    deliver(halves[0], source)
+    query = start_to_table(prefix_count_aggregate(spark, source, 2), out, ckpt, "1 second")
+    try:
+        query.processAllAvailable()
+        deliver(halves[1], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(out).collect(), prefix_count(rows).collect(), "long-running")
