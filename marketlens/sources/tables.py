@@ -96,13 +96,24 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text files (``value``); gzip is read directly."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, file_pattern: str | None = None) -> DataFrame:
+    """One row per line of text files (``value``); gzip is read directly.
+
+    ``path`` is a file, a folder of part files or a glob; ``file_pattern``
+    (e.g. ``part-*.gz``) keeps only the files of a folder whose names match.
+    """
+    reader = spark.read
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return reader.text(path)
 
 
 def read_key_value(
-    spark: SparkSession, path: str, sep: str, names: tuple[str, str] = ("key", "value")
+    spark: SparkSession,
+    path: str,
+    sep: str,
+    names: tuple[str, str] = ("key", "value"),
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """Lines split at the first ``sep`` into two text columns.
 
@@ -110,7 +121,7 @@ def read_key_value(
     A line without ``sep`` gives a NULL value; nothing is dropped here.
     """
     parts = F.split(F.col("value"), F.lit(sep), 2)
-    return read_lines(spark, path).select(
+    return read_lines(spark, path, file_pattern).select(
         F.get(parts, 0).alias(names[0]), F.get(parts, 1).alias(names[1])
     )
 
@@ -122,16 +133,20 @@ def read_delimited(
     sep: str,
     header: bool = False,
     null_value: str | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """Headerless (by default) delimited files typed to ``schema``.
 
     All fields are read as text and then cast with ``try_cast``, so a bad
-    value becomes NULL without hiding the rest of its row.
+    value becomes NULL without hiding the rest of its row. ``file_pattern``
+    keeps only the files of a folder whose names match.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = spark.read.schema(as_text).option("sep", sep).option("header", header)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     return _typed(reader.csv(path), schema)
 
 

@@ -133,3 +133,13 @@ def test_database_folder_is_new_and_location_survives(spark, scratch):
     with external_table(spark, "profiles_keep", location, "demography", path, SCHEMAS["demography"]):
         pass
     assert os.path.exists(os.path.join(location, "other.txt"))
+
+
+def test_file_pattern_selects_part_files(spark, scratch):
+    folder = os.path.join(scratch, "parts")
+    os.makedirs(folder)
+    for name, text in [("part-0.txt", "1;a\n"), ("part-1.txt", "2;b\n"), ("README", "not data\n")]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    got = sorted(tuple(r) for r in read_key_value(spark, folder, ";", ("k", "v"), "part-*").collect())
+    assert got == [("1", "a"), ("2", "b")]
