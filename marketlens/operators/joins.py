@@ -80,6 +80,9 @@ def skew_safe_join(
         raise ValueError("how must be 'inner' or 'left'")
     lcols = list(left.columns)
     rcols = [c for c in right.columns if c != key]
+    clash = set(lcols) & set(rcols)
+    if clash:
+        raise ValueError(f"columns on both sides besides the key: {sorted(clash)}")
 
     weights = left.groupBy(key).agg(F.count(F.lit(1)).alias(_WEIGHT))
     heaviest = (

@@ -157,7 +157,12 @@ def load(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> Dat
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads input table ``name`` from ``path`` (a file, folder or glob)
-    with its declared schema."""
+    with its declared schema.
+
+    Parquet files must store the declared types or narrower ones Spark
+    widens on read (INT for BIGINT); text exports (``fmt='text'``) are read
+    as text and cast with ``try_cast``, so any value may be dirty.
+    """
     schema = SCHEMAS[name]
     if fmt == "parquet":
         # The declared schema spares Spark a schema-inference job per read.

@@ -64,3 +64,10 @@ def test_empty_sides(spark):
     right = spark.createDataFrame(RIGHT, "k long, rv string")
     assert skew_safe_join(left, right, "k").count() == 0
     assert skew_safe_join(right.withColumnRenamed("rv", "lv"), left.withColumnRenamed("lv", "rv"), "k", "left").count() == len(RIGHT)
+
+
+def test_clashing_columns_are_refused(spark):
+    left = spark.createDataFrame(LEFT, "k long, v string")
+    right = spark.createDataFrame(RIGHT, "k long, v string")
+    with pytest.raises(ValueError):
+        skew_safe_join(left, right, "k")
