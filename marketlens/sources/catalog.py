@@ -88,12 +88,13 @@ def register_external(
     return table
 
 
-def drop_external(table: ExternalTable) -> None:
-    """Drops the table, then its database; the data files stay in place."""
+def drop_external(table: ExternalTable, then_use: str = "default") -> None:
+    """Drops the table, then its database (selecting ``then_use`` if the
+    database was selected); the data files stay in place."""
     spark = table.spark
     spark.sql(f"DROP TABLE IF EXISTS {table.qualified}")
     if current_database(spark) == table.database:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(then_use)
     spark.sql(f"DROP DATABASE IF EXISTS {_ident(table.database)}")
 
 
@@ -108,10 +109,12 @@ def external_table(
     fmt: str = "parquet",
     sep: str | None = None,
 ) -> Iterator[ExternalTable]:
-    """Creates the database and the external table, yields it, then drops both."""
+    """Creates the database and the external table, yields it, then drops
+    both and selects the database that was selected before."""
+    before = current_database(spark)
     create_database(spark, database, location)
-    table = register_external(spark, database, name, path, schema, fmt, sep)
     try:
+        table = register_external(spark, database, name, path, schema, fmt, sep)
         yield table
     finally:
-        drop_external(table)
+        drop_external(ExternalTable(spark, database, name), before)

@@ -156,3 +156,9 @@ def test_city_price_index(spark, tables):
 def test_registration_months(spark, tables):
     # Every made-up profile was created at time 0: January 1970.
     assert rows(demography.registration_month_distribution_job(spark, tables)) == [(1970, 1, 10)]
+
+
+def test_birth_months_over_text_export(spark, text_tables):
+    got = [tuple(r) for r in external.birth_month_distribution_job(spark, text_tables, fmt="text").collect()]
+    assert got == [(None, 1), (1, 3), (2, 2), (3, 2), (7, 1), (12, 1)]
+    assert spark.catalog.currentDatabase() == "default"
