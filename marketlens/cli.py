@@ -35,6 +35,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "distinct_users_approx": demography.distinct_users_approx_job,
     "registration_month_distribution": demography.registration_month_distribution_job,
     "city_crosswalk": demography.city_crosswalk_job,
+    "login_region_distribution": demography.login_region_distribution_job,
+    "location_price_demography": report.location_price_demography_job,
     "watchlist_coverage": prices.watchlist_coverage_job,
     "price_median_approx": prices.price_median_approx_job,
     "price_text_quality": prices.price_text_quality_job,

@@ -309,3 +309,15 @@ def registration_month_distribution(demography: DataFrame) -> DataFrame:
 def registration_month_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sign-ups per month."""
     return registration_month_distribution(Tables(spark, tables_dir)["demography"])
+
+
+def login_region_distribution(users: DataFrame) -> DataFrame:
+    """Users per region of last login (NULL region included)."""
+    return users.groupBy("login_region").agg(F.count(F.lit(1)).alias("user_cnt"))
+
+
+def login_region_distribution_job(
+    spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """Users of one country per login region."""
+    return login_region_distribution(_users(Tables(spark, tables_dir), country))

@@ -44,6 +44,7 @@ from marketlens.plans.demography import (
 from marketlens.plans.prices import (
     above_average_city_products,
     above_average_pairs,
+    city_price_index,
     city_product_partials,
     price_stat,
     product_stats_from_partials,
@@ -279,3 +280,41 @@ def city_price_report_unrestricted_job(
     """The three-report job with no filters; returns the third report."""
     out = out_dir or work_dir(spark, "city_price_report_unrestricted")
     return city_price_report(spark, tables_dir, out, restrict=False)
+
+
+def location_price_demography(
+    t: Tables, partials: DataFrame, country: str = DEFAULT_COUNTRY, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per user location of one country and each survey city it maps to:
+    the location's users, mean age and gender shares beside the city's
+    price index (NULL when the city has no watchlist prices).
+
+    Both halves are aggregated first (locations from the profiles, cities
+    from the survey partials); only the aggregates meet in the joins.
+    """
+    users = country_users(t["demography"], t["countries"], country)
+    stats = location_demography(users, as_of)
+    links = t["city_map"].select("city_ok_id", F.col("city_rs_id").alias("city_id"))
+    cities = t["cities"].select("city_id", "city_name")
+    pairs = links.join(cities, "city_id").distinct()
+    index = city_price_index(partials, t["watchlist"]).select("city_id", "price_index")
+    return (
+        stats.join(pairs, "city_ok_id")
+        .join(index, "city_id", "left")
+        .select(
+            "city_ok_id",
+            "city_id",
+            "city_name",
+            "user_cnt",
+            "age_avg",
+            "men_share",
+            "women_share",
+            "price_index",
+        )
+    )
+
+
+def location_price_demography_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demographics of each mapped user location beside its city's price level."""
+    t = Tables(spark, tables_dir)
+    return location_price_demography(t, city_product_partials(typed_prices(t["prices"])))

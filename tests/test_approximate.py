@@ -66,3 +66,25 @@ def test_city_price_index_against_brute_force(spark):
     assert got.keys() == ratios.keys()
     for c, rs in ratios.items():
         assert got[c][0] == len(rs) and math.isclose(got[c][1], sum(rs) / len(rs), rel_tol=1e-9)
+
+
+def test_location_price_demography_against_parts(spark):
+    from marketlens.plans import report
+    from tests.helpers import assert_same_rows, duck
+
+    tables = data_dir("odd")
+    got = report.location_price_demography_job(spark, tables).collect()
+    index = {r.city_id: r.price_index for r in prices.city_price_index_job(spark, tables).collect()}
+    for r in got:
+        assert r.price_index == index.get(r.city_id)
+    sql = """
+    WITH users AS (SELECT * FROM demography
+                   WHERE id_country IN (SELECT country_id FROM countries WHERE name = 'Россия')),
+    pairs AS (SELECT DISTINCT m.city_ok_id, c.city_id, c.city_name
+              FROM city_map AS m JOIN cities AS c ON m.city_rs_id = c.city_id)
+    SELECT p.city_ok_id, p.city_id, p.city_name, count(*) AS user_cnt
+    FROM users AS u JOIN pairs AS p ON u.id_location = p.city_ok_id
+    GROUP BY 1, 2, 3
+    """
+    expected = duck(tables).execute(sql).fetchall()
+    assert_same_rows([(r.city_ok_id, r.city_id, r.city_name, r.user_cnt) for r in got], expected, "locations")

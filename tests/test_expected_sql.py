@@ -52,6 +52,7 @@ JOBS = {
     "word_count": words.word_count_job,
     "prefix_top": words.prefix_top_job,
     "registration_month_distribution": demography.registration_month_distribution_job,
+    "login_region_distribution": demography.login_region_distribution_job,
 }
 
 SQL = oracles.oracle_queries()

@@ -162,3 +162,20 @@ def test_birth_months_over_text_export(spark, text_tables):
     got = [tuple(r) for r in external.birth_month_distribution_job(spark, text_tables, fmt="text").collect()]
     assert got == [(None, 1), (1, 3), (2, 2), (3, 2), (7, 1), (12, 1)]
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_location_price_demography(spark, tables):
+    got = {
+        (r.city_ok_id, r.city_id): (r.city_name, r.user_cnt, r.age_avg, r.men_share, r.women_share, r.price_index)
+        for r in report.location_price_demography_job(spark, tables).collect()
+    }
+    assert set(got) == {(101, 1), (102, 2), (103, 3), (104, 4)}
+    name, users, age, men, women, index = got[(101, 1)]
+    assert (name, users, age, men, women) == ("Alpha", 3, 42.5, 0.33, 0.33)
+    assert abs(index - (30 / 20 + 50.10 / 60.075) / 2) < 1e-12
+    assert got[(103, 3)][:5] == ("Gamma", 1, 9.0, 1.0, 0.0)
+
+
+def test_login_regions(spark, tables):
+    # Made-up profiles: nine users of the default country, all in region 1.
+    assert rows(demography.login_region_distribution_job(spark, tables)) == [(1, 9)]
