@@ -298,9 +298,9 @@ _DAY_MS = 86_400_000
 def registration_month_distribution(demography: DataFrame) -> DataFrame:
     """Users per calendar month of registration (UTC), NULL times in a NULL
     month. Rows that arrive late keep the month of their own timestamp."""
-    day = F.date_from_unix_date(
-        exact_div(F.col("create_date") - F.pmod(F.col("create_date"), F.lit(_DAY_MS)), F.lit(_DAY_MS)).cast("int")
-    )
+    millis = F.col("create_date")
+    whole_days = exact_div(millis - F.pmod(millis, F.lit(_DAY_MS)), F.lit(_DAY_MS))
+    day = F.date_from_unix_date(whole_days.cast("int"))
     return demography.groupBy(
         F.year(day).alias("reg_year"), F.month(day).alias("reg_month")
     ).agg(F.count(F.lit(1)).alias("cnt"))

@@ -71,7 +71,9 @@ def name_extremes(
     )
 
 
-def product_stat(partials: DataFrame, cities: DataFrame, products: DataFrame, extreme: DataFrame) -> DataFrame:
+def product_stat(
+    partials: DataFrame, cities: DataFrame, products: DataFrame, extreme: DataFrame
+) -> DataFrame:
     """The third report: extremes for the cities picked by extreme_cities.
 
     ``extreme`` has at most four rows (one per criterion), so the selected

@@ -188,7 +188,9 @@ def price_stat_job(
     return _stored(spark, stats, out_dir or work_dir(spark, "price_stat"), PRICE_STAT_SCHEMA)
 
 
-def price_stat_unrestricted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_stat_unrestricted_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The first report over every product, written and returned as stored."""
     return price_stat_job(spark, tables_dir, out_dir, restrict=False)
 
@@ -264,7 +266,9 @@ def product_stat_job(
     return _stored(spark, rows, out_dir or work_dir(spark, "product_stat"), PRODUCT_STAT_SCHEMA)
 
 
-def product_stat_unrestricted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_stat_unrestricted_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The unrestricted third report, written and returned."""
     return product_stat_job(spark, tables_dir, out_dir, restrict=False)
 

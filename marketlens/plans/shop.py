@@ -150,14 +150,18 @@ def shop_price_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop_price_stats(Tables(spark, tables_dir)["shop_price"])
 
 
-def shop_product_parse_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def shop_product_parse_job(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """Accepted product rows; rejected rows go to a quarantine table."""
     ok, bad = shop_products(Tables(spark, tables_dir)["shop_product"])
     write_table(bad, quarantine_dir or work_dir(spark, "shop_product_quarantine"))
     return ok
 
 
-def shop_price_parse_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def shop_price_parse_job(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """Accepted price rows; rejected rows go to a quarantine table."""
     ok, bad = shop_prices(Tables(spark, tables_dir)["shop_price"])
     write_table(bad, quarantine_dir or work_dir(spark, "shop_price_quarantine"))
