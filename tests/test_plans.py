@@ -5,26 +5,22 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import demography, prices, report, shop, words
+from marketlens import cli
+from marketlens.plans import demography, report
 from tests.conftest import data_dir
 
-JOBS = [
-    report.product_stat_rows,
-    report.ok_dem_rows,
-    prices.above_average_cities_job,
-    shop.product_price_left_join_job,
-    words.prefix_count_unicode_job,
-    demography.gender_share_by_country_job,
-]
+JOBS = dict(cli.JOBS, product_stat_rows=report.product_stat_rows, ok_dem_rows=report.ok_dem_rows)
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_and_no_cartesian(spark, job):
-    text = plan(job(spark, data_dir("sf0.001")))
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_no_python_and_no_cartesian(spark, scratch, name):
+    tables = data_dir("sf0.001")
+    df = cli.run(spark, name, tables, scratch) if name in cli.JOBS else JOBS[name](spark, tables)
+    text = plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
 
