@@ -72,3 +72,20 @@ def test_partitioning_does_not_change_results(spark):
     assert_same_rows(
         prices.price_stat(p.coalesce(1), w).collect(), prices.price_stat(p.repartition(11), w).collect(), "stats"
     )
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    jobs = [
+        external.birth_month_distribution_job,
+        demography.registration_month_distribution_job,
+        demography.age_distribution_job,
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kamchatka"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(map(tuple, job(spark, ODD).collect()), key=str) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
