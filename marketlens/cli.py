@@ -2,8 +2,9 @@
 
 Runs one job on a folder of input tables and stores its result as Parquet
 (``--out``), or prints the first rows (``--show N``). ``--list`` names the
-jobs. Jobs that write their own outputs (reports, quarantine tables, text
-lines) take ``--job-out`` for that folder.
+jobs; ``--explain`` prints the physical plan Spark chose for the result.
+Jobs that write their own outputs (reports, quarantine tables, text lines)
+take ``--job-out`` for that folder.
 """
 
 from __future__ import annotations
@@ -99,6 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="store the result here as Parquet")
     parser.add_argument("--job-out", help="folder for the job's own outputs")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, fn in sorted(JOBS.items()):
@@ -109,9 +111,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job and --tables")
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
     result = run(spark, args.job, args.tables, args.job_out)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
-    if args.show or not args.out:
+    if args.show or not (args.out or args.explain):
         result.show(args.show or 20, truncate=False)
     return 0
 

@@ -16,21 +16,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean
 from marketlens.plans.prices import restrict_to_watchlist, typed_prices
 from marketlens.plans.words import prefix_count
 from marketlens.sources.sinks import check_replaceable
-from marketlens.sources.tables import SCHEMAS
+from marketlens.sources.tables import SCHEMAS, TABLE_FORMATS
 
 
-def _source(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def _source(
+    spark: SparkSession, table: str, path: str, files_per_batch: int, fmt: str = "parquet"
+) -> DataFrame:
+    """Files of ``table`` arriving in ``path``: Parquet, or with ``fmt='text'``
+    the table's delimited export (plain lines for the book text)."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "parquet":
+        return reader.schema(SCHEMAS[table]).parquet(path)
+    kind, sep = TABLE_FORMATS[table]
+    if kind == "lines":
+        return reader.text(path)
+    if kind != "delimited":
+        raise ValueError(f"{table} has no streaming text reader")
+    schema = SCHEMAS[table]
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = reader.schema(as_text).option("sep", sep).csv(path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
@@ -62,25 +74,40 @@ def start_to_table(
     return _writer(aggregate, table_path, checkpoint_path).trigger(processingTime=interval).start()
 
 
-def prefix_count_aggregate(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def prefix_count_aggregate(
+    spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet"
+) -> DataFrame:
     """The streaming prefix count over book lines arriving in ``source``."""
-    return prefix_count(_source(spark, "corpus", source, files_per_batch))
+    return prefix_count(_source(spark, "corpus", source, files_per_batch, fmt))
 
 
 def prefix_count_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Prefix counts of the book lines arriving as Parquet files in
-    ``source``; returns the running counts table."""
-    run_to_table(prefix_count_aggregate(spark, source, files_per_batch), table_path, checkpoint_path)
+    """Prefix counts of the book lines arriving as files in ``source``
+    (Parquet, or text files with ``fmt='text'``); returns the running
+    counts table."""
+    aggregate = prefix_count_aggregate(spark, source, files_per_batch, fmt)
+    run_to_table(aggregate, table_path, checkpoint_path)
     return spark.read.parquet(table_path)
 
 
 def birth_month_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Users per birth month over profile files arriving in ``source``."""
-    profiles = _source(spark, "demography", source, files_per_batch)
+    """Users per birth month over profile files arriving in ``source``
+    (Parquet, or the tab-separated export with ``fmt='text'``)."""
+    profiles = _source(spark, "demography", source, files_per_batch, fmt)
     months = profiles.groupBy(birth_month(F.col("birth_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -96,10 +123,13 @@ def price_stat_stream(
     table_path: str,
     checkpoint_path: str,
     files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Watchlist price statistics over survey files arriving in ``source``;
-    the watchlist is a fixed table joined to each micro-batch."""
-    rows = restrict_to_watchlist(typed_prices(_source(spark, "prices", source, files_per_batch)), watchlist)
+    """Watchlist price statistics over survey files arriving in ``source``
+    (Parquet, or the ``;``-separated export with ``fmt='text'``); the
+    watchlist is a fixed table joined to each micro-batch."""
+    survey = _source(spark, "prices", source, files_per_batch, fmt)
+    rows = restrict_to_watchlist(typed_prices(survey), watchlist)
     stats = rows.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

@@ -30,3 +30,9 @@ def test_jobs_take_tables_folder_first():
         params = list(inspect.signature(fn).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
     importlib.import_module("marketlens.cli")
+
+
+def test_explain_prints_plan(spark, scratch, capsys):
+    assert cli.main(["word_count", "--tables", data_dir("sf0.001"), "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "HashAggregate" in out

@@ -65,3 +65,23 @@ def test_long_running_query_picks_up_new_files(spark, scratch):
     finally:
         query.stop()
     assert_same_rows(spark.read.parquet(out).collect(), prefix_count(rows).collect(), "long-running")
+
+
+def test_streams_over_text_exports(spark, scratch):
+    from tests.golden import TEXT_TABLES
+
+    source = os.path.join(scratch, "src")
+    os.makedirs(source)
+    # The made-up survey rows in two text files, the second arriving later.
+    lines = TEXT_TABLES["prices"].splitlines(keepends=True)
+    with open(os.path.join(source, "part-0.txt"), "w") as f:
+        f.writelines(lines[:7])
+    watchlist = spark.createDataFrame([(1,), (2,), (2,), (9,)], "product_id int")
+    out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    price_stat_stream(spark, source, watchlist, out, ckpt, fmt="text")
+    with open(os.path.join(source, "part-1.txt"), "w") as f:
+        f.writelines(lines[7:])
+    got = sorted(tuple(r) for r in price_stat_stream(spark, source, watchlist, out, ckpt, fmt="text").collect())
+    from decimal import Decimal as D
+
+    assert got == [(1, D("10.00"), D("30.00"), D("20.00")), (2, D("40.00"), D("80.00"), D("60.08"))]
