@@ -23,16 +23,16 @@ def ascii_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ASCII_WORD), 0)
 
 
-def ascii_prefixes(text: Column, length: int = 3) -> Column:
-    """Array of the first ``length`` letters of every ASCII word of at least
-    ``length`` letters, case kept.
+def ascii_prefixes(text: Column, prefix_len: int = 3) -> Column:
+    """Array of the first ``prefix_len`` letters of every ASCII word of at
+    least ``prefix_len`` letters, case kept.
 
     The match consumes the whole run of letters, so each word yields one
     prefix and shorter runs yield none.
     """
-    if length < 1:
+    if prefix_len < 1:
         raise ValueError("prefix length must be positive")
-    pattern = f"([A-Za-z]{{{length}}})[A-Za-z]*"
+    pattern = f"([A-Za-z]{{{prefix_len}}})[A-Za-z]*"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 

@@ -18,10 +18,10 @@ from marketlens.sources.sinks import write_lines
 from marketlens.sources.tables import read_lines
 
 
-def prefix_count(lines: DataFrame, text_col: str = "value", length: int = 3) -> DataFrame:
-    """Occurrences of ASCII words of at least ``length`` letters, counted by
-    their first ``length`` letters, lower-cased."""
-    prefixes = lines.select(F.explode(ascii_prefixes(F.col(text_col), length)).alias("p"))
+def prefix_count(lines: DataFrame, text_col: str = "value", prefix_len: int = 3) -> DataFrame:
+    """Occurrences of ASCII words of at least ``prefix_len`` letters, counted
+    by their first ``prefix_len`` letters, lower-cased."""
+    prefixes = lines.select(F.explode(ascii_prefixes(F.col(text_col), prefix_len)).alias("p"))
     return prefixes.groupBy(ascii_lower(F.col("p")).alias("prefix")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -31,14 +31,14 @@ def word_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return words.groupBy(ascii_lower(F.col("w")).alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def prefix_count_unicode(lines: DataFrame, text_col: str = "value", length: int = 3) -> DataFrame:
+def prefix_count_unicode(lines: DataFrame, text_col: str = "value", prefix_len: int = 3) -> DataFrame:
     """Prefix counts where a word is a run of letters of any alphabet,
     lower-cased by the Unicode mapping before its length is taken."""
     words = lines.select(F.explode(letter_words(F.col(text_col))).alias("w")).select(
         F.lower(F.col("w")).alias("w")
     )
-    kept = words.where(F.length("w") >= length)
-    return kept.groupBy(F.substring("w", 1, length).alias("prefix")).agg(F.count(F.lit(1)).alias("cnt"))
+    kept = words.where(F.length("w") >= prefix_len)
+    return kept.groupBy(F.substring("w", 1, prefix_len).alias("prefix")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def prefix_top(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -179,3 +179,9 @@ def test_location_price_demography(spark, tables):
 def test_login_regions(spark, tables):
     # Made-up profiles: nine users of the default country, all in region 1.
     assert rows(demography.login_region_distribution_job(spark, tables)) == [(1, 9)]
+
+
+def test_prefix_length_is_a_parameter(spark, tables):
+    corpus = spark.read.parquet(tables + "/corpus.parquet")
+    got = rows(words.prefix_count(corpus, prefix_len=4))
+    assert got == [("entr", 1), ("ever", 1), ("then", 1), ("theo", 1)]
