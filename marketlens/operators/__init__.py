@@ -2,5 +2,6 @@
 
 from marketlens.operators.aggregates import arg_least, ranked_top, unpivot_pairs
 from marketlens.operators.joins import skew_safe_join
+from marketlens.operators.lineage import cut_lineage
 
-__all__ = ["arg_least", "ranked_top", "skew_safe_join", "unpivot_pairs"]
+__all__ = ["arg_least", "cut_lineage", "ranked_top", "skew_safe_join", "unpivot_pairs"]

@@ -11,7 +11,9 @@ into one straggler task that must also emit that key's whole m x n output.
    ``rows_per_task`` rows are hot, at most ``max_hot_keys`` of them (a
    top-k, so the broadcast hot-key table has a proven bound whatever the
    data size). A key left out of the top-k holds at most
-   ``total / max_hot_keys`` rows.
+   ``total / max_hot_keys`` rows. The hot-key table is stored once; when
+   it is empty the result is a plain shuffle join and steps 2-4 are
+   skipped, so each input is read once.
 2. Rows of cold keys take the plain path: salt 0, joined as they are.
 3. Rows of hot keys, on both sides, are collapsed into distinct rows with a
    multiplicity and split into chunks of at most ``chunk_rows`` copies, so
@@ -33,6 +35,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.lineage import cut_lineage
+
 _COPIES = "__copies"
 _RCOPIES = "__rcopies"
 _CHUNK = "__chunk"
@@ -91,7 +95,10 @@ def skew_safe_join(
         .limit(max_hot_keys)
     )
     salts = F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / F.lit(rows_per_task))).cast("int")
-    hot = F.broadcast(heaviest.select(key, salts.alias(_SALTS)))
+    hot_keys = cut_lineage(heaviest.select(key, salts.alias(_SALTS)))
+    if hot_keys.isEmpty():
+        return left.join(right.select(key, *rcols), key, how).select(*lcols, *rcols)
+    hot = F.broadcast(hot_keys)
 
     ltag = left.join(hot, key, "left")
     lcold = ltag.where(F.col(_SALTS).isNull()).select(

@@ -7,8 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.lineage import cut_lineage
 from marketlens.sources.tables import load, read_table
 
+__all__ = ["DEFAULT_AS_OF", "DEFAULT_COUNTRY", "Tables", "cut_lineage", "work_dir"]
+
 # Defaults of the demography reports: the country whose users are reported
 # and the date on which ages are taken.
 DEFAULT_COUNTRY = "Россия"
@@ -58,19 +61,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
         )
     return f"{root.rstrip('/')}/marketlens/{job}/{uuid.uuid4().hex}"
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` once into the session's checkpoint folder and
-    returns a frame that reads it back.
-
-    Used for small intermediate results that several later steps read, so
-    the large inputs behind them are scanned and shuffled only once. The
-    folder is the shared one named by ``spark.checkpoint.dir``.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)

@@ -71,3 +71,12 @@ def test_clashing_columns_are_refused(spark):
     right = spark.createDataFrame(RIGHT, "k long, v string")
     with pytest.raises(ValueError):
         skew_safe_join(left, right, "k")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_plain_path_when_nothing_is_hot(spark, how):
+    left = spark.createDataFrame(LEFT, "k long, lv string")
+    right = spark.createDataFrame(RIGHT, "k long, rv string")
+    got = skew_safe_join(left, right, "k", how)
+    assert got.columns == ["k", "lv", "rv"]
+    assert collections.Counter(tuple(r) for r in got.collect()) == brute(LEFT, RIGHT, how)
