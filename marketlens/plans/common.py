@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.lineage import cut_lineage
@@ -21,16 +22,17 @@ DEFAULT_AS_OF = "2023-03-01"
 class Tables:
     """Input tables of one dataset, read lazily with their declared schemas.
 
-    ``root`` is a folder holding ``<name>.parquet`` (or, with
-    ``fmt='text'``, the delimited exports); ``paths`` overrides the location
-    of single tables.
+    ``root`` is a folder holding ``<name>.parquet`` or the delimited export
+    ``<name>`` (a file, or a folder of part files); with ``fmt='auto'`` each
+    table is read from whichever is there, Parquet first. ``paths``
+    overrides the location of single tables.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        fmt: str = "parquet",
+        fmt: str = "auto",
         paths: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
@@ -40,10 +42,16 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.paths:
-            return read_table(self.spark, self.paths[name], name, self.fmt)
+            fmt = "parquet" if self.fmt == "auto" else self.fmt
+            return read_table(self.spark, self.paths[name], name, fmt)
         if self.root is None:
             raise KeyError(f"no location for table {name}")
-        return load(self.spark, self.root, name, self.fmt)
+        if self.fmt != "auto":
+            return load(self.spark, self.root, name, self.fmt)
+        try:
+            return load(self.spark, self.root, name, "parquet")
+        except AnalysisException:
+            return load(self.spark, self.root, name, "text")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

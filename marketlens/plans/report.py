@@ -136,7 +136,7 @@ def city_price_report(
     country: str = DEFAULT_COUNTRY,
     as_of: str = DEFAULT_AS_OF,
     restrict: bool = True,
-    fmt: str = "parquet",
+    fmt: str = "auto",
 ) -> DataFrame:
     """Runs the three reports in order and returns the stored third report.
 

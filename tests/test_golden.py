@@ -185,3 +185,13 @@ def test_prefix_length_is_a_parameter(spark, tables):
     corpus = spark.read.parquet(tables + "/corpus.parquet")
     got = rows(words.prefix_count(corpus, prefix_len=4))
     assert got == [("entr", 1), ("ever", 1), ("then", 1), ("theo", 1)]
+
+
+def test_jobs_read_text_exports_directly(spark, tables, text_tables, scratch):
+    """Every job reads a folder of delimited exports as it reads Parquet."""
+    from marketlens import cli
+
+    for job in ["prefix_count", "product_price_join", "price_stat", "ok_dem", "product_stat", "user_ages"]:
+        from_text = cli.run(spark, job, text_tables, f"{scratch}/{job}-t").collect()
+        from_parquet = cli.run(spark, job, tables, f"{scratch}/{job}-p").collect()
+        assert sorted(map(tuple, from_text), key=str) == sorted(map(tuple, from_parquet), key=str), job
