@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.lineage import cut_lineage
-from marketlens.sources.tables import load, read_table
+from marketlens.sources.tables import load, read_table, table_path
 
 __all__ = ["DEFAULT_AS_OF", "DEFAULT_COUNTRY", "Tables", "cut_lineage", "work_dir"]
 
@@ -51,7 +51,14 @@ class Tables:
         try:
             return load(self.spark, self.root, name, "parquet")
         except AnalysisException:
+            pass
+        try:
             return load(self.spark, self.root, name, "text")
+        except AnalysisException as missing:
+            raise FileNotFoundError(
+                f"table {name}: neither {table_path(self.root, name)} nor "
+                f"{table_path(self.root, name, 'text')} exists"
+            ) from missing
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

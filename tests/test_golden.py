@@ -195,3 +195,10 @@ def test_jobs_read_text_exports_directly(spark, tables, text_tables, scratch):
         from_text = cli.run(spark, job, text_tables, f"{scratch}/{job}-t").collect()
         from_parquet = cli.run(spark, job, tables, f"{scratch}/{job}-p").collect()
         assert sorted(map(tuple, from_text), key=str) == sorted(map(tuple, from_parquet), key=str), job
+
+
+def test_missing_table_names_both_layouts(spark, scratch):
+    from marketlens.plans.common import Tables
+
+    with pytest.raises(FileNotFoundError, match="prices.parquet"):
+        Tables(spark, scratch)["prices"]
