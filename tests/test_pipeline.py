@@ -55,3 +55,22 @@ def test_tables_given_as_paths(spark, scratch):
     paths = {n: f"{folder}/{n}.parquet" for n in names}
     got = city_price_report(spark, paths, scratch).collect()
     assert_same_rows(got, report.product_stat_rows(spark, folder).collect(), "paths")
+
+
+def test_resume_after_a_stop_midway(spark, scratch):
+    import shutil
+
+    tables = data_dir("odd")
+    full = os.path.join(scratch, "full")
+    expected = city_price_report(spark, tables, full).collect()
+    # A run that stopped after its first report: copy only the stored
+    # survey aggregate and price_stat into a fresh output folder.
+    resumed = os.path.join(scratch, "resumed")
+    done, fresh = ReportPaths.under(full), ReportPaths.under(resumed)
+    shutil.copytree(done.partials, fresh.partials)
+    shutil.copytree(done.price_stat, fresh.price_stat)
+    kept = {p: os.path.getmtime(part_file(p)) for p in (fresh.price_stat,)}
+    got = city_price_report(spark, tables, resumed).collect()
+    assert_same_rows(got, expected, "resumed")
+    assert {p: os.path.getmtime(part_file(p)) for p in kept} == kept
+    assert os.path.exists(os.path.join(fresh.ok_dem, "_SUCCESS"))
