@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -14,7 +15,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     scanned and shuffled only once. The folder is the shared one named by
     ``spark.checkpoint.dir``.
     """
-    sc = df.sparkSession.sparkContext
+    try:
+        sc = df.sparkSession.sparkContext
+    except PySparkException:
+        # A remote (Spark Connect) session: the server's checkpoint folder applies.
+        return df.checkpoint(eager=True)
     if sc.getCheckpointDir() is None:
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not folder:
