@@ -12,6 +12,8 @@ Layout:
 * ``plans``     - the jobs themselves: price reports, demography reports,
   the shop join, word and prefix counts, and the three-report pipeline.
 * ``streaming`` - the same counts kept up to date over arriving files.
+* ``session``   - Spark settings sized for the input volume.
+* ``cli``       - ``python -m marketlens`` / ``spark-submit marketlens/cli.py``.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -36,3 +36,15 @@ def test_explain_prints_plan(spark, scratch, capsys):
     assert cli.main(["word_count", "--tables", data_dir("sf0.001"), "--explain"]) == 0
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "HashAggregate" in out
+
+
+def test_main_stores_result_and_refuses_to_overwrite(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    args = ["prefix_top", "--tables", data_dir("sf0.001"), "--out", scratch + "/top"]
+    assert cli.main(args) == 0
+    stored = spark.read.parquet(scratch + "/top")
+    assert stored.columns == ["rank", "prefix", "cnt"] and stored.count() == 10
+    with pytest.raises(AnalysisException):
+        cli.main(args)
