@@ -38,6 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "city_crosswalk": demography.city_crosswalk_job,
     "login_region_distribution": demography.login_region_distribution_job,
     "location_price_demography": report.location_price_demography_job,
+    "age_band_price_exposure": report.age_band_price_exposure_job,
     "watchlist_coverage": prices.watchlist_coverage_job,
     "price_median_approx": prices.price_median_approx_job,
     "price_text_quality": prices.price_text_quality_job,

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators import ranked_top
 from marketlens.plans.common import DEFAULT_AS_OF, DEFAULT_COUNTRY, Tables, cut_lineage, work_dir
+from marketlens.functions import age_years
 from marketlens.plans.demography import (
     country_users,
     extreme_cities,
@@ -322,3 +323,44 @@ def location_price_demography_job(spark: SparkSession, tables_dir: str) -> DataF
     """Demographics of each mapped user location beside its city's price level."""
     t = Tables(spark, tables_dir)
     return location_price_demography(t, city_product_partials(typed_prices(t["prices"])))
+
+
+def age_band_price_exposure(
+    t: Tables,
+    partials: DataFrame,
+    country: str = DEFAULT_COUNTRY,
+    as_of: str = DEFAULT_AS_OF,
+    band_years: int = 10,
+) -> DataFrame:
+    """Users of one country by age band and by the price-level band of the
+    survey city they live in, to see which age groups live in dearer cities.
+
+    age_band is the age rounded down to a multiple of ``band_years`` (NULL
+    for an unknown birth date); index_band is the city's price index rounded
+    down to a tenth (NULL when the city has no watchlist prices). A location
+    linked to two cities counts its users for both; unlinked locations take
+    no part. Users are counted per (location, age band) before any join.
+    """
+    users = country_users(t["demography"], t["countries"], country)
+    age = age_years(F.col("birth_date"), as_of)
+    band = age - F.pmod(age, F.lit(band_years))
+    per_location = users.groupBy(
+        F.col("id_location").alias("city_ok_id"), band.alias("age_band")
+    ).agg(F.count(F.lit(1)).alias("user_cnt"))
+    links = t["city_map"].select("city_ok_id", F.col("city_rs_id").alias("city_id"))
+    pairs = links.join(t["cities"].select("city_id"), "city_id").distinct()
+    index = city_price_index(partials, t["watchlist"]).select(
+        "city_id", (F.floor(F.col("price_index") * 10) / 10).alias("index_band")
+    )
+    return (
+        per_location.join(pairs, "city_ok_id")
+        .join(index, "city_id", "left")
+        .groupBy("age_band", "index_band")
+        .agg(F.sum("user_cnt").alias("user_cnt"))
+    )
+
+
+def age_band_price_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per age band and city price-level band."""
+    t = Tables(spark, tables_dir)
+    return age_band_price_exposure(t, city_product_partials(typed_prices(t["prices"])))

@@ -88,3 +88,32 @@ def test_location_price_demography_against_parts(spark):
     """
     expected = duck(tables).execute(sql).fetchall()
     assert_same_rows([(r.city_ok_id, r.city_id, r.city_name, r.user_cnt) for r in got], expected, "locations")
+
+
+def test_age_band_price_exposure_against_parts(spark):
+    from collections import Counter
+
+    from marketlens.plans import report
+    from tests.helpers import duck
+
+    tables = data_dir("odd")
+    index = {r.city_id: r.price_index for r in prices.city_price_index_job(spark, tables).collect()}
+    sql = """
+    WITH users AS (SELECT * FROM demography
+                   WHERE id_country IN (SELECT country_id FROM countries WHERE name = 'Россия')),
+    aged AS (SELECT id_location,
+                    CAST((4 * (19417 - CAST(birth_date AS BIGINT))
+                          - (((4 * (19417 - CAST(birth_date AS BIGINT))) % 1461 + 1461) % 1461)) // 1461 AS INTEGER) AS age
+             FROM users),
+    pairs AS (SELECT DISTINCT m.city_ok_id, c.city_id FROM city_map AS m JOIN cities AS c ON m.city_rs_id = c.city_id)
+    SELECT p.city_id, a.age - ((a.age % 10) + 10) % 10 AS age_band, count(*) AS n
+    FROM aged AS a JOIN pairs AS p ON a.id_location = p.city_ok_id
+    GROUP BY 1, 2
+    """
+    expected = Counter()
+    for city_id, age_band, n in duck(tables).execute(sql).fetchall():
+        band = None if index.get(city_id) is None else math.floor(index[city_id] * 10) / 10
+        expected[(age_band, band)] += n
+    result = report.age_band_price_exposure_job(spark, tables).collect()
+    got = {(r.age_band, r.index_band): r.user_cnt for r in result}
+    assert got == dict(expected)

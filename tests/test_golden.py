@@ -202,3 +202,15 @@ def test_missing_table_names_both_layouts(spark, scratch):
 
     with pytest.raises(FileNotFoundError, match="prices.parquet"):
         Tables(spark, scratch)["prices"]
+
+
+def test_age_band_price_exposure(spark, tables):
+    result = report.age_band_price_exposure_job(spark, tables).collect()
+    got = {(r.age_band, r.index_band): r.user_cnt for r in result}
+    # City indexes: Alpha 1.17, Beta 1.08, Gamma 0.58, Delta 1.0; ages as in test_user_ages.
+    assert got == {
+        (50, 1.1): 1, (30, 1.1): 1, (None, 1.1): 1,
+        (50, 1.0): 1, (20, 1.0): 1,
+        (0, 0.5): 1,
+        (120, 1.0): 1, (60, 1.0): 1,
+    }
