@@ -94,6 +94,7 @@ def run(spark: SparkSession, job: str, tables: str, job_out: str | None = None)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the job and returns the exit status."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

@@ -121,6 +121,7 @@ class ReportPaths:
 
     @classmethod
     def under(cls, folder: str) -> ReportPaths:
+        """The standard layout of the outputs inside one folder."""
         folder = folder.rstrip("/")
         return cls(
             f"{folder}/survey_partials",

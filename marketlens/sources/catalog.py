@@ -38,6 +38,7 @@ class ExternalTable:
 
     @property
     def qualified(self) -> str:
+        """``database.table`` with both names quoted."""
         return f"{_ident(self.database)}.{_ident(self.name)}"
 
     def frame(self) -> DataFrame:

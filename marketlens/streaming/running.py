@@ -49,6 +49,7 @@ def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
     check_replaceable(aggregate.sparkSession, table_path)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
+        """Replaces the table with the complete result after a micro-batch."""
         batch.write.mode("overwrite").parquet(table_path)
 
     return (
