@@ -80,3 +80,31 @@ def test_plain_path_when_nothing_is_hot(spark, how):
     got = skew_safe_join(left, right, "k", how)
     assert got.columns == ["k", "lv", "rv"]
     assert collections.Counter(tuple(r) for r in got.collect()) == brute(LEFT, RIGHT, how)
+
+
+def test_group_of_copies_holding_a_third_of_rows_is_spread(spark):
+    # 150,000 left rows: 50,000 identical copies on key 0, the rest one row
+    # per key; key 0 has three partners on the right.
+    left = spark.range(150_000).select(
+        F.when(F.col("id") < 50_000, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") < 50_000, F.lit("same")).otherwise(F.col("id").cast("string")).alias("lv"),
+    )
+    right = spark.range(3).select(F.lit(0).cast("long").alias("k"), F.col("id").cast("string").alias("rv"))
+    cold = spark.range(50_000, 50_999).select(F.col("id").alias("k"), F.lit("r").alias("rv"))
+    right = right.unionByName(cold)
+    joined = skew_safe_join(left, right, "k", rows_per_task=5_000, chunk_rows=1_000)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        per_task = (
+            joined.where(F.col("k") == 0).groupBy(F.spark_partition_id().alias("task")).count().collect()
+        )
+        total = joined.count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    hot_rows = sum(r["count"] for r in per_task)
+    assert hot_rows == 150_000 and total == 150_000 + 999
+    assert max(r["count"] for r in per_task) < hot_rows / 2
