@@ -99,3 +99,18 @@ def test_word_extraction(spark):
     r = df.select(ascii_prefixes(F.col("v")).alias("p"), letter_words(F.col("v")).alias("w")).first()
     assert r.p == ["ent", "eve", "elv", "Kel"]
     assert r.w == ["It", "s", "re", "entry", "ever", "ab", "c", "naïve", "Привет", "ＡＢＣＤ", "ﬁne", "Kelvin", "Kel"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 10**15), st.integers(1, 10**7)),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_half_up_mean_of_price_sums(spark, pairs):
+    rows = [(Decimal(cents).scaleb(-2), n) for cents, n in pairs]
+    df = spark.createDataFrame(rows, "s decimal(28,2), n long")
+    got = [r.v for r in df.select(half_up_mean(F.col("s"), F.col("n"), 2, 2).alias("v")).collect()]
+    assert got == [(s / Decimal(n)).quantize(Decimal("0.01"), ROUND_HALF_UP) for s, n in rows]
