@@ -32,3 +32,26 @@ def test_scans_are_pruned(spark):
     assert "create_date" not in scan[0] and "login_region" not in scan[0]
     countries = [line for line in text.splitlines() if "FileScan parquet" in line and "countries" in line]
     assert "PushedFilters: [IsNotNull(name), EqualTo(name," in countries[0]
+
+
+PROFILE_COLUMNS = {
+    "registration_month_distribution": {"create_date"},
+    "distinct_users_approx": {"id", "id_country"},
+    "unmapped_locations": {"id_location"},
+    "age_distribution": {"birth_date", "id_country"},
+    "gender_share_by_country": {"gender", "id_country"},
+    "login_region_distribution": {"id_country", "login_region"},
+    "location_demography": {"birth_date", "gender", "id_country", "id_location"},
+}
+
+
+@pytest.mark.parametrize("name", sorted(PROFILE_COLUMNS))
+def test_profile_scan_reads_only_needed_columns(spark, name):
+    import re
+
+    text = plan(cli.JOBS[name](spark, data_dir("sf0.001")))
+    schemas = re.findall(r"Location: [^\n]*demography\.parquet\][^\n]*ReadSchema: struct<([^>]*)>", text)
+    assert schemas
+    for schema in schemas:
+        cols = {part.split(":")[0] for part in schema.split(",")}
+        assert cols == PROFILE_COLUMNS[name]
