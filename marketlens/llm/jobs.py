@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import curriculum, decontamination, exact_dedup, simhash, toxicity
+from marketlens.llm import (
+    curriculum,
+    decontamination,
+    exact_dedup,
+    html_text,
+    lm_scores,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from marketlens.llm.tables import table
 
 
@@ -36,3 +47,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a benchmark item, with the item and the place."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, under the vocabulary in TOKENIZER_DIR."""
+    ranks = token_counts.read_ranks(spark, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return token_counts.section_tokens(table(spark, folder, "documents"), ranks)
+
+
+def quality_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every document is to those labelled as good."""
+    return lm_scores.cross_entropy_difference(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -18,17 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import word_hashes
+from marketlens.llm.labels import held_out, labelled_sample
 
 TERMS = 1 << 18
 #: Lengths in bytes of the word beginnings that count as terms of their own.
 STEMS = (4, 5, 6)
 
 
-def held_out(id_col: str) -> Column:
-    """Whether a row's label is kept from training: a fifth of all ids."""
-    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
-
-
 def terms(text: str | None) -> np.ndarray:
     """The terms of a text, repeats included; none for an empty text."""
     return (word_hashes(text, STEMS) >> np.uint64(65 - TERMS.bit_length())).astype(np.int32)
@@ -126,27 +122,19 @@ def train(
     label_col: str = "toxic",
     max_rows: int = 20_000,
 ) -> FactorizationMachine:
-    """Fits the model on at most ``max_rows`` labelled documents.
-
-    Rows are picked by a hash of their id, never from the held-out fifth. An
-    id labelled twice counts as toxic if either label says so; null labels
-    and ids are ignored.
-    """
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~held_out(id_col))
-    known = known.groupBy(F.col(id_col).alias("__labelled")).agg(F.max(label_col).alias("__toxic"))
-    share = min(1.0, max_rows / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("__labelled"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(max_rows)
+    """Fits the model on at most ``max_rows`` labelled documents, none of them held out."""
+    picked = labelled_sample(labels, id_col, label_col, max_rows)
 
     @F.arrow_udf("array<int>")
     def terms_of(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(terms(t.as_py())) for t in texts], pa.list_(pa.int32()))
 
     found = docs.join(F.broadcast(picked), F.col(id_col) == F.col("__labelled"))
-    sample = found.select("__labelled", "__toxic", terms_of(F.col(text_col)).alias("__terms")).toArrow()
+    sample = found.select("__labelled", "__label", terms_of(F.col(text_col)).alias("__terms")).toArrow()
     # Rows come in any order; the fit must not depend on it.
     sample = sample.sort_by("__labelled")
     rows = [np.asarray(r.values, np.int32) for r in sample["__terms"]]
-    return fit(rows, sample["__toxic"].to_numpy().astype(float))
+    return fit(rows, sample["__label"].to_numpy().astype(float))
 
 
 def toxicity(model: FactorizationMachine, text: Column) -> Column:
