@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
@@ -13,6 +13,7 @@ from marketlens.llm import (
     exact_dedup,
     html_text,
     lm_scores,
+    pii,
     simhash,
     token_counts,
     toxicity,
@@ -64,3 +65,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the patterns
+    find, and all spans as text."""
+    found = table(spark, folder, "documents").select("doc_id", pii.find_private(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
+    every = F.concat("found.base", "found.added")
+    ordered = F.flatten(F.array(*[F.array_sort(of_kind(every, kind)) for kind in pii.KINDS]))
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(F.col("found.base"), kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"),
+        listed(ordered).alias("spans"),
+    )
