@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import SPACE, text_or_empty
+from marketlens.operators.lineage import cut_lineage
 
 #: Bits in one row of Spark's bitmap functions.
 _ROW_BITS = 32_768
@@ -71,10 +72,13 @@ def copy_groups(
     shared = F.coalesce(_bit_is_set(F.col("__bitmap"), (F.col("__bit") % _ROW_BITS).cast("int")), F.lit(False))
     carried = [f"__carry{k}" for k in range(len(carry))]
     # A text that stands alone gets a key of its own, so that such rows spread evenly.
-    hashed = rows.select(
-        "__id", *carried, F.when(shared, F.sha2("__text", 256)).otherwise(F.hex("__group")).alias("__digest")
+    hashed = cut_lineage(
+        rows.select(
+            "__id", *carried, F.when(shared, F.sha2("__text", 256)).otherwise(F.hex("__group")).alias("__digest")
+        )
     )
-    copies = (
+    # Stored, so that the join shuffles both sides anew and Spark can split a large group's rows.
+    copies = cut_lineage(
         hashed.groupBy("__digest")
         .agg(F.min("__id").alias("__keep"), F.count(F.lit(1)).alias("__size"))
         .where("__size > 1")
