@@ -97,12 +97,12 @@ def mix_plan(
     order = F.xxhash64(F.lit("order"), "id")
     rows = sizes.join(sources, "source", "left").withColumn("order", order)
     rows = rows.withColumn("block", F.coalesce(F.pmod("order", "blocks"), F.pmod("order", F.lit(1 << 20))))
+    # Without this, the rows stay where the join put them: each source in one task.
+    rows = rows.repartition("source", "block")
     in_block = Window.partitionBy("source", "block")
+    blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     running = F.sum("size").over(in_block.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("before", F.coalesce(running, F.lit(0)))
-    blocks = sizes.join(sources.select("source", "blocks"), "source").groupBy(
-        "source", F.pmod(order, "blocks").alias("block")
-    ).agg(F.sum("size").alias("block_size"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("source", "block", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)).alias("first"))
     rows = rows.join(blocks, ["source", "block"], "left")
