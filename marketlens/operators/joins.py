@@ -1,37 +1,31 @@
-"""An equi-join that stays balanced when one key or one group of identical
-rows holds a large share of either side.
-
-A plain shuffle join sends every row of a key to one task, so a key holding
-a third of the rows (or a third of the rows being copies of one line) turns
-into one straggler task that must also emit that key's whole m x n output.
-:func:`skew_safe_join` avoids that, with every step distributed:
-
-1. The left side is counted per key (a partial aggregate: one row per key
-   per task crosses the network). The heaviest keys with more than
-   ``rows_per_task`` rows are hot, at most ``max_hot_keys`` of them (a
-   top-k, so the broadcast hot-key table has a proven bound whatever the
-   data size). A key left out of the top-k holds at most
-   ``total / max_hot_keys`` rows. The hot-key table is stored once; when
-   it is empty the result is a plain shuffle join and steps 2-4 are
-   skipped, so each input is read once.
-2. Rows of cold keys take the plain path: salt 0, joined as they are.
-3. Rows of hot keys, on both sides, are collapsed into distinct rows with a
-   multiplicity and split into chunks of at most ``chunk_rows`` copies, so
-   a group of identical rows becomes many small distinct chunk rows. Left
-   chunks are spread over ``ceil(rows / rows_per_task)`` salt values (at
-   most ``max_salt``) by a hash of their content (deterministic, so a task
-   recomputed after an executor loss reproduces the same salts); right
-   chunks are copied once per salt value. The copies cost at most
-   ``1 / rows_per_task`` of the key's output rows.
-4. Rows are joined on (key, salt) and hot chunks are expanded back to one
-   row per original pair of rows.
+"""An equi-join that stays balanced when one key, or one group of identical
+rows, holds a large share of either side.
+
+A plain shuffle join sends every row of a key to one task, which must then
+emit all pairs of that key's rows. :func:`skew_safe_join` bounds the pairs
+per task instead:
+
+1. Both sides are counted per key (partial aggregates: one row per key and
+   task crosses the network). A key with l rows on the left and r on the
+   right makes l x r pairs; keys with more than ``pairs_per_task`` are split,
+   on the side or sides that hold the rows.
+2. Rows of all other keys, and rows without a partner, are joined as they are.
+3. Rows of split keys are collapsed into distinct rows with a multiplicity,
+   in chunks of at most ``chunk_rows`` copies, so a group of identical rows
+   becomes many small rows. A hash of their content (deterministic, so that a
+   task repeated after an executor loss agrees with the first) deals them to
+   their side's splits; each row is copied once per split of the other side.
+4. Rows are joined on key and splits, and chunks are expanded back to one row
+   per original pair.
 
 Every pair of matching rows is produced exactly once; nothing is sampled or
-capped. Inner and left outer joins are supported (the left side is kept).
+capped.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +34,41 @@ from marketlens.operators.lineage import cut_lineage
 _COPIES = "__copies"
 _RCOPIES = "__rcopies"
 _CHUNK = "__chunk"
-_SALT = "__salt"
-_SALTS = "__salts"
-_WEIGHT = "__weight"
+_LSPLITS, _RSPLITS = "__lsplits", "__rsplits"
+_LSPLIT, _RSPLIT = "__lsplit", "__rsplit"
 
 
 def _chunked(df: DataFrame, cols: list[str], chunk_rows: int) -> DataFrame:
-    """Distinct rows (``cols`` + __salts) with their multiplicity, in chunks
-    of at most ``chunk_rows`` copies: adds __chunk and __copies."""
-    counted = df.groupBy(*cols, _SALTS).agg(F.count(F.lit(1)).alias(_COPIES))
+    """Distinct rows (``cols`` and the numbers of splits) with their
+    multiplicity, in chunks of at most ``chunk_rows`` copies: adds __chunk
+    and __copies."""
+    counted = df.groupBy(*cols, _LSPLITS, _RSPLITS).agg(F.count(F.lit(1)).alias(_COPIES))
     n_chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("int")
-    exploded = counted.select(
-        *cols, _SALTS, F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias(_CHUNK), _COPIES
-    )
+    exploded = counted.select("*", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias(_CHUNK))
     rest = F.col(_COPIES) - F.col(_CHUNK).cast("long") * chunk_rows
     return exploded.withColumn(_COPIES, F.least(F.lit(chunk_rows).cast("long"), rest))
 
 
+def _dealt(df: DataFrame, cols: list[str], own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    """Each row in one of its own side's splits, and in all of the other side's."""
+    content = [F.col(c) for c in cols] + [F.col(_CHUNK)]
+    return df.withColumn(own[1], F.pmod(F.xxhash64(*content), F.col(own[0]))).withColumn(
+        other[1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other[0]) - 1))
+    )
+
+
+def split_keys(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """Keys that make more than ``pairs_per_task`` pairs, with the number of
+    splits of either side that keeps each combination near that many."""
+    lrows = left.groupBy(key).agg(F.count(F.lit(1)).alias("__l"))
+    rrows = right.groupBy(key).agg(F.count(F.lit(1)).alias("__r"))
+    pairs = F.col("__l").cast("double") * F.col("__r")
+    heavy = lrows.join(rrows, key).where(pairs > pairs_per_task)
+    heavy = heavy.withColumn(_RSPLITS, F.ceil(F.col("__r") / F.lit(math.sqrt(pairs_per_task))))
+    lsplits = F.ceil(pairs / F.lit(float(pairs_per_task)) / F.col(_RSPLITS))
+    return heavy.select(key, lsplits.cast("long").alias(_LSPLITS), F.col(_RSPLITS).cast("long"))
+
+
 def _repeat(copies: Column, alias: str) -> Column:
     return F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(alias)
 
@@ -66,19 +78,16 @@ def skew_safe_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    max_hot_keys: int = 10_000,
-    rows_per_task: int = 1_000_000,
-    max_salt: int = 8_192,
+    pairs_per_task: int = 10_000_000,
     chunk_rows: int = 1_000,
 ) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on column ``key`` (``inner`` or
-    ``left``), balanced against hot keys and groups of identical rows.
+    ``left``), balanced against heavy keys and groups of identical rows on
+    either side.
 
     Returns the columns of ``left`` followed by the other columns of
     ``right``: one row per matching pair of input rows and, for ``left``,
-    one row with NULLs for each unmatched left row. ``left`` should be the
-    side whose hot keys are heavier (its rows are split, the other side's
-    are copied).
+    one row with NULLs for each unmatched left row.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -88,43 +97,17 @@ def skew_safe_join(
     if clash:
         raise ValueError(f"columns on both sides besides the key: {sorted(clash)}")
 
-    weights = left.groupBy(key).agg(F.count(F.lit(1)).alias(_WEIGHT))
-    heaviest = (
-        weights.where(F.col(key).isNotNull() & (F.col(_WEIGHT) > rows_per_task))
-        .orderBy(F.col(_WEIGHT).desc())
-        .limit(max_hot_keys)
+    heavy = cut_lineage(split_keys(left, right, key, pairs_per_task))
+    ltag = left.join(heavy, key, "left")
+    rtag = right.select(key, *rcols).join(heavy, key, "left")
+    light = F.col(_LSPLITS).isNull()
+    plain = ltag.where(light).select(*lcols).join(rtag.where(light).select(key, *rcols), key, how)
+
+    # A heavy key has rows on both sides, so an inner join serves both kinds.
+    lhot = _dealt(_chunked(ltag.where(~light), lcols, chunk_rows), lcols, (_LSPLITS, _LSPLIT), (_RSPLITS, _RSPLIT))
+    rhot = _dealt(_chunked(rtag.where(~light), [key, *rcols], chunk_rows), [key, *rcols], (_RSPLITS, _RSPLIT), (_LSPLITS, _LSPLIT))
+    joined = lhot.select(*lcols, _LSPLIT, _RSPLIT, _COPIES).join(
+        rhot.select(key, *rcols, _LSPLIT, _RSPLIT, F.col(_COPIES).alias(_RCOPIES)), [key, _LSPLIT, _RSPLIT]
     )
-    salts = F.least(F.lit(max_salt), F.ceil(F.col(_WEIGHT) / F.lit(rows_per_task))).cast("int")
-    hot_keys = cut_lineage(heaviest.select(key, salts.alias(_SALTS)))
-    if hot_keys.isEmpty():
-        return left.join(right.select(key, *rcols), key, how).select(*lcols, *rcols)
-    hot = F.broadcast(hot_keys)
-
-    ltag = left.join(hot, key, "left")
-    lcold = ltag.where(F.col(_SALTS).isNull()).select(
-        *lcols, F.lit(0).alias(_SALT), F.lit(1).cast("long").alias(_COPIES)
-    )
-    lhot = _chunked(ltag.where(F.col(_SALTS).isNotNull()), lcols, chunk_rows)
-    content = [F.col(c) for c in lcols] + [F.col(_CHUNK)]
-    lhot = lhot.select(
-        *lcols, F.pmod(F.xxhash64(*content), F.col(_SALTS)).cast("int").alias(_SALT), _COPIES
-    )
-
-    rtag = right.select(key, *rcols).join(hot, key, "left")
-    rcold = rtag.where(F.col(_SALTS).isNull()).select(
-        key, *rcols, F.lit(0).alias(_SALT), F.lit(1).cast("long").alias(_RCOPIES)
-    )
-    rhot = _chunked(rtag.where(F.col(_SALTS).isNotNull()), [key, *rcols], chunk_rows).select(
-        key,
-        *rcols,
-        F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)).alias(_SALT),
-        F.col(_COPIES).alias(_RCOPIES),
-    )
-
-    joined = lcold.unionByName(lhot).join(rcold.unionByName(rhot), [key, _SALT], how)
-    rcopies = F.coalesce(F.col(_RCOPIES), F.lit(1).cast("long"))
-    single = (F.col(_COPIES) == 1) & (rcopies == 1)
-    # Cold rows (one copy on each side) pass through; hot chunks are
-    # expanded into lcopies x rcopies rows, both factors at most chunk_rows.
-    times = F.when(single, F.lit(1).cast("long")).otherwise(F.col(_COPIES) * rcopies)
-    return joined.select(*lcols, *rcols, _repeat(times, "__rep")).drop("__rep")
+    expanded = joined.select(*lcols, *rcols, _repeat(F.col(_COPIES) * F.col(_RCOPIES), "__rep")).drop("__rep")
+    return plain.select(*lcols, *rcols).union(expanded)

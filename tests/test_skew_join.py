@@ -30,13 +30,11 @@ RIGHT = [(1, "p")] * 7 + [(1, "q"), (2, "r"), (4, "s"), (None, "t")]
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
-@pytest.mark.parametrize("max_hot_keys", [1, 2])
-def test_matches_brute_force(spark, how, chunk_rows, max_hot_keys):
+@pytest.mark.parametrize("pairs_per_task", [1, 20])
+def test_matches_brute_force(spark, how, chunk_rows, pairs_per_task):
     left = spark.createDataFrame(LEFT, "k long, lv string")
     right = spark.createDataFrame(RIGHT, "k long, rv string")
-    got = skew_safe_join(
-        left, right, "k", how, max_hot_keys=max_hot_keys, rows_per_task=1, max_salt=4, chunk_rows=chunk_rows
-    )
+    got = skew_safe_join(left, right, "k", how, pairs_per_task=pairs_per_task, chunk_rows=chunk_rows)
     assert got.columns == ["k", "lv", "rv"]
     assert collections.Counter(tuple(r) for r in got.collect()) == brute(LEFT, RIGHT, how)
 
@@ -44,7 +42,7 @@ def test_matches_brute_force(spark, how, chunk_rows, max_hot_keys):
 def test_hot_key_is_spread_over_tasks(spark):
     left = spark.createDataFrame(LEFT, "k long, lv string")
     right = spark.createDataFrame(RIGHT, "k long, rv string")
-    got = skew_safe_join(left, right, "k", "inner", max_hot_keys=8, rows_per_task=1, max_salt=8, chunk_rows=3)
+    got = skew_safe_join(left, right, "k", "inner", pairs_per_task=20, chunk_rows=3)
     # Tiny inputs would otherwise be broadcast or coalesced into one task.
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     saved = {k: spark.conf.get(k) for k in settings}
@@ -92,7 +90,7 @@ def test_group_of_copies_holding_a_third_of_rows_is_spread(spark):
     right = spark.range(3).select(F.lit(0).cast("long").alias("k"), F.col("id").cast("string").alias("rv"))
     cold = spark.range(50_000, 50_999).select(F.col("id").alias("k"), F.lit("r").alias("rv"))
     right = right.unionByName(cold)
-    joined = skew_safe_join(left, right, "k", rows_per_task=5_000, chunk_rows=1_000)
+    joined = skew_safe_join(left, right, "k", pairs_per_task=5_000, chunk_rows=1_000)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     saved = {k: spark.conf.get(k) for k in settings}
     try:
@@ -108,3 +106,23 @@ def test_group_of_copies_holding_a_third_of_rows_is_spread(spark):
     hot_rows = sum(r["count"] for r in per_task)
     assert hot_rows == 150_000 and total == 150_000 + 999
     assert max(r["count"] for r in per_task) < hot_rows / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_key_heavy_on_the_right_only_is_spread(spark, how):
+    left = spark.range(4_000).select((F.col("id") % 1_000).alias("k"), F.col("id").alias("lv"))
+    right = spark.range(200_000).select(
+        F.when(F.col("id") < 150_000, F.lit(7)).otherwise(F.col("id") % 1_000).alias("k"), F.col("id").alias("rv")
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = skew_safe_join(left, right, "k", how, pairs_per_task=5_000)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 800_000
+    assert max(per_task) < 800_000 / 3
