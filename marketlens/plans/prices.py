@@ -182,14 +182,19 @@ def above_global_average_cities(prices: DataFrame) -> DataFrame:
     ).select("city_id", (F.col("s").cast("double") / F.col("n")).alias("price_avg"))
 
 
-def price_median_approx(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median price per product: an observed price whose rank is
-    within ``1/accuracy`` of the middle (a mergeable sketch, computed
-    partially before the shuffle)."""
+def price_median_approx(prices: DataFrame) -> DataFrame:
+    """Median price per product: the lowest observed price that at least half
+    of the product's prices don't exceed.
+
+    Rows are first counted per (product, price), so only distinct prices are
+    shuffled and sorted, however many observations a product has.
+    """
     valid = prices.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    return valid.groupBy("product_id").agg(
-        F.percentile_approx("price", 0.5, accuracy).cast(PRICE_TYPE).alias("median_price")
-    )
+    counts = valid.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("product_id")
+    upto = F.sum("n").over(product.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    half = counts.select("product_id", "price", (2 * upto >= F.sum("n").over(product)).alias("half"))
+    return half.where("half").groupBy("product_id").agg(F.min("price").cast(PRICE_TYPE).alias("median_price"))
 
 
 def price_text_quality(prices: DataFrame) -> DataFrame:

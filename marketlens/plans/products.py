@@ -81,6 +81,7 @@ def product_stat(
     """
     selected = F.broadcast(extreme.select("city_name").where(F.col("city_name").isNotNull()))
     rows = cities.join(selected, "city_name", "left_semi")
+    partials = partials.join(rows.select("city_id"), "city_id", "left_semi")
     return name_extremes(partials, rows, products, keep_empty=True)
 
 

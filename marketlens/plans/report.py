@@ -12,8 +12,10 @@ above-average filter select nothing (every product, every mapped city).
 
 :func:`city_price_report` runs the steps in order and stores each report
 as one ``;``-separated file with a header; each step reads the previous
-report back with declared types, and a step whose report already exists is
-skipped, so a failed run resumes where it stopped.
+report back with declared types. What a step was made from (tables, country,
+date, reading) is stored with it, and a step is skipped only if that is the
+same and no earlier step ran again, so a failed run resumes where it stopped
+and a run with other parameters replaces the reports.
 
 All three reports need only the survey's (city, product) partial aggregate
 (rows, readable prices, sum, lowest and highest price per pair), never the
@@ -25,9 +27,11 @@ whatever the volume of the survey.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,31 +147,53 @@ def city_price_report(
     """Runs the three reports in order and returns the stored third report.
 
     ``tables`` is a folder of input tables or a mapping from table name to
-    path; ``out`` a folder for the three reports or their paths. Steps
-    whose report already exists are skipped.
+    path; ``out`` a folder for the three reports or their paths. Steps that
+    an earlier run finished with the same parameters are skipped.
     """
     t = Tables(spark, tables, fmt) if isinstance(tables, str) else Tables(spark, None, fmt, tables)
     paths = ReportPaths.under(out) if isinstance(out, str) else out
-
-    if not output_exists(spark, paths.partials):
-        write_table(city_product_partials(typed_prices(t["prices"])), paths.partials)
+    made_from = {"tables": tables if isinstance(tables, str) else dict(tables), "format": fmt}
+    changed = False
+
+    def step(path: str, write: Callable[[], None], **parameters: object) -> None:
+        nonlocal changed
+        made_from.update(parameters)
+        wanted = json.dumps(made_from, sort_keys=True, default=str)
+        changed = changed or not output_exists(spark, path) or _settings(spark, path) != wanted
+        if changed:
+            # Replacing the output also removes its old settings.
+            write()
+            spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.text(f"{path}/_settings")
+
+    step(paths.partials, lambda: write_table(city_product_partials(typed_prices(t["prices"])), paths.partials))
     partials = spark.read.parquet(paths.partials)
 
-    if not output_exists(spark, paths.price_stat):
+    def write_first() -> None:
         write_report(first_report(partials, t["watchlist"], restrict), paths.price_stat)
+
+    step(paths.price_stat, write_first, restrict=restrict)
     stats = read_report(spark, paths.price_stat, PRICE_STAT_SCHEMA)
 
-    if not output_exists(spark, paths.ok_dem):
+    def write_second() -> None:
         eligible = above_average_city_products(partials, stats) if restrict else None
-        second = second_report(t, eligible, country, as_of)
-        write_report(second, paths.ok_dem, ok_dem_order())
+        write_report(second_report(t, eligible, country, as_of), paths.ok_dem, ok_dem_order())
+
+    step(paths.ok_dem, write_second, country=country, as_of=as_of)
     second = read_report(spark, paths.ok_dem, OK_DEM_SCHEMA)
 
-    if not output_exists(spark, paths.product_stat):
-        write_report(third_report(t, partials, second), paths.product_stat)
+    step(paths.product_stat, lambda: write_report(third_report(t, partials, second), paths.product_stat))
     return read_report(spark, paths.product_stat, PRODUCT_STAT_SCHEMA)
 
 
+def _settings(spark: SparkSession, path: str) -> str | None:
+    """What a stored step was made from; None if it doesn't say."""
+    try:
+        row = spark.read.text(f"{path}/_settings").first()
+    except AnalysisException:
+        return None
+    return row.value if row else None
+
+
 # Job entry points: read the tables from ``tables_dir``.
 
 
@@ -214,17 +240,28 @@ def ok_dem_rows(
 
 
 def ok_dem_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, restrict: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    restrict: bool = True,
+    country: str = DEFAULT_COUNTRY,
+    as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Writes the second report (by user_cnt descending, then city_name) and
     returns it as stored."""
-    rows = ok_dem_rows(spark, tables_dir, restrict)
+    rows = ok_dem_rows(spark, tables_dir, restrict, country, as_of)
     return _stored(spark, rows, out_dir or work_dir(spark, "ok_dem"), OK_DEM_SCHEMA, ok_dem_order())
 
 
-def ok_dem_unrestricted_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ok_dem_unrestricted_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    as_of: str = DEFAULT_AS_OF,
+) -> DataFrame:
     """The second report over every mapped city, written and returned."""
-    return ok_dem_job(spark, tables_dir, out_dir, restrict=False)
+    return ok_dem_job(spark, tables_dir, out_dir, False, country, as_of)
 
 
 def ok_dem_top_cities_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -275,17 +312,27 @@ def product_stat_unrestricted_job(
     return product_stat_job(spark, tables_dir, out_dir, restrict=False)
 
 
-def city_price_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three-report job with its defaults; returns the third report."""
-    return city_price_report(spark, tables_dir, out_dir or work_dir(spark, "city_price_report"))
+def city_price_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    as_of: str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The three-report job; returns the third report."""
+    return city_price_report(spark, tables_dir, out_dir or work_dir(spark, "city_price_report"), country, as_of)
 
 
 def city_price_report_unrestricted_job(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """The three-report job with no filters; returns the third report."""
     out = out_dir or work_dir(spark, "city_price_report_unrestricted")
-    return city_price_report(spark, tables_dir, out, restrict=False)
+    return city_price_report(spark, tables_dir, out, country, as_of, restrict=False)
 
 
 def location_price_demography(
@@ -338,7 +385,8 @@ def age_band_price_exposure(
 
     age_band is the age rounded down to a multiple of ``band_years`` (NULL
     for an unknown birth date); index_band is the city's price index rounded
-    down to a tenth (NULL when the city has no watchlist prices). A location
+    down to a tenth (NULL when the city has no watchlist prices); it is rounded
+    to six places first, so that the order of summation can't move a city. A location
     linked to two cities counts its users for both; unlinked locations take
     no part. Users are counted per (location, age band) before any join.
     """
@@ -351,7 +399,7 @@ def age_band_price_exposure(
     links = t["city_map"].select("city_ok_id", F.col("city_rs_id").alias("city_id"))
     pairs = links.join(t["cities"].select("city_id"), "city_id").distinct()
     index = city_price_index(partials, t["watchlist"]).select(
-        "city_id", (F.floor(F.col("price_index") * 10) / 10).alias("index_band")
+        "city_id", (F.floor(F.round("price_index", 6) * 10) / 10).alias("index_band")
     )
     return (
         per_location.join(pairs, "city_ok_id")

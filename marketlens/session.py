@@ -1,4 +1,4 @@
-"""Spark settings sized for the volume a job reads.
+"""Spark settings sized for the volume a job shuffles.
 
 The jobs leave physical choices to Spark; these settings give Spark room to
 make them well on large inputs: adaptive execution (runtime coalescing of
@@ -15,12 +15,16 @@ MB = 1024 * 1024
 
 
 def scale_settings(
-    input_bytes: int,
+    shuffle_bytes: int,
     cores: int,
     target_partition_bytes: int = 256 * MB,
     broadcast_bytes: int = 32 * MB,
 ) -> dict[str, str]:
-    """Settings for a job reading ``input_bytes`` on ``cores`` task slots.
+    """Settings for a job on ``cores`` task slots whose largest shuffle moves
+    about ``shuffle_bytes``.
+
+    Most jobs aggregate before they shuffle and move far less than they read;
+    only joins of whole tables move as much.
 
     Shuffle partitions: enough for ``target_partition_bytes`` each, and at
     least two per core so no slot idles; adaptive execution then merges the
@@ -28,7 +32,7 @@ def scale_settings(
     checked both on plan estimates and on measured shuffle sizes; anything
     larger is joined by shuffle.
     """
-    partitions = max(2 * cores, math.ceil(input_bytes / target_partition_bytes))
+    partitions = max(2 * cores, math.ceil(shuffle_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

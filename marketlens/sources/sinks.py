@@ -66,8 +66,12 @@ def write_report(df: DataFrame, path: str, order_by: list[Column] | None = None)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a report written by :func:`write_report` with declared types."""
-    return spark.read.schema(schema).options(multiLine=True, **_REPORT_OPTIONS).csv(path)
+    """Reads a report written by :func:`write_report` with declared types.
+
+    A report holds ``""`` for empty text and nothing for NULL. By default
+    Spark reads both as NULL; a null mark that no report holds keeps them apart.
+    """
+    return spark.read.schema(schema).options(multiLine=True, nullValue="\u0001", **_REPORT_OPTIONS).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, sep: str) -> None:

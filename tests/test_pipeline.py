@@ -33,14 +33,38 @@ def test_reports_hold_the_report_rows(spark, scratch):
 
 def test_restart_skips_finished_steps(spark, scratch):
     tables = data_dir("sf0.001")
-    city_price_report(spark, tables, scratch)
+    first = city_price_report(spark, tables, scratch).collect()
     paths = ReportPaths.under(scratch)
     before = {p: os.path.getmtime(part_file(p)) for p in (paths.price_stat, paths.ok_dem, paths.product_stat)}
-    # Inputs of another dataset: a step that ran again would change its report.
-    again = city_price_report(spark, data_dir("odd"), scratch).collect()
-    after = {p: os.path.getmtime(part_file(p)) for p in before}
-    assert before == after
-    assert_same_rows(again, report.product_stat_rows(spark, tables).collect(), "resumed")
+    assert_same_rows(city_price_report(spark, tables, scratch).collect(), first, "again")
+    assert before == {p: os.path.getmtime(part_file(p)) for p in before}
+
+
+def test_other_parameters_replace_the_reports(spark, scratch):
+    tables = data_dir("sf0.001")
+    city_price_report(spark, tables, scratch)
+    paths = ReportPaths.under(scratch)
+    kept = os.path.getmtime(part_file(paths.price_stat))
+    assert city_price_report(spark, tables, scratch, country="Nowhere").count() == 0
+    assert os.path.getmtime(part_file(paths.price_stat)) == kept
+    for restrict, folder in ((False, tables), (True, data_dir("odd"))):
+        got = city_price_report(spark, folder, scratch, restrict=restrict).collect()
+        assert_same_rows(got, report.product_stat_rows(spark, folder, restrict).collect(), folder)
+
+
+def test_country_and_date_are_parameters(spark, scratch):
+    tables = data_dir("sf0.01")
+    name = spark.read.parquet(f"{tables}/countries.parquet").where("name <> 'Россия'").orderBy("name").first().name
+    rows = report.ok_dem_rows(spark, tables, False, name, "2020-01-01").collect()
+    got = report.ok_dem_unrestricted_job(spark, tables, scratch, country=name, as_of="2020-01-01").collect()
+    assert_same_rows(got, rows, name)
+
+
+def test_empty_text_survives_storing(spark, scratch):
+    rows = [("", "x", None, None), (None, "", " a ", None), ("b", None, "", None)]
+    report.write_report(spark.createDataFrame(rows, report.PRODUCT_STAT_SCHEMA), scratch + "/r")
+    stored = report.read_report(spark, scratch + "/r", report.PRODUCT_STAT_SCHEMA).collect()
+    assert sorted(map(str, map(tuple, stored))) == sorted(map(str, rows))
 
 
 def test_unrestricted_job(spark, scratch):
