@@ -4,13 +4,17 @@ Runs one job on a folder of input tables and stores its result as Parquet
 (``--out``), or prints the first rows (``--show N``). ``--list`` names the
 jobs; ``--explain`` prints the physical plan Spark chose for the result.
 Jobs that write their own outputs (reports, quarantine tables, text lines)
-take ``--job-out`` for that folder.
+take ``--job-out`` for that folder; ``--set name=value`` gives any other
+parameter of the job, such as ``country`` or ``as_of``. The streaming jobs
+read what has arrived in ``<tables>/<table>`` and go on from there next time
+when given the same ``--job-out``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable
@@ -22,6 +26,8 @@ if not __package__:
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from marketlens.plans import demography, external, prices, products, report, shop, words
+from marketlens.session import apply_settings, scale_settings
+from marketlens.streaming import running
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "birth_month_distribution": external.birth_month_distribution_job,
@@ -73,23 +79,29 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "prefix_count_unicode": words.prefix_count_unicode_job,
     "word_count": words.word_count_job,
     "prefix_top": words.prefix_top_job,
+    "prefix_count_stream": running.prefix_count_stream_job,
+    "birth_month_stream": running.birth_month_stream_job,
+    "price_stat_stream": running.price_stat_stream_job,
 }
 
 # Keyword arguments through which jobs take a folder for their own outputs.
 _OUTPUT_ARGS = ("out_dir", "quarantine_dir", "location")
 
 
-def run(spark: SparkSession, job: str, tables: str, job_out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, job: str, tables: str, job_out: str | None = None, settings: dict[str, str] | None = None
+) -> DataFrame:
     """Runs ``job`` on the tables folder; ``job_out`` is passed to jobs that
-    store outputs of their own."""
+    store outputs of their own, ``settings`` holds further parameters as text."""
     fn = JOBS[job]
-    kwargs = {}
+    params = inspect.signature(fn).parameters
+    kwargs: dict[str, object] = {}
+    for name, value in (settings or {}).items():
+        if name not in params:
+            raise ValueError(f"{job} has no parameter {name}; it has {', '.join(list(params)[2:]) or 'none'}")
+        kwargs[name] = int(value) if isinstance(params[name].default, int) else value
     if job_out is not None:
-        params = inspect.signature(fn).parameters
-        for name in _OUTPUT_ARGS:
-            if name in params:
-                kwargs[name] = job_out
-                break
+        kwargs.update([(name, job_out) for name in _OUTPUT_ARGS if name in params][:1])
     return fn(spark, tables, **kwargs)
 
 
@@ -101,6 +113,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="store the result here as Parquet")
     parser.add_argument("--job-out", help="folder for the job's own outputs")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    parser.add_argument("--shuffle-gb", type=float, help="size Spark's partitions for a largest shuffle of so many GB")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
@@ -112,7 +126,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables:
         parser.error("give a known job and --tables")
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
-    result = run(spark, args.job, args.tables, args.job_out)
+    # Jobs report what they do, such as the database they work in.
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
+    if args.shuffle_gb is not None:
+        apply_settings(spark, scale_settings(int(args.shuffle_gb * 1e9), spark.sparkContext.defaultParallelism))
+    result = run(spark, args.job, args.tables, args.job_out, dict(s.split("=", 1) for s in args.set))
     if args.explain:
         result.explain("formatted")
     if args.out:

@@ -14,24 +14,28 @@ row per watchlist product, whatever the volume of input.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean
+from marketlens.plans.common import Tables, work_dir
 from marketlens.plans.prices import restrict_to_watchlist, typed_prices
 from marketlens.plans.words import prefix_count
-from marketlens.sources.sinks import check_replaceable
 from marketlens.sources.tables import SCHEMAS, TABLE_FORMATS
 
 
 def _source(
-    spark: SparkSession, table: str, path: str, files_per_batch: int, fmt: str = "parquet"
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None, fmt: str = "parquet"
 ) -> DataFrame:
     """Files of ``table`` arriving in ``path``: Parquet, or with ``fmt='text'``
     the table's delimited export (plain lines for the book text)."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "parquet":
         return reader.schema(SCHEMAS[table]).parquet(path)
     kind, sep = TABLE_FORMATS[table]
@@ -45,12 +49,20 @@ def _source(
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
-    check_replaceable(aggregate.sparkSession, table_path)
+def latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete result under ``table_path``."""
+    names = spark.read.schema("name string").json(f"{table_path.rstrip('/')}/complete")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{names.agg(F.max('name')).first()[0]}")
+
 
+def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
     def store(batch: DataFrame, _batch_id: int) -> None:
-        """Replaces the table with the complete result after a micro-batch."""
-        batch.write.mode("overwrite").parquet(table_path)
+        """Writes the complete result after a micro-batch to a folder of its own,
+        then adds the folder to the list of complete ones."""
+        name = f"result-{time.time_ns()}"
+        batch.write.parquet(f"{table_path.rstrip('/')}/{name}")
+        done = batch.sparkSession.createDataFrame([(name,)], "name string").coalesce(1)
+        done.write.mode("append").json(f"{table_path.rstrip('/')}/complete")
 
     return (
         aggregate.writeStream.outputMode("complete")
@@ -70,13 +82,13 @@ def start_to_table(
     aggregate: DataFrame, table_path: str, checkpoint_path: str, interval: str = "1 minute"
 ) -> StreamingQuery:
     """Starts a long-running streaming aggregate that picks up new files
-    every ``interval`` and rewrites ``table_path`` after each micro-batch;
+    every ``interval`` and adds a result to ``table_path`` after each micro-batch;
     returns the running query (stop it with ``.stop()``)."""
     return _writer(aggregate, table_path, checkpoint_path).trigger(processingTime=interval).start()
 
 
 def prefix_count_aggregate(
-    spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, source: str, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """The streaming prefix count over book lines arriving in ``source``."""
     return prefix_count(_source(spark, "corpus", source, files_per_batch, fmt))
@@ -87,7 +99,7 @@ def prefix_count_stream(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Prefix counts of the book lines arriving as files in ``source``
@@ -95,7 +107,7 @@ def prefix_count_stream(
     counts table."""
     aggregate = prefix_count_aggregate(spark, source, files_per_batch, fmt)
     run_to_table(aggregate, table_path, checkpoint_path)
-    return spark.read.parquet(table_path)
+    return latest(spark, table_path)
 
 
 def birth_month_stream(
@@ -103,7 +115,7 @@ def birth_month_stream(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Users per birth month over profile files arriving in ``source``
@@ -113,7 +125,7 @@ def birth_month_stream(
         F.count(F.lit(1)).alias("cnt")
     )
     run_to_table(months, table_path, checkpoint_path)
-    months = spark.read.parquet(table_path)
+    months = latest(spark, table_path)
     return months.repartition(1).sortWithinPartitions(F.col("month").asc_nulls_first())
 
 
@@ -123,7 +135,7 @@ def price_stat_stream(
     watchlist: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Watchlist price statistics over survey files arriving in ``source``
@@ -144,4 +156,34 @@ def price_stat_stream(
         half_up_mean(F.col("price_sum"), F.col("price_cnt"), 2, 2).cast(PRICE_TYPE).alias("price_avg"),
     )
     run_to_table(report, table_path, checkpoint_path)
-    return spark.read.parquet(table_path)
+    return latest(spark, table_path)
+
+
+# Jobs over a folder of arriving files, with all outputs under one folder.
+
+
+def _places(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
+    out = (out_dir or work_dir(spark, job)).rstrip("/")
+    return f"{out}/table", f"{out}/checkpoint"
+
+
+def prefix_count_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Prefix counts of the book lines that have arrived in ``<tables_dir>/corpus``."""
+    return prefix_count_stream(spark, f"{tables_dir}/corpus", *_places(spark, "prefix_count_stream", out_dir), fmt=fmt)
+
+
+def birth_month_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Users per birth month of the profiles that have arrived in ``<tables_dir>/demography``."""
+    return birth_month_stream(spark, f"{tables_dir}/demography", *_places(spark, "birth_month_stream", out_dir), fmt=fmt)
+
+
+def price_stat_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Price statistics of the survey rows that have arrived in ``<tables_dir>/prices``."""
+    places = _places(spark, "price_stat_stream", out_dir)
+    return price_stat_stream(spark, f"{tables_dir}/prices", Tables(spark, tables_dir)["watchlist"], *places, fmt=fmt)

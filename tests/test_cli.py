@@ -48,3 +48,23 @@ def test_main_stores_result_and_refuses_to_overwrite(spark, scratch):
     assert stored.columns == ["rank", "prefix", "cnt"] and stored.count() == 10
     with pytest.raises(AnalysisException):
         cli.main(args)
+
+
+def test_parameters_of_a_job(spark, scratch):
+    import pytest
+
+    args = ["prefix_top", "--tables", data_dir("sf0.001"), "--set", "k=3", "--out", scratch + "/top"]
+    assert cli.main(args) == 0
+    assert spark.read.parquet(scratch + "/top").count() == 3
+    args = ["ok_dem", "--tables", data_dir("odd"), "--job-out", scratch + "/dem", "--out", scratch + "/rows"]
+    assert cli.main([*args, "--set", "country=Nowhere", "--set", "as_of=2020-01-01"]) == 0
+    assert spark.read.parquet(scratch + "/rows").count() == 0
+    with pytest.raises(ValueError, match="no parameter"):
+        cli.run(spark, "word_count", data_dir("odd"), settings={"country": "x"})
+
+
+def test_stream_from_the_command_line(spark, scratch):
+    spark.read.parquet(data_dir("odd") + "/corpus.parquet").write.parquet(scratch + "/in/corpus")
+    args = ["prefix_count_stream", "--tables", scratch + "/in", "--job-out", scratch + "/job"]
+    assert cli.main([*args, "--out", scratch + "/rows"]) == 0
+    assert spark.read.parquet(scratch + "/rows").count() > 0

@@ -9,6 +9,7 @@ from marketlens.plans.words import prefix_count
 from marketlens.plans.demography import birth_month_distribution
 from marketlens.sources.tables import load
 from marketlens.streaming import birth_month_stream, prefix_count_stream, price_stat_stream
+from marketlens.streaming.running import latest
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -64,7 +65,7 @@ def test_long_running_query_picks_up_new_files(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(spark.read.parquet(out).collect(), prefix_count(rows).collect(), "long-running")
+    assert_same_rows(latest(spark, out).collect(), prefix_count(rows).collect(), "long-running")
 
 
 def test_streams_over_text_exports(spark, scratch):
@@ -85,3 +86,14 @@ def test_streams_over_text_exports(spark, scratch):
     from decimal import Decimal as D
 
     assert got == [(1, D("10.00"), D("30.00"), D("20.00")), (2, D("40.00"), D("80.00"), D("60.08"))]
+
+
+def test_one_batch_takes_all_files_and_results_stay_readable(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
+    rows = load(spark, data_dir("odd"), "corpus")
+    rows.repartition(20).write.parquet(source)
+    prefix_count_stream(spark, source, out, ckpt)
+    assert len([name for name in os.listdir(out) if name != "complete"]) == 1
+    # A result that is being written isn't listed yet; readers get the one before.
+    os.makedirs(os.path.join(out, "result-" + "9" * 19))
+    assert_same_rows(latest(spark, out).collect(), prefix_count(rows).collect(), "latest")
