@@ -79,6 +79,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "prefix_count_unicode": words.prefix_count_unicode_job,
     "word_count": words.word_count_job,
     "prefix_top": words.prefix_top_job,
+}
+
+# Jobs that go on from where they stopped, over folders of arriving files.
+STREAMS: dict[str, Callable[..., DataFrame]] = {
     "prefix_count_stream": running.prefix_count_stream_job,
     "birth_month_stream": running.birth_month_stream_job,
     "price_stat_stream": running.price_stat_stream_job,
@@ -93,7 +97,7 @@ def run(
 ) -> DataFrame:
     """Runs ``job`` on the tables folder; ``job_out`` is passed to jobs that
     store outputs of their own, ``settings`` holds further parameters as text."""
-    fn = JOBS[job]
+    fn = (JOBS | STREAMS)[job]
     params = inspect.signature(fn).parameters
     kwargs: dict[str, object] = {}
     for name, value in (settings or {}).items():
@@ -119,11 +123,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name, fn in sorted(JOBS.items()):
+        for name, fn in sorted((JOBS | STREAMS).items()):
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in JOBS or not args.tables:
+    if args.job not in JOBS | STREAMS or not args.tables:
         parser.error("give a known job and --tables")
     spark = SparkSession.builder.appName(f"marketlens-{args.job}").getOrCreate()
     # Jobs report what they do, such as the database they work in.

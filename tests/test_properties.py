@@ -24,7 +24,7 @@ KEYS = st.one_of(st.none(), st.integers(0, 4))
 def test_skew_safe_join_random(spark, left, right, how, chunk):
     lf = spark.createDataFrame(left, "k int, lv string")
     rf = spark.createDataFrame(right, "k int, rv string")
-    got = skew_safe_join(lf, rf, "k", how, max_hot_keys=2, rows_per_task=2, max_salt=3, chunk_rows=chunk)
+    got = skew_safe_join(lf, rf, "k", how, pairs_per_task=2, chunk_rows=chunk)
     expected = collections.Counter()
     for lk, lv in left:
         matches = [rv for rk, rv in right if lk is not None and rk == lk]
