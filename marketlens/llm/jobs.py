@@ -52,7 +52,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, under the vocabulary in TOKENIZER_DIR."""
-    ranks = token_counts.read_ranks(spark, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return token_counts.section_tokens(table(spark, folder, "documents"), ranks)
 
 

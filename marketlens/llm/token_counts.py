@@ -13,17 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the vocabulary's texts were split before their bytes were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """A vocabulary file of byte-pair ranks: base64 bytes and rank on each line."""
-    lines = spark.read.text(path).where("value != ''").collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in lines)}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """A vocabulary file of byte-pair ranks: base64 bytes and rank on each line.
+
+    Read where the job starts and sent to the tasks, which need no such file.
+    """
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
 def allocate(ends: np.ndarray, borders: np.ndarray) -> np.ndarray:
