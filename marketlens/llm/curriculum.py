@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WORD, text_or_empty
+from marketlens.llm.tables import WORD, text_or_empty, with_row_key
 from marketlens.operators.lineage import cut_lineage
 
 
@@ -132,13 +132,14 @@ def ranked_schedule(docs: DataFrame, source_col: str = "source", weights: tuple[
     return names.select("source", (weight * first).alias("start_weight"), (weight * (2 - first)).alias("end_weight"))
 
 
-def training_order(docs: DataFrame, schedule: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def training_order(
+    docs: DataFrame, schedule: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
     """``docs`` in training order: one row per use, with position and the
-    number of words used, sorted by position."""
-    plan = mix_plan(docs, schedule, id_col, text_col).select(
-        F.col(id_col).alias("__used"), F.explode("uses").alias("__use")
-    )
+    number of words used, sorted by position. Texts that share an id are used each."""
+    rows = with_row_key(docs, id_col, text_col, source_col)
+    plan = mix_plan(rows, schedule, "__row", text_col, source_col).select("__row", F.explode("uses").alias("__use"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("position", "words_used")]
-    used = docs.dropDuplicates([id_col]).join(plan, F.col(id_col).eqNullSafe(F.col("__used")))
+    used = rows.dropDuplicates(["__row"]).join(plan, "__row")
     used = used.select(*columns, F.col("__use.position").alias("position"), F.col("__use.words").alias("words_used"))
     return used.orderBy("position", id_col)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from marketlens.llm.hashing import mix, word_hashes
-from marketlens.llm.tables import without_rows
+from marketlens.llm.tables import with_row_key, without_rows
 
 #: Masks of five words each; "1" marks the words that count.
 SEEDS = ("11111", "1101011", "111000101", "1010110001")
@@ -162,5 +162,7 @@ def drop_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark item."""
-    return without_rows(docs, find_leaks(docs, benchmark, id_col, text_col), id_col)
+    """``docs`` without the documents that repeat a benchmark item. Another
+    text under the same id stays."""
+    rows = with_row_key(docs, id_col, text_col)
+    return without_rows(rows, find_leaks(rows, benchmark, "__row", text_col), "__row").drop("__row")

@@ -12,7 +12,7 @@ bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.tables import text_or_empty
 from marketlens.operators.lineage import cut_lineage
 
 _SEGMENTS = 32
@@ -145,17 +146,20 @@ def near_copies(
     text_col: str = "text",
     shingle: int = 3,
     max_bits: int = 2,
+    carry: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per document: ``id_col``, print (signed 64-bit fingerprint) and
+    """One row per document: ``id_col``, print (signed 64-bit fingerprint),
     component_id, the smallest id among the documents that can be reached
-    over links of at most ``max_bits`` differing bits.
+    over links of at most ``max_bits`` differing bits, and component, the
+    least fingerprint among them; then the columns that ``carry`` names.
 
     Null and empty texts have fingerprint 0 and are linked like any other.
     A null id is a component's id only where no other is there; rows that
     repeat an id are rows of their own. An empty table gives an empty result.
     """
+    carried = [column.alias(f"carried_{name}") for name, column in (carry or {}).items()]
     prints = cut_lineage(
-        docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("print"))
+        docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("print"), *carried)
     )
     distinct = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("least_id")))
     roots = connected_components(fingerprint_links(distinct, max_bits), "x", "y")
@@ -163,13 +167,21 @@ def near_copies(
         "print", "least_id", F.coalesce("root", "print").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = rooted.join(least, "root").select("print", "component_id")
-    return prints.join(classes, "print").select(F.col("id").alias(id_col), "print", "component_id")
+    classes = rooted.join(least, "root").select("print", "component_id", F.col("root").alias("component"))
+    return prints.join(classes, "print").select(
+        F.col("id").alias(id_col), "print", "component_id", "component",
+        *[F.col(f"carried_{name}").alias(name) for name in carry or {}],
+    )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of every component of near copies: the one
-    with the smallest id (one of its rows where the id repeats)."""
-    kept = near_copies(docs, id_col, text_col).select(F.col("component_id").alias("__kept_id")).distinct()
-    stay = docs.join(kept, F.col(id_col).eqNullSafe(F.col("__kept_id")), "left_semi")
-    return stay.dropDuplicates([id_col])
+    with the smallest id (one of its texts where the id repeats)."""
+    digest = F.xxhash64(text_or_empty(text_col))
+    found = near_copies(docs, id_col, text_col, carry={"digest": digest})
+    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
+    kept = first.groupBy("component").agg(F.min("component_id").alias("__kept_id"), F.min("digest").alias("__kept_digest"))
+    marked = docs.withColumn("__digest", digest)
+    same = F.col(id_col).eqNullSafe(F.col("__kept_id")) & (F.col("__digest") == F.col("__kept_digest"))
+    stay = marked.join(kept, same, "left_semi")
+    return stay.dropDuplicates([id_col, "__digest"]).drop("__digest")

@@ -20,6 +20,12 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def with_row_key(docs: DataFrame, id_col: str, *columns: str) -> DataFrame:
+    """Adds __row, equal only for rows that are equal in id and ``columns``, so
+    that other rows with the same id are told apart. It is never null."""
+    return docs.withColumn("__row", F.struct(F.col(id_col).alias("id"), F.xxhash64(*columns).alias("rest")))
+
+
 def without_rows(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is not among ``ids`` (null matches null)."""
     dropped = ids.select(F.col(id_col).alias("__dropped")).distinct()

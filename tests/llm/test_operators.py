@@ -100,6 +100,17 @@ def test_stages_keep_one_of_each_group(spark, tables):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 3, 4, 6, 7, 8, 10, 11]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark, tables):
+    rows = [(5, prose(1), "a"), (5, prose(2), "b"), (5, prose(3), "a"), (None, prose(4), "a"), (None, prose(5), None)]
+    docs = documents(spark, rows)
+    texts = sorted(text for _, text, _ in rows)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies, corpus_pipeline.mixed):
+        kept = stage(spark, docs, tables).select("text").distinct()
+        assert sorted(r.text for r in kept.collect()) == texts
+    # Only the first of them repeats a benchmark item.
+    assert corpus_pipeline.without_benchmark(spark, docs, tables).count() == 4
+
+
 @pytest.mark.parametrize(("max_bits", "crowded"), [(1, 1000), (2, 1000), (1, 2), (2, 2)])
 def test_fingerprint_links_match_all_pairs(spark, max_bits, crowded):
     pick = random.Random(max_bits)
@@ -282,6 +293,15 @@ def test_personal_data_patterns_and_model():
     assert pii.private_spans(None, pii.default_model()) == ([], [])
 
 
+def test_address_pattern_equals_the_plain_expression():
+    plain, pick = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), random.Random(3)
+    for _ in range(3000):
+        text = "".join(pick.choices("12...", k=16))
+        found = [(s, e) for k, s, e in pii.pattern_spans(text) if k == "ip"]
+        assert found == [m.span() for m in plain.finditer(text) if pii._is_ip(m[0])]
+    assert pii.pattern_spans("1" * 300_000) == []
+
+
 def test_email_pattern_equals_the_plain_expression():
     plain, pick = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), random.Random(2)
     for _ in range(3000):
