@@ -25,7 +25,7 @@ if not __package__:
     # Run as a file (spark-submit marketlens/cli.py): make the package importable.
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from marketlens.plans import demography, external, prices, products, report, shop, words
+from marketlens.plans import demography, external, orders, prices, products, report, shop, words
 from marketlens.session import apply_settings, scale_settings
 from marketlens.streaming import running
 
@@ -57,6 +57,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "eligible_city_count": prices.eligible_city_count_job,
     "city_price_index": prices.city_price_index_job,
     "city_price_extremes": products.city_price_extremes_job,
+    "monthly_city_price_index": prices.monthly_city_price_index_job,
+    "price_demography_correlation": report.price_demography_correlation_job,
+    "food_delivery_star_schema": orders.food_delivery_star_schema_job,
     "price_stat": report.price_stat_job,
     "price_stat_unrestricted": report.price_stat_unrestricted_job,
     "ok_dem": report.ok_dem_job,
@@ -86,6 +89,7 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     "prefix_count_stream": running.prefix_count_stream_job,
     "birth_month_stream": running.birth_month_stream_job,
     "price_stat_stream": running.price_stat_stream_job,
+    "latest_prices_stream": running.latest_prices_stream_job,
 }
 
 # Keyword arguments through which jobs take a folder for their own outputs.

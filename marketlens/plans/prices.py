@@ -342,3 +342,44 @@ def city_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price level of each survey city relative to the product means."""
     t = Tables(spark, tables_dir)
     return city_price_index(city_product_partials(typed_prices(t["prices"])), t["watchlist"])
+
+
+def monthly_city_price_index(history: DataFrame, watchlist: DataFrame, base_month: str = "2021-01") -> DataFrame:
+    """Price level of each city per month on one scale, and its change.
+
+    ``price_index`` is the mean, over the watchlist products that the city has
+    prices for, of its mean price that month divided by the product's mean over
+    all cities in ``base_month``; ``price_change`` the mean ratio to the month
+    before, over the products it has prices for in both. Rows with equal
+    obs_id are copies and count once; zero prices don't count.
+    """
+    rows = restrict_to_watchlist(history.withColumn("price", price_value(F.col("price"))), watchlist)
+    rows = rows.where((F.col("price") > 0) & F.col("city_id").isNotNull() & F.col("obs_date").isNotNull())
+    month = F.trunc(F.date_from_unix_date("obs_date"), "month").alias("month")
+    monthly = rows.dropDuplicates(["obs_id"]).groupBy("city_id", "product_id", month).agg(
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_cnt")
+    )
+    # One row per product, city and month: product means come from a window over these.
+    in_base = F.col("month") == F.lit(f"{base_month}-01").cast("date")
+    product = Window.partitionBy("product_id")
+    before = Window.partitionBy("city_id", "product_id").orderBy("month")
+    mean = F.col("price_sum").cast("double") / F.col("price_cnt")
+    base_cnt = F.nullif(F.sum(F.when(in_base, F.col("price_cnt"))).over(product), F.lit(0))
+    base = F.sum(F.when(in_base, F.col("price_sum"))).over(product).cast("double") / base_cnt
+    means = monthly.select("city_id", "product_id", "month", mean.alias("mean"), base.alias("base"))
+    last = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("mean").over(before))
+    return (
+        means.select("*", last.alias("last"))
+        .groupBy("city_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("product_cnt"),
+            F.avg(F.col("mean") / F.col("base")).alias("price_index"),
+            F.avg(F.col("mean") / F.col("last")).alias("price_change"),
+        )
+    )
+
+
+def monthly_city_price_index_job(spark: SparkSession, tables_dir: str, base_month: str = "2021-01") -> DataFrame:
+    """Price level of each survey city per month, and its change since the month before."""
+    t = Tables(spark, tables_dir)
+    return monthly_city_price_index(t["price_history"], t["watchlist"], base_month)

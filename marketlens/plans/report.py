@@ -14,8 +14,8 @@ above-average filter select nothing (every product, every mapped city).
 as one ``;``-separated file with a header; each step reads the previous
 report back with declared types. What a step was made from (tables, country,
 date, reading) is stored with it, and a step is skipped only if that is the
-same and no earlier step ran again, so a failed run resumes where it stopped
-and a run with other parameters replaces the reports.
+same and no earlier step ran again, so a failed run resumes where it stopped.
+Each output has a folder of its own; ``newest_version`` finds the last one.
 
 All three reports need only the survey's (city, product) partial aggregate
 (rows, readable prices, sum, lowest and highest price per pair), never the
@@ -31,8 +31,7 @@ import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +56,7 @@ from marketlens.plans.prices import (
     watchlist_ids,
 )
 from marketlens.plans.products import product_stat
-from marketlens.sources.sinks import output_exists, read_report, write_report, write_table
+from marketlens.sources.sinks import add_version, newest_version, read_report, write_report, write_table
 
 PRICE_STAT_SCHEMA = T.StructType(
     [
@@ -155,43 +154,29 @@ def city_price_report(
     made_from = {"tables": tables if isinstance(tables, str) else dict(tables), "format": fmt}
     changed = False
 
-    def step(path: str, write: Callable[[], None], **parameters: object) -> None:
+    def step(path: str, write: Callable[[str], None], **parameters: object) -> str:
         nonlocal changed
         made_from.update(parameters)
         wanted = json.dumps(made_from, sort_keys=True, default=str)
-        changed = changed or not output_exists(spark, path) or _settings(spark, path) != wanted
-        if changed:
-            # Replacing the output also removes its old settings.
-            write()
-            spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.text(f"{path}/_settings")
+        stored = None if changed else newest_version(spark, path, wanted)
+        changed = stored is None
+        return stored or add_version(spark, path, write, wanted)
 
-    step(paths.partials, lambda: write_table(city_product_partials(typed_prices(t["prices"])), paths.partials))
-    partials = spark.read.parquet(paths.partials)
+    stored = step(paths.partials, lambda to: write_table(city_product_partials(typed_prices(t["prices"])), to))
+    partials = spark.read.parquet(stored)
 
-    def write_first() -> None:
-        write_report(first_report(partials, t["watchlist"], restrict), paths.price_stat)
+    def write_first(to: str) -> None:
+        write_report(first_report(partials, t["watchlist"], restrict), to)
 
-    step(paths.price_stat, write_first, restrict=restrict)
-    stats = read_report(spark, paths.price_stat, PRICE_STAT_SCHEMA)
+    stats = read_report(spark, step(paths.price_stat, write_first, restrict=restrict), PRICE_STAT_SCHEMA)
 
-    def write_second() -> None:
+    def write_second(to: str) -> None:
         eligible = above_average_city_products(partials, stats) if restrict else None
-        write_report(second_report(t, eligible, country, as_of), paths.ok_dem, ok_dem_order())
+        write_report(second_report(t, eligible, country, as_of), to, ok_dem_order())
 
-    step(paths.ok_dem, write_second, country=country, as_of=as_of)
-    second = read_report(spark, paths.ok_dem, OK_DEM_SCHEMA)
-
-    step(paths.product_stat, lambda: write_report(third_report(t, partials, second), paths.product_stat))
-    return read_report(spark, paths.product_stat, PRODUCT_STAT_SCHEMA)
-
-
-def _settings(spark: SparkSession, path: str) -> str | None:
-    """What a stored step was made from; None if it doesn't say."""
-    try:
-        row = spark.read.text(f"{path}/_settings").first()
-    except AnalysisException:
-        return None
-    return row.value if row else None
+    second = read_report(spark, step(paths.ok_dem, write_second, country=country, as_of=as_of), OK_DEM_SCHEMA)
+    stored = step(paths.product_stat, lambda to: write_report(third_report(t, partials, second), to))
+    return read_report(spark, stored, PRODUCT_STAT_SCHEMA)
 
 
 # Job entry points: read the tables from ``tables_dir``.
@@ -413,3 +398,45 @@ def age_band_price_exposure_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Users per age band and city price-level band."""
     t = Tables(spark, tables_dir)
     return age_band_price_exposure(t, city_product_partials(typed_prices(t["prices"])))
+
+
+def price_demography_correlation(partials: DataFrame, users: DataFrame, city_map: DataFrame, as_of: str) -> DataFrame:
+    """For each product, how its mean price in a city goes with the mean age of
+    the city's users and with the share of men among them (Pearson).
+
+    A user location that is linked to two cities counts for both. A correlation
+    is NULL where prices, ages or shares don't differ between the cities.
+    """
+    age = age_years(F.col("birth_date"), as_of)
+    by_location = users.groupBy(F.col("id_location").alias("city_ok_id")).agg(
+        F.sum(age).alias("age_sum"), F.count(age).alias("age_cnt"),
+        F.count_if(F.col("gender") == 1).alias("men_cnt"), F.count(F.lit(1)).alias("user_cnt"),
+    )
+    links = city_map.select("city_ok_id", F.col("city_rs_id").alias("city_id")).distinct()
+    sums = [F.sum(c).alias(c) for c in ("age_sum", "age_cnt", "men_cnt", "user_cnt")]
+    cities = by_location.join(links, "city_ok_id").groupBy("city_id").agg(*sums).where("age_cnt > 0")
+    cities = cities.select(
+        "city_id", (F.col("age_sum") / F.col("age_cnt")).alias("age"), (F.col("men_cnt") / F.col("user_cnt")).alias("men")
+    )
+    # Whole hundredths divide to the same double wherever the means are equal.
+    mean = (F.col("price_sum") * 100).cast("long") / F.col("price_cnt")
+    prices = partials.where(F.col("product_id").isNotNull() & (F.col("price_cnt") > 0))
+    rows = prices.select("city_id", "product_id", mean.alias("mean")).join(cities, "city_id", "left")
+    price = F.when(F.col("age").isNotNull(), F.col("mean"))
+
+    def correlation(other: str) -> Column:
+        differ = (F.min(price) < F.max(price)) & (F.min(other) < F.max(other))
+        return F.when(differ, F.corr(price, F.col(other)))
+
+    return rows.groupBy("product_id").agg(
+        F.count("age").alias("city_cnt"), correlation("age").alias("age_corr"), correlation("men").alias("men_corr")
+    )
+
+
+def price_demography_correlation_job(
+    spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Whether cities where a product is dearer have older users or more men."""
+    t = Tables(spark, tables_dir)
+    users = country_users(t["demography"], t["countries"], country)
+    return price_demography_correlation(city_product_partials(typed_prices(t["prices"])), users, t["city_map"], as_of)

@@ -2,7 +2,8 @@
 
 from marketlens.sources.catalog import ExternalTable, external_table
 from marketlens.sources.sinks import (
-    output_exists,
+    add_version,
+    newest_version,
     read_report,
     write_lines,
     write_report,
@@ -23,9 +24,10 @@ __all__ = [
     "SCHEMAS",
     "TABLE_FORMATS",
     "ExternalTable",
+    "add_version",
     "external_table",
     "load",
-    "output_exists",
+    "newest_version",
     "read_delimited",
     "read_key_value",
     "read_lines",

@@ -82,7 +82,6 @@ def register_external(
         opts = {"sep": sep or ",", "header": "false", "nullValue": null_value}
         options = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in opts.items()) + ")"
     table = ExternalTable(spark, database, name)
-    spark.sql(f"DROP TABLE IF EXISTS {table.qualified}")
     spark.sql(
         f"CREATE TABLE {table.qualified} ({cols}) USING {fmt}{options} LOCATION {_literal(path)}"
     )

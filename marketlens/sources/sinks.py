@@ -3,11 +3,15 @@
 Reports are small aggregates, so they are written as one ``;``-separated
 part file with a header, as downstream users expect; the single-partition
 step runs only on the final, already aggregated rows. Large outputs (joins,
-parsed tables) keep their partitioning.
+parsed tables) keep their partitioning. Nothing here replaces or removes what
+is already stored: writing to a path that exists fails.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,45 +28,40 @@ _REPORT_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (file or folder) exists."""
-    try:
-        spark.read.format("binaryFile").load(path).schema
-    except AnalysisException:
-        return False
-    return True
-
+def add_version(spark: SparkSession, path: str, write: Callable[[str], None], made_from: str = "") -> str:
+    """Has ``write`` fill a new folder under ``path``, then lists it as complete;
+    returns the folder. Earlier versions stay as they are, so readers never
+    meet a missing or half-written one."""
+    name = f"result-{time.time_ns()}"
+    folder = f"{path.rstrip('/')}/{name}"
+    write(folder)
+    done = spark.createDataFrame([(name, made_from)], "name string, made_from string").coalesce(1)
+    done.write.mode("append").json(f"{path.rstrip('/')}/complete")
+    return folder
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuses to overwrite a folder that is not a Spark output, so a
-    mistyped output path never clears unrelated data.
 
-    A folder may be replaced when it is missing, holds a finished output
-    (``_SUCCESS``), or holds nothing but Spark's own part files (a write
-    that stopped half way, left for the rerun to replace).
-    """
-    if not path_exists(spark, path) or output_exists(spark, path):
-        return
-    files = spark.read.format("binaryFile").load(path).select("path")
-    name = F.regexp_extract(F.col("path"), "[^/]*$", 0)
-    if files.where(~name.startswith("part-")).limit(1).count():
-        raise ValueError(f"refusing to replace {path}: it holds files that are not Spark output")
+def newest_version(spark: SparkSession, path: str, made_from: str | None = None) -> str | None:
+    """The newest complete folder that :func:`add_version` made under ``path``
+    (from ``made_from``, if given); None if there is none."""
+    try:
+        listed = spark.read.schema("name string, made_from string").json(f"{path.rstrip('/')}/complete")
+    except AnalysisException:
+        return None
+    if made_from is not None:
+        listed = listed.where(F.col("made_from") == made_from)
+    name = listed.agg(F.max("name")).first()[0]
+    return name and f"{path.rstrip('/')}/{name}"
 
 
 def write_report(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:
-    """One ``;``-separated CSV part file with a header, replacing earlier output.
+    """One ``;``-separated CSV part file with a header, in a new folder.
 
     ``order_by`` orders the rows inside that file.
     """
-    check_replaceable(df.sparkSession, path)
     one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    (
-        one.write.mode("overwrite")
-        .options(**_REPORT_OPTIONS)
-        .csv(path)
-    )
+    one.write.options(**_REPORT_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -80,21 +79,10 @@ def write_lines(df: DataFrame, path: str, sep: str) -> None:
     NULL fields are written as empty text so that every line has all its
     fields (``concat_ws`` alone would skip them).
     """
-    check_replaceable(df.sparkSession, path)
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Writes a Parquet table, replacing earlier output."""
-    check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
-
-
-def output_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed Spark output (its ``_SUCCESS`` marker)."""
-    try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+    """Writes a Parquet table to a new folder."""
+    df.write.parquet(path)

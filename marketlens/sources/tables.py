@@ -23,6 +23,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("price", T.StringType()),
         ]
     ),
+    "price_history": T.StructType(
+        [
+            T.StructField("obs_id", T.LongType()),
+            T.StructField("export_date", T.IntegerType()),
+            T.StructField("obs_date", T.IntegerType()),
+            T.StructField("city_id", T.IntegerType()),
+            T.StructField("product_id", T.IntegerType()),
+            T.StructField("price", T.StringType()),
+        ]
+    ),
     "cities": T.StructType(
         [T.StructField("city_name", T.StringType()), T.StructField("city_id", T.IntegerType())]
     ),
@@ -67,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
 # separator only, ("lines", None) for plain text.
 TABLE_FORMATS: dict[str, tuple[str, str | None]] = {
     "prices": ("delimited", ";"),
+    "price_history": ("delimited", ";"),
     "cities": ("delimited", ";"),
     "products": ("delimited", ";"),
     "watchlist": ("delimited", ","),

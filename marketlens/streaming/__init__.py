@@ -2,6 +2,7 @@
 
 from marketlens.streaming.running import (
     birth_month_stream,
+    latest_prices_stream,
     prefix_count_aggregate,
     prefix_count_stream,
     price_stat_stream,
@@ -11,6 +12,7 @@ from marketlens.streaming.running import (
 
 __all__ = [
     "birth_month_stream",
+    "latest_prices_stream",
     "prefix_count_aggregate",
     "prefix_count_stream",
     "price_stat_stream",

@@ -8,23 +8,22 @@ resumes without losing or double-counting rows. After every micro-batch
 the complete current result is written to a Parquet table, which is what
 readers query.
 
-The state holds one row per key: at most 26^3 prefixes, 13 months, or one
-row per watchlist product, whatever the volume of input.
+The state holds one row per key: at most 26^3 prefixes, 13 months, one row per
+watchlist product or per product and city, whatever the volume of input.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean
+from marketlens.functions import PRICE_TYPE, birth_month, half_up_mean, price_value
 from marketlens.plans.common import Tables, work_dir
 from marketlens.plans.prices import restrict_to_watchlist, typed_prices
 from marketlens.plans.words import prefix_count
+from marketlens.sources.sinks import add_version, newest_version
 from marketlens.sources.tables import SCHEMAS, TABLE_FORMATS
 
 
@@ -51,18 +50,12 @@ def _source(
 
 def latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest complete result under ``table_path``."""
-    names = spark.read.schema("name string").json(f"{table_path.rstrip('/')}/complete")
-    return spark.read.parquet(f"{table_path.rstrip('/')}/{names.agg(F.max('name')).first()[0]}")
+    return spark.read.parquet(newest_version(spark, table_path))
 
 
 def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
     def store(batch: DataFrame, _batch_id: int) -> None:
-        """Writes the complete result after a micro-batch to a folder of its own,
-        then adds the folder to the list of complete ones."""
-        name = f"result-{time.time_ns()}"
-        batch.write.parquet(f"{table_path.rstrip('/')}/{name}")
-        done = batch.sparkSession.createDataFrame([(name,)], "name string").coalesce(1)
-        done.write.mode("append").json(f"{table_path.rstrip('/')}/complete")
+        add_version(batch.sparkSession, table_path, batch.write.parquet)
 
     return (
         aggregate.writeStream.outputMode("complete")
@@ -159,6 +152,31 @@ def price_stat_stream(
     return latest(spark, table_path)
 
 
+def latest_prices_stream(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint_path: str,
+    files_per_batch: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The current price list: the latest observed price of each product in each
+    city, from dated survey rows arriving in ``source``.
+
+    A row that arrives late never replaces a later observation, since the
+    state keeps the greatest (date, observation) of each pair however the rows
+    are dealt out over time.
+    """
+    history = _source(spark, "price_history", source, files_per_batch, fmt)
+    rows = history.withColumn("price", price_value(F.col("price"))).dropna(subset=["city_id", "product_id", "obs_date", "price"])
+    newest = rows.groupBy("city_id", "product_id").agg(F.max(F.struct("obs_date", "obs_id", "price")).alias("newest"))
+    current = newest.select(
+        "city_id", "product_id", F.date_from_unix_date("newest.obs_date").alias("obs_date"), "newest.price"
+    )
+    run_to_table(current, table_path, checkpoint_path)
+    return latest(spark, table_path)
+
+
 # Jobs over a folder of arriving files, with all outputs under one folder.
 
 
@@ -187,3 +205,10 @@ def price_stat_stream_job(
     """Price statistics of the survey rows that have arrived in ``<tables_dir>/prices``."""
     places = _places(spark, "price_stat_stream", out_dir)
     return price_stat_stream(spark, f"{tables_dir}/prices", Tables(spark, tables_dir)["watchlist"], *places, fmt=fmt)
+
+
+def latest_prices_stream_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The current price list from the dated survey rows that have arrived in ``<tables_dir>/price_history``."""
+    return latest_prices_stream(spark, f"{tables_dir}/price_history", *_places(spark, "latest_prices_stream", out_dir), fmt=fmt)

@@ -30,6 +30,12 @@ TABLES = [
     "shop_product",
     "shop_price",
     "corpus",
+    "price_history",
+    "customer",
+    "supplier",
+    "part",
+    "orders",
+    "lineitem",
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import demography, external, oracles, prices, products, report, shop, words
+from marketlens.plans import demography, external, oracles, orders, prices, products, report, shop, words
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -53,6 +53,9 @@ JOBS = {
     "prefix_top": words.prefix_top_job,
     "registration_month_distribution": demography.registration_month_distribution_job,
     "login_region_distribution": demography.login_region_distribution_job,
+    "monthly_city_price_index": prices.monthly_city_price_index_job,
+    "price_demography_correlation": report.price_demography_correlation_job,
+    "food_delivery_star_schema": orders.food_delivery_star_schema_job,
 }
 
 SQL = oracles.oracle_queries()

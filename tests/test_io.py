@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources import (
+    add_version,
     external_table,
-    output_exists,
+    newest_version,
     read_delimited,
     read_key_value,
     read_report,
     write_lines,
     write_report,
+    write_table,
 )
 from marketlens.sources.tables import SCHEMAS, load
 from tests.conftest import data_dir
@@ -37,15 +39,14 @@ def test_report_round_trip_keeps_values(spark, scratch):
     got = {r.n: r.city_name for r in back}
     assert [got[i] for i in range(len(names))][:7] == names[:7]
     assert got[7] in ("", None)
-    write_report(df.limit(2), path)
-    assert read_report(spark, path, NAMES).count() == 2
 
 
-def test_output_exists(spark, scratch):
-    path = os.path.join(scratch, "out")
-    assert not output_exists(spark, path)
-    write_report(spark.range(3), path)
-    assert output_exists(spark, path)
+def test_versions(spark, scratch):
+    assert newest_version(spark, scratch) is None
+    first = add_version(spark, scratch, lambda to: write_report(spark.range(3), to), "a")
+    second = add_version(spark, scratch, lambda to: write_report(spark.range(2), to), "b")
+    assert newest_version(spark, scratch) == newest_version(spark, scratch, "b") == second
+    assert newest_version(spark, scratch, "a") == first and newest_version(spark, scratch, "c") is None
 
 
 def test_write_lines_keeps_null_fields(spark, scratch):
@@ -101,27 +102,18 @@ def test_external_csv_table(spark, scratch):
     assert os.path.exists(os.path.join(folder, "p.txt"))
 
 
-def test_writers_refuse_to_clear_foreign_folders(spark, scratch):
+def test_writers_never_replace_what_is_there(spark, scratch):
     import pytest
+    from pyspark.errors import AnalysisException
 
-    foreign = os.path.join(scratch, "keep")
-    os.makedirs(foreign)
-    with open(os.path.join(foreign, "notes.txt"), "w") as f:
-        f.write("not a Spark output\n")
-    with pytest.raises(ValueError):
-        write_report(spark.range(2), foreign)
-    assert os.path.exists(os.path.join(foreign, "notes.txt"))
-
-
-def test_unfinished_output_is_replaced(spark, scratch):
-    # A write that stopped half way: a part file and Spark's temporary
-    # folder, no _SUCCESS marker.
-    stopped = os.path.join(scratch, "stopped")
-    os.makedirs(os.path.join(stopped, "_temporary", "0"))
-    with open(os.path.join(stopped, "part-00000-x.csv"), "w") as f:
-        f.write("id\n1\n")
-    write_report(spark.range(3), stopped)
-    assert output_exists(spark, stopped)
+    taken = os.path.join(scratch, "keep")
+    os.makedirs(taken)
+    with open(os.path.join(taken, "notes.txt"), "w") as f:
+        f.write("kept\n")
+    for write in (write_report, write_table, lambda df, path: write_lines(df, path, ";")):
+        with pytest.raises(AnalysisException):
+            write(spark.range(2), taken)
+    assert os.listdir(taken) == ["notes.txt"]
 
 
 def test_database_folder_is_new_and_location_survives(spark, scratch):

@@ -6,6 +6,7 @@ import os
 
 from marketlens.plans import report
 from marketlens.plans.report import ReportPaths, city_price_report
+from marketlens.sources import newest_version
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -21,13 +22,13 @@ def test_reports_hold_the_report_rows(spark, scratch):
     got = city_price_report(spark, tables, scratch).collect()
     assert_same_rows(got, report.product_stat_rows(spark, tables).collect(), "product_stat")
     paths = ReportPaths.under(scratch)
-    stored = report.read_report(spark, paths.price_stat, report.PRICE_STAT_SCHEMA).collect()
+    stored = report.read_report(spark, newest_version(spark, paths.price_stat), report.PRICE_STAT_SCHEMA).collect()
     assert_same_rows(stored, report.price_stat_job(spark, tables, scratch + "/x").collect(), "price_stat")
-    ok = report.read_report(spark, paths.ok_dem, report.OK_DEM_SCHEMA).collect()
+    ok = report.read_report(spark, newest_version(spark, paths.ok_dem), report.OK_DEM_SCHEMA).collect()
     assert_same_rows(ok, report.ok_dem_rows(spark, tables).collect(), "ok_dem")
     keys = [(-r.user_cnt, r.city_name or "") for r in ok]
     assert keys == sorted(keys)
-    with open(part_file(paths.ok_dem), encoding="utf-8") as f:
+    with open(part_file(newest_version(spark, paths.ok_dem)), encoding="utf-8") as f:
         assert f.readline().strip() == ";".join(report.OK_DEM_SCHEMA.fieldNames())
 
 
@@ -35,18 +36,19 @@ def test_restart_skips_finished_steps(spark, scratch):
     tables = data_dir("sf0.001")
     first = city_price_report(spark, tables, scratch).collect()
     paths = ReportPaths.under(scratch)
-    before = {p: os.path.getmtime(part_file(p)) for p in (paths.price_stat, paths.ok_dem, paths.product_stat)}
+    steps = (paths.partials, paths.price_stat, paths.ok_dem, paths.product_stat)
+    before = [newest_version(spark, p) for p in steps]
     assert_same_rows(city_price_report(spark, tables, scratch).collect(), first, "again")
-    assert before == {p: os.path.getmtime(part_file(p)) for p in before}
+    assert before == [newest_version(spark, p) for p in steps]
 
 
-def test_other_parameters_replace_the_reports(spark, scratch):
+def test_other_parameters_give_other_reports(spark, scratch):
     tables = data_dir("sf0.001")
     city_price_report(spark, tables, scratch)
     paths = ReportPaths.under(scratch)
-    kept = os.path.getmtime(part_file(paths.price_stat))
+    kept = newest_version(spark, paths.price_stat)
     assert city_price_report(spark, tables, scratch, country="Nowhere").count() == 0
-    assert os.path.getmtime(part_file(paths.price_stat)) == kept
+    assert newest_version(spark, paths.price_stat) == kept
     for restrict, folder in ((False, tables), (True, data_dir("odd"))):
         got = city_price_report(spark, folder, scratch, restrict=restrict).collect()
         assert_same_rows(got, report.product_stat_rows(spark, folder, restrict).collect(), folder)
@@ -56,7 +58,7 @@ def test_country_and_date_are_parameters(spark, scratch):
     tables = data_dir("sf0.01")
     name = spark.read.parquet(f"{tables}/countries.parquet").where("name <> 'Россия'").orderBy("name").first().name
     rows = report.ok_dem_rows(spark, tables, False, name, "2020-01-01").collect()
-    got = report.ok_dem_unrestricted_job(spark, tables, scratch, country=name, as_of="2020-01-01").collect()
+    got = report.ok_dem_unrestricted_job(spark, tables, scratch + "/dem", country=name, as_of="2020-01-01").collect()
     assert_same_rows(got, rows, name)
 
 
@@ -93,8 +95,10 @@ def test_resume_after_a_stop_midway(spark, scratch):
     done, fresh = ReportPaths.under(full), ReportPaths.under(resumed)
     shutil.copytree(done.partials, fresh.partials)
     shutil.copytree(done.price_stat, fresh.price_stat)
-    kept = {p: os.path.getmtime(part_file(p)) for p in (fresh.price_stat,)}
+    # The next step had begun to write when it stopped.
+    os.makedirs(os.path.join(fresh.ok_dem, "result-1", "_temporary"))
+    kept = newest_version(spark, fresh.price_stat)
     got = city_price_report(spark, tables, resumed).collect()
     assert_same_rows(got, expected, "resumed")
-    assert {p: os.path.getmtime(part_file(p)) for p in kept} == kept
-    assert os.path.exists(os.path.join(fresh.ok_dem, "_SUCCESS"))
+    assert newest_version(spark, fresh.price_stat) == kept
+    assert os.path.exists(os.path.join(newest_version(spark, fresh.ok_dem), "_SUCCESS"))

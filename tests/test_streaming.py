@@ -97,3 +97,13 @@ def test_one_batch_takes_all_files_and_results_stay_readable(spark, scratch):
     # A result that is being written isn't listed yet; readers get the one before.
     os.makedirs(os.path.join(out, "result-" + "9" * 19))
     assert_same_rows(latest(spark, out).collect(), prefix_count(rows).collect(), "latest")
+
+
+def test_latest_prices_stream(spark, scratch):
+    from marketlens.plans.oracles import oracle_queries
+    from marketlens.streaming import latest_prices_stream
+    from tests.helpers import duck
+
+    _, _, final, _ = run_twice(spark, scratch, "price_history", lambda s, o, c: latest_prices_stream(spark, s, o, c))
+    expected = duck(data_dir("odd")).execute(oracle_queries()["latest_prices_stream"]).fetchall()
+    assert_same_rows(final, expected, "latest_prices_stream")
