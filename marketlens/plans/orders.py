@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.common import work_dir
+from marketlens.plans.common import Tables, work_dir
 from marketlens.sources.sinks import add_version
-from marketlens.sources.tables import table_path
 
 #: Key of the dimension row that stands for a missing or unknown one.
 UNKNOWN = -1
@@ -65,15 +64,15 @@ def check_dimensions(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None
 
 def food_delivery_star_schema_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the orders into facts and dimensions; returns the order-line facts as stored."""
-    lineitem, orders = (spark.read.parquet(table_path(tables_dir, name)) for name in ("lineitem", "orders"))
+    t = Tables(spark, tables_dir)
 
     def write(folder: str) -> None:
         stored = {}
         for name, (source, key) in DIMENSIONS.items():
-            dimension(spark.read.parquet(table_path(tables_dir, source)), key, name).write.parquet(f"{folder}/{name}")
+            dimension(t[source], key, name).write.parquet(f"{folder}/{name}")
             stored[name] = spark.read.parquet(f"{folder}/{name}")
-        date_dimension(orders).write.parquet(f"{folder}/date")
-        order_lines(lineitem, orders, stored).write.parquet(f"{folder}/order_line")
+        date_dimension(t["orders"]).write.parquet(f"{folder}/date")
+        order_lines(t["lineitem"], t["orders"], stored).write.parquet(f"{folder}/order_line")
         check_dimensions(spark.read.parquet(f"{folder}/order_line"), stored | {"date": spark.read.parquet(f"{folder}/date")})
 
     model = add_version(spark, out_dir or work_dir(spark, "food_delivery_star_schema"), write)

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from marketlens.sources import newest_version
 from marketlens.plans import demography, external, prices, report, shop, words
 from marketlens.plans.report import city_price_report
 from tests.golden import write_parquet_tables, write_text_tables
@@ -119,7 +120,7 @@ def test_pipeline_from_text_exports(spark, text_tables, scratch):
         ("Alpha", "Bread", "Caviar", Decimal("870.00")),
         ("Beta", "Bread", None, Decimal("79.99")),
     ]
-    lines = spark.read.text(scratch + "/ok_dem").collect()
+    lines = spark.read.text(newest_version(spark, scratch + "/ok_dem")).collect()
     assert [r.value for r in lines] == [
         "city_name;user_cnt;age_avg;men_cnt;women_cnt;men_share;women_share",
         "Alpha;3;42.5;1;1;0.33;0.33",

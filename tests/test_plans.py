@@ -19,7 +19,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_python_and_no_cartesian(spark, scratch, name):
     tables = data_dir("sf0.001")
-    df = cli.run(spark, name, tables, scratch) if name in cli.JOBS else JOBS[name](spark, tables)
+    df = cli.run(spark, name, tables, scratch + "/out") if name in cli.JOBS else JOBS[name](spark, tables)
     text = plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text

@@ -7,6 +7,7 @@ for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -35,6 +36,10 @@ def dataset(seed: int) -> dict[str, list[tuple]]:
 
     prices = [(pick(7), pick(7), r.choice(PRICE_TEXTS)) for _ in range(150)]
     prices += prices[:10]
+    history = [(i, 19_000, r.choice([None, 0, 18_630, 18_650, 18_670, 18_700]), pick(4), pick(7), r.choice(PRICE_TEXTS)) for i in range(150)]
+    day = dt.datetime(2022, 5, 1, 23, 30)
+    orders = [(i, pick(9), "O", 1.0, r.choice([day, None]), "1") for i in range(20)]
+    lineitem = [(r.randint(0, 25), pick(9), pick(9), 1, r.choice([2.0, None]), 3.5, 0.0, 0.0, "N", "O", day) for _ in range(60)]
     countries = [(1, "Россия"), (2, "Россия"), (3, "other"), (4, None), (1, "Россия")]
     demography = []
     for i in range(200):
@@ -63,6 +68,12 @@ def dataset(seed: int) -> dict[str, list[tuple]]:
         "products": products,
         "watchlist": watchlist,
         "prices": prices,
+        "price_history": history + history[:10],
+        "customer": [(i, "x", 1, 0.0, None) for i in range(1, 7)],
+        "supplier": [(i, "x", 1, 0.0) for i in range(1, 7)],
+        "part": [(i, "x", "b", "t", 1, 0.0) for i in range(1, 7)],
+        "orders": orders,
+        "lineitem": lineitem + lineitem[:3],
         "countries": countries,
         "demography": demography,
         "shop_product": shop_product,
