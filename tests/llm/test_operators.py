@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -326,3 +327,27 @@ def test_cross_entropy_difference_prefers_the_target(spark):
     good, other = [d for i, d in held.items() if i % 2], [d for i, d in held.items() if not i % 2]
     assert max(good) < min(other)
     assert all(r.difference is None for r in scored if r.words == 0)
+
+
+def test_losses_are_those_of_exact_counts(spark):
+    """Made up: many more pairs of words than documents."""
+    rows = [(i, prose(i, 150) + " of the" * (i % 3), "a") for i in range(60)]
+    marks = spark.createDataFrame([(i, int(i % 2)) for i in range(60)], "doc_id int, quality int")
+    split = {i: text.split() for i, text, _ in rows}
+    target = {i for i in split if i % 2 and zlib.crc32(str(i).encode()) % 5}
+    vocabulary = len({w for words in split.values() for w in words})
+
+    def loss(words, corpus):
+        one = collections.Counter(w for other in corpus for w in other)
+        two = collections.Counter(p for other in corpus for p in itertools.pairwise(other))
+        alone = {w: (one[w] + 0.5) / (one.total() + 0.5 * vocabulary) for w in words}
+        after = [(two[a, b] + 20 * alone[b]) / (one[a] + 20) for a, b in itertools.pairwise(words)]
+        return -(np.log(alone[words[0]]) + np.log(after).sum()) / len(words)
+
+    scored = lm_scores.cross_entropy_difference(documents(spark, rows), marks, block_chars=500).collect()
+    assert sorted(r.doc_id for r in scored) == sorted(split)
+    for r in scored:
+        words = split[r.doc_id]
+        assert r.words == len(words)
+        assert r.background_loss == pytest.approx(loss(words, split.values()))
+        assert r.target_loss == pytest.approx(loss(words, [split[i] for i in target - {r.doc_id}]))
