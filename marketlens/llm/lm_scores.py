@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.hashing import mix, word_hashes
-from marketlens.llm.labels import labelled_sample
+from marketlens.llm.labels import held_out
 
 #: Even small tables are dealt into so many blocks, to keep all tasks busy.
 _LEAST_BLOCKS = 64
@@ -158,21 +158,20 @@ def cross_entropy_difference(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    max_target_rows: int = 20_000,
     block_chars: int = 1 << 23,
 ) -> DataFrame:
     """One row per document: ``id_col``, words, target_loss, background_loss
     and difference (the first less the second).
 
-    The target corpus is a sample of at most ``max_target_rows`` documents
-    labelled 1; the background is every document. Texts without words have
-    null losses; an empty table gives an empty result.
+    The target corpus is every document labelled 1 whose label isn't held
+    out; the background is every document. Texts without words have null
+    losses; an empty table gives an empty result.
     ``block_chars`` is about how much text a task holds at a time.
     """
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     blocks = max(_LEAST_BLOCKS, chars // block_chars)
-    good = labelled_sample(labels.where(F.col(label_col) == 1), id_col, label_col, max_target_rows)
-    good = good.select(F.col("__labelled").alias("id"))
+    good = labels.where((F.col(label_col) == 1) & F.col(id_col).isNotNull() & ~held_out(id_col))
+    good = good.select(F.col(id_col).alias("id"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("document"))
     rows = rows.union(good.select("id", F.lit(None).cast("string"), F.lit(False)))
     # Labels go where their documents go; documents without an id are dealt out by their text.

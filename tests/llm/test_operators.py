@@ -351,3 +351,12 @@ def test_losses_are_those_of_exact_counts(spark):
         assert r.words == len(words)
         assert r.background_loss == pytest.approx(loss(words, split.values()))
         assert r.target_loss == pytest.approx(loss(words, [split[i] for i in target - {r.doc_id}]))
+
+
+def test_every_good_document_is_in_the_target(spark):
+    """Labels of other documents, however many, leave the losses as they are."""
+    docs = documents(spark, [(i, prose(i), "a") for i in range(40)])
+    few = spark.range(40).selectExpr("id as doc_id", "1 as quality")
+    many = spark.range(60_000).selectExpr("id as doc_id", "1 as quality")
+    found = [{r.doc_id: r.target_loss for r in lm_scores.cross_entropy_difference(docs, marks).collect()} for marks in (few, many)]
+    assert found[0] == pytest.approx(found[1])
