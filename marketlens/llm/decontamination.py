@@ -81,9 +81,10 @@ class SeedIndex:
             same = words[low + shift : high + shift] == known[low:high]
             start, end = 0, len(same)
             if same.sum() < similarity * len(known):
-                start, end = _best_run(same, similarity)
-                if end - start < least_words:
+                run = _best_run(same, similarity, least_words)
+                if run is None:
                     continue
+                start, end = run
             matched = int(same[start:end].sum())
             if item not in best or matched > best[item]["matched_words"]:
                 best[item] = {
@@ -96,12 +97,18 @@ class SeedIndex:
         return [best[i] for i in sorted(best)]
 
 
-def _best_run(same: np.ndarray, similarity: float) -> tuple[int, int]:
-    """The stretch with the most matches over what ``similarity`` asks for."""
+def _best_run(same: np.ndarray, similarity: float, least_words: int) -> tuple[int, int] | None:
+    """Of the stretches of ``least_words`` or more with a share of matches of at
+    least ``similarity``, the one with the most matches over what that asks for."""
+    if len(same) < least_words:
+        return None
     gain = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - similarity, -similarity))])
-    lowest = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - lowest))
-    return int(np.argmin(gain[: end + 1])), end
+    over = gain[least_words:] - np.minimum.accumulate(gain[: len(gain) - least_words])
+    last = int(np.argmax(over))
+    # Sums of shares are off by rounding.
+    if over[last] < -1e-9:
+        return None
+    return int(np.argmin(gain[: last + 1])), last + least_words
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[SeedIndex]:

@@ -360,3 +360,18 @@ def test_every_good_document_is_in_the_target(spark):
     many = spark.range(60_000).selectExpr("id as doc_id", "1 as quality")
     found = [{r.doc_id: r.target_loss for r in lm_scores.cross_entropy_difference(docs, marks).collect()} for marks in (few, many)]
     assert found[0] == pytest.approx(found[1])
+
+
+def test_excerpts_with_words_replaced_near_their_ends_are_found(spark):
+    """Made up: "0" marks the replaced words of an excerpt."""
+    leaks = ["111111111111" + "0111", "110111111111111011", "11011101111111011011", "1110111111111"]
+    clean = ["110" * 6, "1" * 10]
+    item = prose(900, 60).split()
+    rows = []
+    for k, marks in enumerate(leaks + clean):
+        excerpt = [w if m == "1" else "zz" for w, m in zip(item[20:], marks)]
+        rows.append((k, f"{prose(k + 910, 30)} {' '.join(excerpt)} {prose(k + 950, 30)}", "a"))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontamination.find_leaks(documents(spark, rows), bench).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(leaks)))
+    assert all(r.words >= 13 and r.similarity >= 0.8 for r in found)
