@@ -9,6 +9,8 @@ are then compared word by word.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,20 +39,41 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
+@functools.cache
+def masks_for(words: int, similarity: float) -> tuple[str, ...]:
+    """The masks by which an item of so many words is looked up.
+
+    Items no longer than the longest seed may match at ``similarity`` without
+    matching any seed; each such pattern of equal words is a mask of its own.
+    """
+    if not 0 < words <= max(map(len, SEEDS)):
+        return SEEDS
+    least = max(1, math.ceil(similarity * words - 1e-9))
+    missed = set()
+    for kept in itertools.combinations(range(words), least):
+        starts = ((seed, at) for seed in SEEDS for at in range(words - len(seed) + 1))
+        if not any(all(at + k in kept for k, c in enumerate(seed) if c == "1") for seed, at in starts):
+            missed.add("".join("01"[k in kept] for k in range(words)).strip("0"))
+    return (*SEEDS, *sorted(missed))
+
+
 @dataclass
 class SeedIndex:
-    """A block of benchmark items: their words, and where each seed's hash occurs."""
+    """A block of benchmark items: their words, and where each mask's hashes occur."""
 
     ids: list
     words: list[np.ndarray]
+    masks: list[str]
     hashes: list[np.ndarray]
     places: list[np.ndarray]
 
     @classmethod
-    def build(cls, items: list[tuple]) -> SeedIndex:
-        index = cls([i for i, _ in items], [word_hashes(text) for _, text in items], [], [])
-        for mask in SEEDS:
-            found = [seed_hashes(w, mask) for w in index.words]
+    def build(cls, items: list[tuple], similarity: float) -> SeedIndex:
+        index = cls([i for i, _ in items], [word_hashes(text) for _, text in items], [], [], [])
+        masks = [masks_for(len(w), similarity) for w in index.words]
+        index.masks.extend(dict.fromkeys(itertools.chain(SEEDS, *masks)))
+        for mask in index.masks:
+            found = [seed_hashes(w if mask in own else w[:0], mask) for w, own in zip(index.words, masks)]
             hashes = np.concatenate([np.zeros(0, np.uint64), *found])
             places = [(item, place) for item, f in enumerate(found) for place in range(len(f))]
             order = np.argsort(hashes, kind="stable")
@@ -61,7 +84,7 @@ class SeedIndex:
     def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(item, place in the document of the item's first word) of every hit."""
         found = set()
-        for mask, hashes, places in zip(SEEDS, self.hashes, self.places):
+        for mask, hashes, places in zip(self.masks, self.hashes, self.places):
             own = seed_hashes(words, mask)
             if not len(own) or not len(hashes):
                 continue
@@ -111,14 +134,14 @@ def _best_run(same: np.ndarray, similarity: float, least_words: int) -> tuple[in
     return int(np.argmin(gain[: last + 1])), last + least_words
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[SeedIndex]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, similarity: float, block_chars: int) -> Iterator[SeedIndex]:
     """The benchmark in blocks of about ``block_chars`` characters, one at a time."""
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        yield SeedIndex.build(sorted((tuple(r) for r in rows), key=str))
+        yield SeedIndex.build(sorted((tuple(r) for r in rows), key=str), similarity)
 
 
 def find_leaks(
@@ -137,8 +160,8 @@ def find_leaks(
 
     An item is repeated when at least ``similarity`` of its words stand in
     the document in their places, or when a stretch of ``least_words`` words
-    or more does so. Items of fewer than five words have no seed and are
-    never found. Null and empty texts repeat nothing.
+    or more does so. Short items count too, down to a single word. Null and
+    empty texts repeat nothing.
 
     The benchmark is the query set: it is taken in blocks of bounded size,
     each sent to the tasks that read the documents, so documents are never
@@ -157,7 +180,7 @@ def find_leaks(
         return leaks(F.col(text_col))
 
     found = None
-    for index in _blocks(benchmark, item_id_col, item_text_col, block_chars):
+    for index in _blocks(benchmark, item_id_col, item_text_col, similarity, block_chars):
         rows = docs.select(F.col(id_col), F.explode(leaks_in(index)).alias("__leak")).select(id_col, "__leak.*")
         found = rows if found is None else found.union(rows)
     return found

@@ -375,3 +375,15 @@ def test_excerpts_with_words_replaced_near_their_ends_are_found(spark):
     found = decontamination.find_leaks(documents(spark, rows), bench).collect()
     assert sorted(r.doc_id for r in found) == list(range(len(leaks)))
     assert all(r.words >= 13 and r.similarity >= 0.8 for r in found)
+
+
+def test_short_items_are_found_wherever_enough_words_match():
+    """Made up: every way to replace up to a fifth of an item's words."""
+    for n in range(1, 13):
+        item = prose(n, n).split()
+        index = decontamination.SeedIndex.build([(n, " ".join(item))], 0.8)
+        for gone in itertools.combinations(range(n), n // 5):
+            changed = ["zz" if k in gone else w for k, w in enumerate(item)]
+            found = index.leaks(f"yy xx {' '.join(changed)} xx yy", 0.8, 13)
+            assert [(f["first_word"], f["words"]) for f in found] == [(2, n)]
+        assert index.leaks("yy xx yy", 0.8, 13) == []
