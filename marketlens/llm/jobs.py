@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    byte_pairs,
     curriculum,
     decontamination,
     exact_dedup,
     html_text,
+    importance,
     lm_scores,
     pii,
     simhash,
@@ -21,6 +23,10 @@ from marketlens.llm import (
 from marketlens.llm.tables import table
 
 
+def _ranks() -> dict[bytes, int]:
+    return byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every document, with the digest of its text."""
     digest = F.sha2(exact_dedup.normalized("text"), 256)
@@ -52,8 +58,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, under the vocabulary in TOKENIZER_DIR."""
-    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return token_counts.section_tokens(table(spark, folder, "documents"), ranks)
+    return token_counts.section_tokens(table(spark, folder, "documents"), _ranks())
+
+
+def tokens_and_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of the tokens and of what
+    they decode to, under the vocabulary in TOKENIZER_DIR."""
+    ranks = _ranks()
+    docs = table(spark, folder, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("tokens"))
+    docs = docs.withColumn("decoded", byte_pairs.decoded(F.col("tokens"), ranks))
+    return docs.select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +105,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"),
         listed(ordered).alias("spans"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight under the benchmark, and the rank of those drawn."""
+    return importance.importance_sample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -8,7 +8,6 @@ section that holds most of its bytes, of equals the earlier one.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,17 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary's texts were split before their bytes were merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A vocabulary file of byte-pair ranks: base64 bytes and rank on each line.
-
-    Read where the job starts and sent to the tasks, which need no such file.
-    """
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
+from marketlens.llm.byte_pairs import Codec
 
 
 def allocate(ends: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -63,9 +52,7 @@ def section_tokens(
 
     @F.arrow_udf("array<struct<section: int, start: int, end: int, tokens: int>>")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        codec = Codec(ranks)
         for texts in batches:
             offsets, columns = [0], [[], [], [], []]
             for text in texts:
@@ -76,7 +63,7 @@ def section_tokens(
                     parts.pop()
                 tokens = np.zeros(len(parts), np.int64)
                 if whole:
-                    ends = np.cumsum(lengths[encoding.encode_ordinary(whole)])
+                    ends = np.cumsum(lengths[codec.encode(whole)])
                     tokens = allocate(ends, np.cumsum([len(p.encode()) for p in parts]))
                 last = np.cumsum([len(p) for p in parts])
                 for column, values in zip(columns, (np.arange(len(parts)), last - [len(p) for p in parts], last, tokens)):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm import (
+    byte_pairs,
     chat,
     components,
     curriculum,
@@ -236,7 +237,7 @@ def test_sections_share_out_all_tokens(spark):
     assert [r.tokens for r in found[1]] == [0] and len(found[21]) == 3
     import tiktoken
 
-    encoding = tiktoken.Encoding("bytes", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("bytes", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
     for i, text, _ in rows:
         if i is not None:
             assert sum(r.tokens for r in found[i]) == len(encoding.encode_ordinary(text or ""))
