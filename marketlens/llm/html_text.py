@@ -10,6 +10,7 @@ page. The weights are learned from labelled pages.
 
 from __future__ import annotations
 
+import collections
 import functools
 import math
 import random
@@ -60,6 +61,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [Node("html", -1, label=0)], []
         self._open, self._text = [0], []
+        self._open_tags: collections.Counter[str] = collections.Counter()
         self._hidden, self._depth, self._in_link = "", 0, False
         self.feed(html or "")
         self.close()
@@ -90,12 +92,14 @@ class Page(HTMLParser):
         if tag in ("html", "body", "hr"):
             return
         while (top := self.nodes[self._open[-1]].tag) == "p" or tag in ENDED_BY.get(top, ()):
+            self._open_tags[top] -= 1
             self._open.pop()
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         label = named.get("data-content")
         self.nodes.append(Node(tag, self._open[-1], names, int(label) if label in ("0", "1") else None))
         self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HIDDEN:
@@ -112,11 +116,16 @@ class Page(HTMLParser):
         if tag in INLINE or tag in VOID or tag in ("html", "body"):
             return
         self._end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.nodes[self._open[depth]].tag == tag:
-                del self._open[depth:]
+        while self._open_tags[tag]:
+            ended = self.nodes[self._open.pop()].tag
+            self._open_tags[ended] -= 1
+            if ended == tag:
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations such as ``<![if IE]>`` are comments up to the next ">"."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)

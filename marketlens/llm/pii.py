@@ -10,7 +10,9 @@ length picks the boundaries and kinds that fit best together.
 
 from __future__ import annotations
 
+import collections
 import functools
+import itertools
 import random
 import re
 from collections.abc import Iterator
@@ -43,7 +45,8 @@ def _check_digit(digits: str) -> bool:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in text.split("."))
+    parts = [p.lstrip("0") for p in text.split(".")]
+    return all(len(p) < 4 and int(p or "0") < 256 for p in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -75,37 +78,42 @@ _HOST = re.compile(r"\s*[\w-]+(?:\s*(?:\.|[\[({]\s*dot\s*[\])}])\s*[\w-]+)+", re
 _SPELLED = re.compile(rf"[\w.%+-]+\s*{_AT.pattern}{_HOST.pattern}", re.I)
 _TOKEN = re.compile(r"\s*[\[({]\s*(?:at|dot)\s*[\])}]\s*|[0-9]+|[^\W0-9_]+|.", re.S | re.I)
 _NATIONAL = re.compile(r"\([0-9]{3}\) ?[0-9]{3}[- .][0-9]{4}")
+_GROUPED = re.compile(r"[0-9]{3}([- .])[0-9]{3}\1[0-9]{4}")
+# Card numbers as they are printed: in one, or in groups.
+_PRINTED = re.compile(r"[0-9]+|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(\1[0-9]{3})?|[0-9]{4}([ -])[0-9]{6}\3[0-9]{5}")
+_ABROAD = re.compile(r"\+[0-9]{1,3}[ (.-][0-9\x20().-]*")
 _CUES = (re.compile(r"(?:card|visa|master\w*|amex|credit)\W*(?:no|number)?\W*$", re.I), re.compile(r"(?:tel|phone|call|fax|mobile|cell)\w*\W*$", re.I))
 
 #: Spans of so many tokens at most are candidates.
 MOST_TOKENS = 18
 _BEFORE = 20
-_FEATURES = 13
+_FEATURES = 11
 _NONE = -1e9
 
 
-def _span_features(text: str, start: int, end: int) -> np.ndarray:
-    """What a candidate span looks like as a whole."""
+def _span_features(text: str, start: int, end: int, digits: str) -> np.ndarray | None:
+    """What a candidate span looks like as a whole; None if it can be of no kind.
+    ``digits`` are those in it."""
     span = text[start:end]
+    card = 13 <= len(digits) <= 19 and _PRINTED.fullmatch(span) is not None and _check_digit(digits)
+    phone = 9 <= len(digits) <= 15 and any(form.fullmatch(span) for form in (_ABROAD, _NATIONAL, _GROUPED))
+    number = card or phone
+    ip = not number and _IP.fullmatch(span) is not None and _is_ip(span)
+    spelled = not (number or ip) and not span[0].isdigit() and _SPELLED.fullmatch(span) is not None
+    if not (number or ip or spelled):
+        return None
     found = np.zeros(_FEATURES)
-    found[0] = 1
-    digits = _digits(span)
-    if digits and span[-1].isdigit() and re.fullmatch(r"[0-9+(][0-9\x20().-]*", span):
-        groups = [len(g) for g in re.split(r"[ -]", span)]
-        card = 13 <= len(digits) <= 19 and re.fullmatch(r"[0-9 -]+", span) is not None
-        found[1] = card and _check_digit(digits)
-        found[2] = card and not found[1]
-        found[3] = card and (groups in ([16], [15], [4, 4, 4, 4], [4, 6, 5]))
-        found[4] = span[0] == "+" and 9 <= len(digits) <= 15 and re.match(r"\+[0-9]{1,3}[ (.-]", span) is not None
-        found[5] = span[0] == "+" and re.fullmatch(r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3,4}[- .]?[0-9]{4}", span) is not None
-        found[6] = _NATIONAL.fullmatch(span) is not None
-        found[7] = _IP.fullmatch(span) is not None and _is_ip(span)
+    found[0], found[1], found[2], found[3] = 1, card, ip, spelled
+    if card:
+        found[4] = len(span) > len(digits)
+    if phone:
+        found[5] = span[0] == "+"
+        found[6] = re.fullmatch(r"\+[0-9]{1,3} ?\([0-9]{2,4}\) ?[0-9]{3,4}[- .]?[0-9]{4}", span) is not None
+        found[7] = _NATIONAL.fullmatch(span) is not None
+        found[8] = _GROUPED.fullmatch(span) is not None
+    if number:
         before = text[max(0, start - _BEFORE) : start]
-        found[8], found[9] = (cue.search(before) is not None for cue in _CUES)
-        found[10] = 9 <= len(digits) <= 15
-    elif span[0] in _LOCAL and span[-1].isalnum():
-        found[11] = _SPELLED.fullmatch(span) is not None
-        found[12] = found[11] and (start == 0 or text[start - 1].isspace())
+        found[9], found[10] = (cue.search(before) is not None for cue in _CUES)
     return found
 
 
@@ -115,16 +123,53 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 class Region:
-    """A stretch of text cut into tokens, with the features of its candidate spans."""
+    """A stretch of text cut into tokens, with its candidate spans: first token,
+    length less one, and features."""
 
     def __init__(self, text: str, start: int, end: int) -> None:
-        self.edges = [start + m.start() for m in _TOKEN.finditer(text[start:end])] + [end]
-        n = len(self.edges) - 1
-        self.looks = np.zeros((n, MOST_TOKENS, _FEATURES))
-        for i in range(n):
-            if not text[self.edges[i]].isspace():
-                for d in range(min(MOST_TOKENS, n - i)):
-                    self.looks[i, d] = _span_features(text, self.edges[i], self.edges[i + d + 1])
+        tokens = [m[0] for m in _TOKEN.finditer(text, start, end)]
+        self.edges = [start, *itertools.accumulate(map(len, tokens), initial=start)][1:]
+        numbers = [t if "0" <= t[0] <= "9" else "" for t in tokens]
+        digits, until = "".join(numbers), [0, *itertools.accumulate(map(len, numbers))]
+        self.spans: list[tuple[int, int, np.ndarray]] = []
+        for i, token in enumerate(tokens):
+            spelled = not numbers[i] and token not in "+("
+            if token.isspace():
+                continue
+            for d in range(min(MOST_TOKENS, len(tokens) - i)):
+                size = until[i + d + 1] - until[i]
+                if size > 19 and not spelled and d != 6:
+                    if d > 6:
+                        break
+                    continue
+                if spelled or (numbers[i + d] and (size > 8 or d == 6)):
+                    found = _span_features(text, self.edges[i], self.edges[i + d + 1], digits[until[i] : until[i + d + 1]])
+                    if found is not None:
+                        self.spans.append((i, d, found))
+
+    @functools.cached_property
+    def looks(self) -> np.ndarray:
+        """The features by first token and length less one; zero where there is no candidate."""
+        looks = np.zeros((len(self.edges) - 1, MOST_TOKENS, _FEATURES))
+        for i, d, found in self.spans:
+            looks[i, d] = found
+        return looks
+
+    def groups(self) -> Iterator[tuple[int, int, list[tuple[int, int, np.ndarray]]]]:
+        """Candidates that overlap or touch: first token, token after the last, and spans.
+        All tokens between groups are plain text."""
+        low = high = 0
+        spans: list[tuple[int, int, np.ndarray]] = []
+        for span in self.spans:
+            if spans and span[0] > high:
+                yield low, high, spans
+                spans = []
+            if not spans:
+                low = high = span[0]
+            spans.append(span)
+            high = max(high, span[0] + span[1] + 1)
+        if spans:
+            yield low, high, spans
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """By first token, length less one, and kind; kind 0 is plain text, token by token."""
@@ -143,21 +188,31 @@ class SpanModel:
 
     def best(self, region: Region) -> list[Span]:
         """The likeliest division of a region into spans and plain tokens."""
-        scores, n = region.scores(self.weights), len(region.looks)
+        return [span for group in region.groups() for span in self.best_of(region, *group)]
+
+    def best_of(self, region: Region, low: int, high: int, spans: list[tuple[int, int, np.ndarray]]) -> list[Span]:
+        """The likeliest spans of one of the region's groups. Plain text surrounds
+        it, so it can be divided apart from all others."""
+        n, starts = high - low, collections.defaultdict(list)
+        for i, d, found in spans:
+            starts[i - low].append((d, self.weights @ found))
         best, back = np.full((n + 1, len(KINDS) + 1), _NONE), {}
         best[0, 0] = 0
         for i in range(n):
             entry = best[i][:, None] + self.follows
-            came, entry = entry.argmax(axis=0), entry.max(axis=0)
-            for d in range(min(MOST_TOKENS, n - i)):
-                total = entry + scores[i, d]
-                for kind in np.flatnonzero(total > best[i + d + 1]):
-                    best[i + d + 1, kind], back[i + d + 1, kind] = total[kind], (i, int(came[kind]))
-        at, kind, found = n, int(best[n].argmax()), []
+            came, entry = entry.argmax(axis=0).tolist(), entry.max(axis=0)
+            if entry[0] > best[i + 1, 0]:
+                best[i + 1, 0], back[i + 1, 0] = entry[0], (i, came[0])
+            for d, scores in starts.get(i, ()):
+                total = entry[1:] + scores
+                for kind in (np.flatnonzero(total > best[i + d + 1, 1:]) + 1).tolist():
+                    best[i + d + 1, kind], back[i + d + 1, kind] = total[kind - 1], (i, came[kind])
+        ends = best[n] + self.follows[:, 0] * (high < len(region.edges) - 1)
+        at, kind, found = n, int(ends.argmax()), []
         while at:
             start, before = back[at, kind]
             if kind:
-                found.append((KINDS[kind - 1], region.edges[start], region.edges[at]))
+                found.append((KINDS[kind - 1], region.edges[low + start], region.edges[low + at]))
             at, kind = start, before
         return found[::-1]
 
@@ -215,13 +270,17 @@ def labelled_regions(count: int = 300, seed: int = 5) -> list[tuple[str, list[Sp
         country = pick.choice(("+{} ", "+{} ", "+{} ", "")).format(number(pick.randint(1, 2)))
         return f"{country}({number(3)}) {number(3)}-{number(4)}"
 
+    def grouped() -> str:
+        gap = pick.choice("- .")
+        return gap.join((number(3), number(3), number(4)))
+
     def email() -> str:
         at, dot = pick.choice((" [at] ", "(at)", " (at) ", "[at]")), pick.choice((".", " [dot] ", "(dot)"))
         return f"ann.{number(2)}{at}mail{dot}example{dot}com"
 
     def other() -> str:
         return pick.choice((number(pick.randint(1, 12)), number(16), f"20{number(2)}-0{number(1)}-1{number(1)}", f"{number(3)}.{number(2)}",
-                            f"({number(2)})", f"{number(3)} {number(3)} {number(3)}", f"{number(3)}-{number(2)}-{number(4)}"))
+                            f"({number(2)})", f"{number(3)} {number(3)} {number(3)}", f"{number(3)}-{number(2)}-{number(4)}", grouped()))
 
     makers = (("card", card), ("phone", phone), ("email", email), ("ip", lambda: ".".join(str(pick.randint(1, 255)) for _ in range(4))))
     lines = []
@@ -230,6 +289,10 @@ def labelled_regions(count: int = 300, seed: int = 5) -> list[tuple[str, list[Sp
         for _ in range(pick.randint(1, 3)):
             kind, make = pick.choice(makers) if pick.random() < 0.6 else ("", other)
             part = make()
+            # Groups of digits are a phone number only where the line says so.
+            if pick.random() < 0.15:
+                kind, part = "phone", grouped()
+                line += pick.choice(("call ", "tel ", "phone: ", "Tel. ", "mobile "))
             if kind:
                 spans.append((kind, len(line), len(line) + len(part)))
             line += part + pick.choice((" ", " ", " ", ", ", " and "))
@@ -269,15 +332,23 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
             yield start, host.end()
 
 
-def decoded(model: SpanModel, text: str, start: int, end: int, size: int = 2_000, overlap: int = 300) -> Iterator[Span]:
-    """The model's spans in a region of any length, read ``size`` characters at a
-    time. What ends in the last ``overlap`` of them is read again with what follows."""
-    while end - start > size:
-        sure = start + size - overlap
-        spans = list(model.best(Region(text, start, start + size)))
-        late = [s for _, s, e in spans if e > sure]
-        yield from (s for s in spans if s[2] <= sure)
-        start = min([max(start + 1, text.rfind(" ", start, sure) + 1), *late[:1]]) if late or " " in text[start:sure] else sure
+def decoded(model: SpanModel, text: str, start: int, end: int, size: int = 20_000) -> Iterator[Span]:
+    """The model's spans in a region of any length, read about ``size`` characters
+    at a time: the same as if read at once, since it is cut only in plain text."""
+    width = size
+    while end - start > width:
+        region = Region(text, start, start + width)
+        # Candidates that begin later may need tokens beyond the part.
+        sure = len(region.edges) - 2 - MOST_TOKENS
+        for low, high, spans in region.groups():
+            if high >= sure:
+                sure = min(sure, low)
+                break
+            yield from model.best_of(region, low, high, spans)
+        if sure > 0:
+            start, width = region.edges[sure], size
+        else:
+            width *= 2
     yield from model.best(Region(text, start, end))
 
 
