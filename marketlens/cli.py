@@ -25,9 +25,9 @@ if not __package__:
     # Run as a file (spark-submit marketlens/cli.py): make the package importable.
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from marketlens.plans import demography, external, orders, prices, products, report, shop, words
+from marketlens.plans import activity, customers, demography, external, history, orders, prices, products, report, shop, vault, words
 from marketlens.session import apply_settings, scale_settings
-from marketlens.streaming import running
+from marketlens.streaming import closed_months, deliveries, running
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "birth_month_distribution": external.birth_month_distribution_job,
@@ -60,6 +60,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "monthly_city_price_index": prices.monthly_city_price_index_job,
     "price_demography_correlation": report.price_demography_correlation_job,
     "food_delivery_star_schema": orders.food_delivery_star_schema_job,
+    "food_delivery_data_vault": vault.food_delivery_data_vault_job,
+    "dishes_ordered_together": customers.dishes_ordered_together_job,
+    "customer_retention": customers.customer_retention_job,
+    "active_users": activity.active_users_job,
+    "price_at_registration": history.price_at_registration_job,
+    "price_periods": history.price_periods_job,
+    "price_list_changes": history.price_list_changes_job,
+    "price_outliers": prices.price_outliers_job,
+    "user_subtotals": demography.user_subtotals_job,
     "price_stat": report.price_stat_job,
     "price_stat_unrestricted": report.price_stat_unrestricted_job,
     "ok_dem": report.ok_dem_job,
@@ -90,6 +99,8 @@ STREAMS: dict[str, Callable[..., DataFrame]] = {
     "birth_month_stream": running.birth_month_stream_job,
     "price_stat_stream": running.price_stat_stream_job,
     "latest_prices_stream": running.latest_prices_stream_job,
+    "closed_month_prices_stream": closed_months.closed_month_prices_stream_job,
+    "delivery_times_stream": deliveries.delivery_times_stream_job,
 }
 
 # Keyword arguments through which jobs take a folder for their own outputs.

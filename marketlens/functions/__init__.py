@@ -1,6 +1,6 @@
 """Column expressions built only from Spark's own functions (no Python UDFs)."""
 
-from marketlens.functions.dates import age_years, birth_month, epoch_day
+from marketlens.functions.dates import age_years, birth_month, epoch_day, utc_day
 from marketlens.functions.parsing import (
     PRICE_TYPE,
     decimal_comma,
@@ -28,4 +28,5 @@ __all__ = [
     "price_value",
     "shop_id",
     "strip_space",
+    "utc_day",
 ]

@@ -1,4 +1,4 @@
-"""Birth dates held as days since 1970-01-01 (negative before 1970)."""
+"""Dates held as days or milliseconds since 1970-01-01 (negative before 1970)."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from marketlens.functions.rounding import exact_div
 
 _EPOCH = dt.date(1970, 1, 1)
 
+_DAY_MS = 86_400_000
+
 # Days in four years: age is floor(days / 365.25) = floor(4 * days / 1461).
 _FOUR_YEARS = 1461
 
@@ -40,3 +42,8 @@ def age_years(birth_days: Column, as_of: str | dt.date) -> Column:
     quarter_days = (F.lit(epoch_day(as_of)).cast("bigint") - birth_days.cast("bigint")) * 4
     below = quarter_days - F.pmod(quarter_days, F.lit(_FOUR_YEARS))
     return exact_div(below, F.lit(_FOUR_YEARS)).cast("int")
+
+
+def utc_day(epoch_millis: Column) -> Column:
+    """The UTC calendar day of a time in milliseconds, as days since 1970-01-01."""
+    return exact_div(epoch_millis - F.pmod(epoch_millis, F.lit(_DAY_MS)), F.lit(_DAY_MS)).cast("int")

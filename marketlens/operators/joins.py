@@ -10,6 +10,8 @@ per task instead:
    right makes l x r pairs; keys with more than ``pairs_per_task`` are split,
    on the side or sides that hold the rows.
 2. Rows of all other keys, and rows without a partner, are joined as they are.
+   If no key is heavy, that is all. Few heavy keys are sent to all tasks, so
+   that no row is moved only to find out whether its key is one of them.
 3. Rows of split keys are collapsed into distinct rows with a multiplicity,
    in chunks of at most ``chunk_rows`` copies, so a group of identical rows
    becomes many small rows. A hash of their content (deterministic, so that a
@@ -31,6 +33,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.lineage import cut_lineage
 
+#: Up to so many heavy keys, of 24 bytes each beside the key, are sent to all tasks.
+BROADCAST_KEYS = 100_000
+
 _COPIES = "__copies"
 _RCOPIES = "__rcopies"
 _CHUNK = "__chunk"
@@ -98,6 +103,11 @@ def skew_safe_join(
         raise ValueError(f"columns on both sides besides the key: {sorted(clash)}")
 
     heavy = cut_lineage(split_keys(left, right, key, pairs_per_task))
+    heavy_keys = heavy.count()
+    if not heavy_keys:
+        return left.join(right, key, how).select(*lcols, *rcols)
+    if heavy_keys <= BROADCAST_KEYS:
+        heavy = F.broadcast(heavy)
     ltag = left.join(heavy, key, "left")
     rtag = right.select(key, *rcols).join(heavy, key, "left")
     light = F.col(_LSPLITS).isNull()

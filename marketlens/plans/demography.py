@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import age_years, birth_month, exact_div, half_up_mean, half_up_ratio
+from marketlens.functions import age_years, birth_month, half_up_mean, half_up_ratio, utc_day
 from marketlens.operators import arg_least, unpivot_pairs
 from marketlens.plans.common import DEFAULT_AS_OF, DEFAULT_COUNTRY, Tables
 
@@ -291,16 +291,10 @@ def city_crosswalk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_crosswalk(t["cities"], t["city_map"])
 
 
-# Milliseconds in a day: registration times are milliseconds since 1970 (UTC).
-_DAY_MS = 86_400_000
-
-
 def registration_month_distribution(demography: DataFrame) -> DataFrame:
     """Users per calendar month of registration (UTC), NULL times in a NULL
     month. Rows that arrive late keep the month of their own timestamp."""
-    millis = F.col("create_date")
-    whole_days = exact_div(millis - F.pmod(millis, F.lit(_DAY_MS)), F.lit(_DAY_MS))
-    day = F.date_from_unix_date(whole_days.cast("int"))
+    day = F.date_from_unix_date(utc_day(F.col("create_date")))
     return demography.groupBy(
         F.year(day).alias("reg_year"), F.month(day).alias("reg_month")
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -321,3 +315,24 @@ def login_region_distribution_job(
 ) -> DataFrame:
     """Users of one country per login region."""
     return login_region_distribution(_users(Tables(spark, tables_dir), country))
+
+
+def user_subtotals(demography: DataFrame, countries: DataFrame) -> DataFrame:
+    """Users by country name, gender and birth month, with every subtotal.
+
+    by_country, by_gender and by_month say which columns a row is grouped by, and
+    so tell a subtotal from users whose value is NULL (no known country, no
+    birth date). Users are counted once per combination; subtotals add up those counts.
+    """
+    counts = demography.groupBy("id_country", "gender", birth_month(F.col("birth_date")).alias("month")).agg(F.count(F.lit(1)).alias("users"))
+    names = countries.select(F.col("country_id").alias("id_country"), F.col("name").alias("country_name")).distinct()
+    ways = {"by_country": "country_name", "by_gender": "gender", "by_month": "month"}
+    grouped = [(F.grouping(column) == 0).alias(way) for way, column in ways.items()]
+    totals = counts.join(names, "id_country", "left").cube(*ways.values()).agg(*grouped, F.sum("users").alias("user_cnt"))
+    return totals.select(*ways, *ways.values(), "user_cnt")
+
+
+def user_subtotals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by country, gender and birth month with every subtotal."""
+    t = Tables(spark, tables_dir)
+    return user_subtotals(t["demography"], t["countries"])

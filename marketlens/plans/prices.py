@@ -11,7 +11,7 @@ most cities x products rows whatever the size of the survey.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import PRICE_TYPE, half_up_mean, price_value
@@ -383,3 +383,33 @@ def monthly_city_price_index_job(spark: SparkSession, tables_dir: str, base_mont
     """Price level of each survey city per month, and its change since the month before."""
     t = Tables(spark, tables_dir)
     return monthly_city_price_index(t["price_history"], t["watchlist"], base_month)
+
+
+def price_outliers(prices: DataFrame) -> DataFrame:
+    """Survey rows whose price lies more than one and a half times the distance of
+    the quartiles below the lower or above the upper one, for their product and city.
+
+    Quartiles are exact: the least price that a quarter, or three quarters, of the
+    pair's rows don't exceed. They are read off the counts of its different
+    prices, so a pair with many rows is no larger a task than its price range.
+    """
+    rows = prices.dropna(subset=["city_id", "product_id", "price"]).groupBy("city_id", "product_id", "price").agg(F.count(F.lit(1)).alias("rows"))
+    pair = Window.partitionBy("city_id", "product_id")
+    rows = rows.select("*", F.sum("rows").over(pair).alias("total"), F.sum("rows").over(pair.orderBy("price")).alias("up_to"))
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 4 >= F.col("total") * quarters, F.col("price"))).over(pair)
+
+    limits = rows.select("*", quartile(1).alias("lower"), quartile(3).alias("upper"))
+    reach = (F.col("upper") - F.col("lower")) * F.lit("1.5").cast("decimal(2,1)")
+    limits = limits.select(
+        "city_id", "product_id", "price", "rows",
+        (F.col("lower") - reach).cast("decimal(20,3)").alias("low_limit"), (F.col("upper") + reach).cast("decimal(20,3)").alias("high_limit"),
+    )
+    found = limits.where((F.col("price") < F.col("low_limit")) | (F.col("price") > F.col("high_limit")))
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("row", "rows")
+
+
+def price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed prices outside the usual range of their product in their city."""
+    return price_outliers(_prices(spark, tables_dir))

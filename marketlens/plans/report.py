@@ -56,7 +56,7 @@ from marketlens.plans.prices import (
     watchlist_ids,
 )
 from marketlens.plans.products import product_stat
-from marketlens.sources.sinks import add_version, newest_version, read_report, write_report, write_table
+from marketlens.sources.sinks import add_version, newest_version, read_report, store_report, write_report, write_table
 
 PRICE_STAT_SCHEMA = T.StructType(
     [
@@ -187,18 +187,13 @@ def _eligible(t: Tables, partials: DataFrame) -> DataFrame:
     return above_average_pairs(partials.join(watchlist_ids(t["watchlist"]), "product_id", "left_semi"))
 
 
-def _stored(spark: SparkSession, df: DataFrame, out: str, schema: T.StructType, order=None) -> DataFrame:
-    write_report(df, out, order)
-    return read_report(spark, out, schema)
-
-
 def price_stat_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, restrict: bool = True
 ) -> DataFrame:
     """Writes the first report and returns it as stored."""
     t = Tables(spark, tables_dir)
     stats = price_stat(typed_prices(t["prices"]), t["watchlist"], restrict)
-    return _stored(spark, stats, out_dir or work_dir(spark, "price_stat"), PRICE_STAT_SCHEMA)
+    return store_report(stats, out_dir or work_dir(spark, "price_stat"), PRICE_STAT_SCHEMA)
 
 
 def price_stat_unrestricted_job(
@@ -235,7 +230,7 @@ def ok_dem_job(
     """Writes the second report (by user_cnt descending, then city_name) and
     returns it as stored."""
     rows = ok_dem_rows(spark, tables_dir, restrict, country, as_of)
-    return _stored(spark, rows, out_dir or work_dir(spark, "ok_dem"), OK_DEM_SCHEMA, ok_dem_order())
+    return store_report(rows, out_dir or work_dir(spark, "ok_dem"), OK_DEM_SCHEMA, ok_dem_order())
 
 
 def ok_dem_unrestricted_job(
@@ -287,7 +282,7 @@ def product_stat_job(
 ) -> DataFrame:
     """Writes the third report and returns it as stored."""
     rows = product_stat_rows(spark, tables_dir, restrict)
-    return _stored(spark, rows, out_dir or work_dir(spark, "product_stat"), PRODUCT_STAT_SCHEMA)
+    return store_report(rows, out_dir or work_dir(spark, "product_stat"), PRODUCT_STAT_SCHEMA)
 
 
 def product_stat_unrestricted_job(

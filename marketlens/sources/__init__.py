@@ -5,6 +5,7 @@ from marketlens.sources.sinks import (
     add_version,
     newest_version,
     read_report,
+    store_report,
     write_lines,
     write_report,
     write_table,
@@ -33,6 +34,7 @@ __all__ = [
     "read_lines",
     "read_report",
     "read_table",
+    "store_report",
     "table_path",
     "write_lines",
     "write_report",

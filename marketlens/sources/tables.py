@@ -122,6 +122,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("l_shipdate", T.TimestampNTZType()),
         ]
     ),
+    "events": T.StructType(
+        [
+            T.StructField("event_id", T.LongType()),
+            T.StructField("ts", T.TimestampNTZType()),
+            T.StructField("user_id", T.LongType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("props", T.StringType()),
+        ]
+    ),
 }
 
 # How each table is laid out as exported text: ("delimited", separator) for
@@ -144,6 +154,7 @@ TABLE_FORMATS: dict[str, tuple[str, str | None]] = {
     "part": ("delimited", "|"),
     "orders": ("delimited", "|"),
     "lineitem": ("delimited", "|"),
+    "events": ("delimited", "\t"),
 }
 
 

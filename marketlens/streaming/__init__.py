@@ -1,5 +1,7 @@
 """Counts kept up to date while input files keep arriving."""
 
+from marketlens.streaming.closed_months import closed_month_prices_stream
+from marketlens.streaming.deliveries import delivery_times_stream
 from marketlens.streaming.running import (
     birth_month_stream,
     latest_prices_stream,
@@ -12,6 +14,8 @@ from marketlens.streaming.running import (
 
 __all__ = [
     "birth_month_stream",
+    "closed_month_prices_stream",
+    "delivery_times_stream",
     "latest_prices_stream",
     "prefix_count_aggregate",
     "prefix_count_stream",

@@ -6,7 +6,8 @@ aggregate in Spark's state store. The checkpoint folder records which
 files were consumed and the state after each micro-batch, so a stopped job
 resumes without losing or double-counting rows. After every micro-batch
 the complete current result is written to a Parquet table, which is what
-readers query.
+readers query. A run keeps its last results only; those of earlier runs may be
+deleted at any time, except for the newest.
 
 The state holds one row per key: at most 26^3 prefixes, 13 months, one row per
 watchlist product or per product and city, whatever the volume of input.
@@ -14,6 +15,8 @@ watchlist product or per product and city, whatever the volume of input.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +30,12 @@ from marketlens.sources.sinks import add_version, newest_version
 from marketlens.sources.tables import SCHEMAS, TABLE_FORMATS
 
 
-def _source(
+#: A run keeps so many of its results. A reader has until as many more
+#: micro-batches are through to finish with one.
+KEPT_RESULTS = 10
+
+
+def arriving(
     spark: SparkSession, table: str, path: str, files_per_batch: int | None, fmt: str = "parquet"
 ) -> DataFrame:
     """Files of ``table`` arriving in ``path``: Parquet, or with ``fmt='text'``
@@ -53,9 +61,12 @@ def latest(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(newest_version(spark, table_path))
 
 
-def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str):
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        add_version(batch.sparkSession, table_path, batch.write.parquet)
+def _writer(aggregate: DataFrame, table_path: str, checkpoint_path: str, keep: int = KEPT_RESULTS):
+    run = time.time_ns()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Folders of this run only are used again.
+        add_version(batch.sparkSession, table_path, batch.write.mode("overwrite").parquet, name=f"{run}-{batch_id % keep}")
 
     return (
         aggregate.writeStream.outputMode("complete")
@@ -84,7 +95,7 @@ def prefix_count_aggregate(
     spark: SparkSession, source: str, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """The streaming prefix count over book lines arriving in ``source``."""
-    return prefix_count(_source(spark, "corpus", source, files_per_batch, fmt))
+    return prefix_count(arriving(spark, "corpus", source, files_per_batch, fmt))
 
 
 def prefix_count_stream(
@@ -113,7 +124,7 @@ def birth_month_stream(
 ) -> DataFrame:
     """Users per birth month over profile files arriving in ``source``
     (Parquet, or the tab-separated export with ``fmt='text'``)."""
-    profiles = _source(spark, "demography", source, files_per_batch, fmt)
+    profiles = arriving(spark, "demography", source, files_per_batch, fmt)
     months = profiles.groupBy(birth_month(F.col("birth_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -134,7 +145,7 @@ def price_stat_stream(
     """Watchlist price statistics over survey files arriving in ``source``
     (Parquet, or the ``;``-separated export with ``fmt='text'``); the
     watchlist is a fixed table joined to each micro-batch."""
-    survey = _source(spark, "prices", source, files_per_batch, fmt)
+    survey = arriving(spark, "prices", source, files_per_batch, fmt)
     rows = restrict_to_watchlist(typed_prices(survey), watchlist)
     stats = rows.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
@@ -167,7 +178,7 @@ def latest_prices_stream(
     state keeps the greatest (date, observation) of each pair however the rows
     are dealt out over time.
     """
-    history = _source(spark, "price_history", source, files_per_batch, fmt)
+    history = arriving(spark, "price_history", source, files_per_batch, fmt)
     rows = history.withColumn("price", price_value(F.col("price"))).dropna(subset=["city_id", "product_id", "obs_date", "price"])
     newest = rows.groupBy("city_id", "product_id").agg(F.max(F.struct("obs_date", "obs_id", "price")).alias("newest"))
     current = newest.select(

@@ -36,6 +36,7 @@ TABLES = [
     "part",
     "orders",
     "lineitem",
+    "events",
 ]
 
 

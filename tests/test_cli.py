@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 
 from marketlens import cli
+from marketlens.sources import newest_version
 from tests.conftest import data_dir
 
 
@@ -20,7 +21,7 @@ def test_run_stores_result(spark, scratch):
     df = cli.run(spark, "price_stat", tables, scratch + "/report")
     df.write.parquet(scratch + "/result")
     assert spark.read.parquet(scratch + "/result").count() == df.count() > 0
-    assert spark.read.text(scratch + "/report").count() == df.count() + 1
+    assert spark.read.text(newest_version(spark, scratch + "/report")).count() == df.count() + 1
 
 
 def test_jobs_take_tables_folder_first():

@@ -28,5 +28,7 @@ def test_job_runs_on_empty_tables(spark, empty_tables, scratch, job):
         assert sorted(tuple(r) for r in rows) == sorted(
             [(c, None) for c in ("min_age_avg", "max_age_avg", "max_men_share", "max_women_share")]
         )
+    elif job == "food_delivery_data_vault":
+        assert [r.row_cnt for r in rows] == [0] * 11
     else:
         assert rows == []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import demography, external, oracles, orders, prices, products, report, shop, words
+from marketlens.plans import customers, demography, external, history, oracles, orders, prices, products, report, shop, vault, words
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -56,6 +56,14 @@ JOBS = {
     "monthly_city_price_index": prices.monthly_city_price_index_job,
     "price_demography_correlation": report.price_demography_correlation_job,
     "food_delivery_star_schema": orders.food_delivery_star_schema_job,
+    "food_delivery_data_vault": vault.food_delivery_data_vault_job,
+    "dishes_ordered_together": customers.dishes_ordered_together_job,
+    "customer_retention": customers.customer_retention_job,
+    "price_at_registration": history.price_at_registration_job,
+    "price_periods": history.price_periods_job,
+    "price_list_changes": history.price_list_changes_job,
+    "price_outliers": prices.price_outliers_job,
+    "user_subtotals": demography.user_subtotals_job,
 }
 
 SQL = oracles.oracle_queries()

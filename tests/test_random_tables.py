@@ -74,6 +74,7 @@ def dataset(seed: int) -> dict[str, list[tuple]]:
         "part": [(i, "x", "b", "t", 1, 0.0) for i in range(1, 7)],
         "orders": orders,
         "lineitem": lineitem + lineitem[:3],
+        "events": [(i, r.choice([day, None]), pick(5), "view", 1.0, None) for i in range(30)],
         "countries": countries,
         "demography": demography,
         "shop_product": shop_product,
