@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from marketlens.llm.hashing import mix, word_hashes
+from marketlens.llm.hashing import WORD_PATTERN, mix, word_hashes
 from marketlens.llm.tables import with_row_key, without_rows
 
 #: Masks of five words each; "1" marks the words that count.
@@ -156,7 +156,8 @@ def find_leaks(
     block_chars: int = 4_000_000,
 ) -> DataFrame:
     """One row per document and benchmark item that it repeats: ``id_col``,
-    item_id, first_word, words, matched_words, similarity.
+    item_id (benchmark_item_id if the documents' own is called item_id),
+    first_word, words, matched_words, similarity.
 
     An item is repeated when at least ``similarity`` of its words stand in
     the document in their places, or when a stretch of ``least_words`` words
@@ -181,7 +182,9 @@ def find_leaks(
 
     found = None
     for index in _blocks(benchmark, item_id_col, item_text_col, similarity, block_chars):
-        rows = docs.select(F.col(id_col), F.explode(leaks_in(index)).alias("__leak")).select(id_col, "__leak.*")
+        rows = docs.select(F.col(id_col), F.explode(leaks_in(index)).alias("__leak"))
+        names = [id_col, "benchmark_item_id" if id_col == "item_id" else "item_id", *leak.names[1:]]
+        rows = rows.select(id_col, "__leak.*").toDF(*names)
         found = rows if found is None else found.union(rows)
     return found
 
@@ -191,8 +194,16 @@ def drop_leaks(
     benchmark: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
+    item_text_col: str = "text",
+    least_item_words: int = 5,
 ) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark item. Another
-    text under the same id stays."""
+    text under the same id stays.
+
+    Items of fewer than ``least_item_words`` words, such as a name that is the
+    answer to a question, stand in many documents that have nothing to do with
+    the benchmark. They drop none; :func:`find_leaks` reports them.
+    """
+    items = benchmark.where(F.regexp_count(item_text_col, F.lit(WORD_PATTERN)) >= least_item_words)
     rows = with_row_key(docs, id_col, text_col)
-    return without_rows(rows, find_leaks(rows, benchmark, "__row", text_col), "__row").drop("__row")
+    return without_rows(rows, find_leaks(rows, items, "__row", text_col, item_text_col=item_text_col), "__row").drop("__row")

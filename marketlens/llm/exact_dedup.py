@@ -72,9 +72,11 @@ def copy_groups(
     shared = F.coalesce(_bit_is_set(F.col("__bitmap"), (F.col("__bit") % _ROW_BITS).cast("int")), F.lit(False))
     carried = [f"__carry{k}" for k in range(len(carry))]
     # A text that stands alone gets a key of its own, so that such rows spread evenly.
+    # No other has both its length and its group, or it wouldn't stand alone.
+    alone = F.concat_ws(":", F.hex("__group"), F.octet_length("__text"))
     hashed = cut_lineage(
         rows.select(
-            "__id", *carried, F.when(shared, F.sha2("__text", 256)).otherwise(F.hex("__group")).alias("__digest")
+            "__id", *carried, F.when(shared, F.sha2("__text", 256)).otherwise(alone).alias("__digest")
         )
     )
     # Stored, so that the join shuffles both sides anew and Spark can split a large group's rows.

@@ -12,8 +12,12 @@ PIECE_CHARS = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# ASCII letters and digits, and every byte of a longer UTF-8 sequence.
-_IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+#: The words that :func:`word_hashes` hashes, as a regular expression.
+WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+# ASCII letters and digits, and every byte of a longer UTF-8 sequence, are of
+# words (1); control characters and space of nothing (0); all others are signs (2).
+_KIND = np.array([1 if chr(b).isalnum() or b >= 128 else 2 * (b > 32) for b in range(256)], np.uint8)
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -36,13 +40,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _hash_piece(text: str, stems: Sequence[int]) -> np.ndarray:
+def _hash_piece(text: str, stems: Sequence[int], signs: bool) -> np.ndarray:
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    edges = np.concatenate([[0] * bool(inside[0]), edges, [len(data)] * bool(inside[-1])]).astype(np.int64)
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    if not len(starts):
+    kind = _KIND[data]
+    inside = kind > 0 if signs else kind == 1
+    kind = kind * inside
+    edges = np.concatenate([[0], np.flatnonzero(kind[1:] != kind[:-1]) + 1, [len(data)]])
+    lengths = np.diff(edges)[inside[edges[:-1]]]
+    if not len(lengths):
         return np.zeros(0, np.uint64)
     powers = np.cumprod(np.full(lengths.max(), _MULTIPLIER))
     letters = data[inside].astype(np.uint64) + np.uint64(1)
@@ -50,7 +55,7 @@ def _hash_piece(text: str, stems: Sequence[int]) -> np.ndarray:
     offsets = np.arange(len(letters)) - np.repeat(first, lengths)
     terms = letters * powers[offsets]
     found = [np.add.reduceat(terms, first)]
-    total, last = np.zeros(len(starts), np.uint64), len(terms) - 1
+    total, last = np.zeros(len(lengths), np.uint64), len(terms) - 1
     for k in range(max(stems, default=0)):
         total = total + np.where(lengths > k, terms[np.minimum(first + k, last)], 0).astype(np.uint64)
         if k + 1 in stems:
@@ -58,14 +63,15 @@ def _hash_piece(text: str, stems: Sequence[int]) -> np.ndarray:
     return mix(np.concatenate(found))
 
 
-def word_hashes(text: str | None, stems: Sequence[int] = ()) -> np.ndarray:
+def word_hashes(text: str | None, stems: Sequence[int] = (), signs: bool = False) -> np.ndarray:
     """One hash per word of the lower-cased text, in order.
 
     A word is a run of letters and digits of any alphabet. For each length in
-    ``stems``, the hashes of the words' first so many bytes follow. Null and
-    empty texts have no words.
+    ``stems``, the hashes of the words' first so many bytes follow. With
+    ``signs``, runs of punctuation and other ASCII signs are words, too. Null
+    and empty texts have no words.
     """
     if not text:
         return np.zeros(0, np.uint64)
-    found = [_hash_piece(piece, stems) for piece in pieces(text) if piece]
+    found = [_hash_piece(piece, stems, signs) for piece in pieces(text) if piece]
     return found[0] if len(found) == 1 else np.concatenate(found)

@@ -2,8 +2,8 @@
 
 Every element that holds text or such elements is a node, either content or
 not. A node's own look (tag, words in its class and id, share of link text,
-length) speaks for one of the two, and so does its parent's state: content
-mostly lies within content. Messages passed from the leaves to the root and
+length, how much of the page's prose stands directly in it) speaks for one of the
+two, and so does its parent's state: content mostly lies within content. Messages passed from the leaves to the root and
 back (the sum-product algorithm) give each node's probability given the whole
 page. The weights are learned from labelled pages.
 """
@@ -34,6 +34,12 @@ INLINE = {
 # An open element of these kinds ends where one of its followers starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
+# Elements whose text is prose of the element around them.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "figure"}
+
+# Elements whose tag says that they are something apart from what is around them.
+APART = {"address", "article", "aside", "dialog", "footer", "form", "header", "main", "menu", "nav"}
+
 # Words in the class or id of elements, for the pages to learn from.
 CONTENT_NAMES = "article body content copy entry main page post prose story text".split()
 OTHER_NAMES = """
@@ -52,6 +58,7 @@ class Node:
     label: int | None = None
     chars: int = 0
     link_chars: int = 0
+    telling: bool = False
 
 
 class Page(HTMLParser):
@@ -89,15 +96,18 @@ class Page(HTMLParser):
             return
         self._end_block()
         self._in_link = False
+        named = dict(attrs)
+        names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
+        label = named.get("data-content")
+        label = int(label) if label in ("0", "1") else None
         if tag in ("html", "body", "hr"):
+            if tag == "body" and label is not None:
+                self.nodes[0].label = label
             return
         while (top := self.nodes[self._open[-1]].tag) == "p" or tag in ENDED_BY.get(top, ()):
             self._open_tags[top] -= 1
             self._open.pop()
-        named = dict(attrs)
-        names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        label = named.get("data-content")
-        self.nodes.append(Node(tag, self._open[-1], names, int(label) if label in ("0", "1") else None))
+        self.nodes.append(Node(tag, self._open[-1], names, label))
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
@@ -135,14 +145,23 @@ class Page(HTMLParser):
 
 
 def _features(page: Page) -> list[list[str]]:
-    """What each node looks like; lengths and links count all within it."""
+    """What each node looks like; lengths and links count all within it. Marks
+    nodes as telling whose tag, names or links say what they are."""
     chars, links = [x.chars for x in page.nodes], [x.link_chars for x in page.nodes]
+    prose = [x.chars - x.link_chars for x in page.nodes]
     for k in range(len(page.nodes) - 1, 0, -1):
-        chars[page.nodes[k].parent] += chars[k]
-        links[page.nodes[k].parent] += links[k]
-    looks = [["tag html"]]
-    for node, size, linked in zip(page.nodes[1:], chars[1:], links[1:]):
-        look = ["any", f"tag {node.tag}", f"digits {min(3, len(str(size)))}", f"links {math.ceil(3 * linked / max(1, size))}"]
+        parent = page.nodes[k].parent
+        chars[parent] += chars[k]
+        links[parent] += links[k]
+        if page.nodes[k].tag in PROSE:
+            prose[parent] += chars[k] - links[k]
+    whole = max(1, chars[0] - links[0])
+    # Of the page as a whole, only prose that stands in no other element speaks for content.
+    looks = [["page", f"page prose {math.ceil(6 * prose[0] / whole)}"]]
+    for node, size, linked, direct in zip(page.nodes[1:], chars[1:], links[1:], prose[1:]):
+        node.telling = bool(node.names.strip()) or node.tag in APART or 2 * linked > size
+        look = ["any", f"tag {node.tag}", f"digits {min(4, len(str(size)))}", f"links {math.ceil(3 * linked / max(1, size))}"]
+        look.append(f"{'part' if node.tag in PROSE else 'prose'} {math.ceil(4 * direct / whole)}")
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", node.names).lower()) if node.names else ()
         looks.append(look + [f"name {w}" for w in dict.fromkeys(words)])
     return looks
@@ -159,15 +178,14 @@ def _chance(x: float) -> float:
 @dataclass
 class TreeModel:
     """Weights for being content, by feature, and by the parent's state: "within
-    content" and "within other", learned apart for elements with and without
-    a class, id or role."""
+    content" and "within other", learned apart for telling nodes, which often
+    differ from their parent, and all others."""
 
     weights: dict[str, float] = field(default_factory=dict)
 
     def edge(self, node: Node) -> tuple[float, float]:
         """The chances of being content within content and within other, looks aside."""
-        named = bool(node.names.strip())
-        within = (self.weights.get(f"within {parent} {named}", 0.0) for parent in ("content", "other"))
+        within = (self.weights.get(f"within {parent} {node.telling}", 0.0) for parent in ("content", "other"))
         return tuple(_chance(w) for w in within)
 
     def marginals(self, page: Page, looks: list[list[str]]) -> tuple[list[float], list[float]]:
@@ -223,11 +241,10 @@ def train(pages: list[str], passes: int = 12, rate: float = 0.3, penalty: float
                     (inside, outside), free = model.edge(node), _chance(above[k])
                     parent, known_parent = _chance(belief[node.parent]), page.nodes[node.parent].label
                     both = chance * free * inside / (free * inside + (1 - free) * outside)
-                    named = bool(node.names.strip())
                     seen = known_parent * (node.label - inside) - (both - parent * inside)
-                    slope[f"within content {named}"] = slope.get(f"within content {named}", 0.0) + seen
+                    slope[f"within content {node.telling}"] = slope.get(f"within content {node.telling}", 0.0) + seen
                     seen = (1 - known_parent) * (node.label - outside) - (chance - both - (1 - parent) * outside)
-                    slope[f"within other {named}"] = slope.get(f"within other {named}", 0.0) + seen
+                    slope[f"within other {node.telling}"] = slope.get(f"within other {node.telling}", 0.0) + seen
             for f, s in slope.items():
                 s -= penalty * model.weights.get(f, 0.0)
                 squares[f] = squares.get(f, 1.0) + s * s
@@ -235,10 +252,11 @@ def train(pages: list[str], passes: int = 12, rate: float = 0.3, penalty: float
     return model
 
 
-def labelled_pages(count: int = 400, seed: int = 11) -> list[str]:
+def labelled_pages(count: int = 500, seed: int = 11) -> list[str]:
     """Pages made up to learn from, in the usual layouts: an article of
     paragraphs, lists and tables among menus, notices, adverts, forms,
-    comments and other matter, some of it within the article."""
+    comments and other matter, some of it within the article. In some pages nothing
+    but its prose tells the article from the rest."""
     pick = random.Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -261,6 +279,13 @@ def labelled_pages(count: int = 400, seed: int = 11) -> list[str]:
         body = prose(0.5) if tag == "p" else inner(pick.choice((0.0, 0.3, 0.9)), 1)
         return f'<{tag} data-content="0" class="{name}">{body}</{tag}>'
 
+    def links() -> str:
+        """A menu that only its links give away."""
+        tag = pick.choice(("ul", "div", "p", "td"))
+        items = "".join(f"<li><a>{words(1, 3)}</a></li>" if tag == "ul" else f"<a>{words(1, 3)}</a> | " for _ in range(pick.randint(2, 9)))
+        found = f'<{tag} data-content="0">{items}</{tag}>'
+        return f"<table><tr>{found}</table>" if tag == "td" else found
+
     def article() -> str:
         tag = pick.choice(("article", "article", "main", "div", "section"))
         name = "" if tag in ("article", "main") and pick.random() < 0.6 else pick.choice(CONTENT_NAMES)
@@ -272,7 +297,22 @@ def labelled_pages(count: int = 400, seed: int = 11) -> list[str]:
     def around() -> str:
         return "".join(other() for _ in range(pick.randint(0, 4)))
 
-    return [f"<body>{around()}{article()}{around()}</body>" for _ in range(count)]
+    def plain() -> str:
+        """A page whose article has no telling name or tag, or stands in the body itself."""
+        text = f"<h1>{words(2, 12)}</h1>" * (pick.random() < 0.7)
+        gap = pick.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br><br>"))
+        text += "".join(gap.format(words(15, 120)) for _ in range(pick.randint(2, 8)))
+        before, after = ("".join(pick.choice((other, links))() for _ in range(pick.randint(0, 2))) for _ in range(2))
+        way = pick.choice(("body", "body", "div", "section", "td", "nested"))
+        if way == "body":
+            return f'<body data-content="1">{before}{text}{after}</body>'
+        if way == "td":
+            return f'<body>{before}<table><tr><td data-content="1">{text}</td></tr></table>{after}</body>'
+        tag = "div" if way == "nested" else way
+        found = f'<{tag} data-content="1">{text}</{tag}>'
+        return f"<body>{before}<div>{found}{after}</div></body>" if way == "nested" else f"<body>{before}{found}{after}</body>"
+
+    return [plain() if pick.random() < 0.5 else f"<body>{around()}{article()}{around()}</body>" for _ in range(count)]
 
 
 @functools.cache

@@ -20,6 +20,7 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, max_rows: in
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~held_out(id_col))
     known = known.groupBy(F.col(id_col).alias("__labelled")).agg(F.max(label_col).alias("__label"))
     share = min(1.0, max_rows / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("__labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # In steps so fine that some rows are picked from any number.
+    picked = known.where(F.pmod(F.xxhash64("__labelled"), F.lit(1 << 52)) < int(share * (1 << 52)))
     # Ordered, so that each run gets the same rows.
     return picked.orderBy("__labelled").limit(max_rows)

@@ -35,7 +35,7 @@ _TOTALS = "block int, range int, background binary, target binary, vocabulary lo
 
 def word_and_pair_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's words, which are odd, and of its pairs of neighbours, which are even."""
-    words = word_hashes(text)
+    words = word_hashes(text, signs=True)
     pairs = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
     return words | np.uint64(1), pairs & ~np.uint64(1)
 
@@ -126,9 +126,8 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 def score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
     """The losses of a block's documents.
 
-    A document of the target is scored without its own words and pairs in the
-    target's counts, so that it isn't close to the target because it is part
-    of it.
+    Each document is scored without its own words and pairs in either model, so
+    that it isn't close to a corpus because it is part of it.
     """
     docs, texts, own = _read_block(rows)
     _, place = np.unique(_joined(k for both in texts for k in both), return_inverse=True)
@@ -143,11 +142,9 @@ def score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
         if not n:
             found.append((0, None, None))
             continue
-        one, two = target[word], target[pair]
-        if mine:
-            one, two = one - _times(word), two - _times(pair)
-        target_loss = _loss(one, two, target_total - n * mine, vocabulary)
-        found.append((n, target_loss, _loss(background[word], background[pair], total, vocabulary)))
+        own_words, own_pairs = _times(word), _times(pair)
+        target_loss = _loss(target[word] - own_words * mine, target[pair] - own_pairs * mine, target_total - n * mine, vocabulary)
+        found.append((n, target_loss, _loss(background[word] - own_words, background[pair] - own_pairs, total - n, vocabulary)))
     kinds = {"words": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64()}
     return pa.table({"id": docs["id"]} | {n: pa.array([r[k] for r in found], t) for k, (n, t) in enumerate(kinds.items())})
 

@@ -74,10 +74,10 @@ def fit(
 
     ``rows`` has each text's distinct terms. Terms that occur in toxic and other rows about as often as chance has it
     are left out: those whose log-likelihood ratio is below ``evidence``. This
-    keeps the many rare words of a long text from adding up. Without rows the
-    model gives 0.5 for every text.
+    keeps the many rare words of a long text from adding up. Without rows
+    nothing is known to be toxic, and the model gives about 0 for every text.
     """
-    model = FactorizationMachine(0.0, np.zeros(TERMS, np.float32), np.zeros((TERMS, width), np.float32))
+    model = FactorizationMachine(-30.0, np.zeros(TERMS, np.float32), np.zeros((TERMS, width), np.float32))
     if not rows:
         return model
     used = np.flatnonzero(_evidence(rows, toxic) >= evidence)
@@ -153,7 +153,7 @@ def score_documents(
 ) -> DataFrame:
     """One row per document: ``id_col``, held_out, score and predicted (1 from
     ``threshold`` on). Rows that repeat are scored alike; an empty table gives
-    an empty result."""
+    an empty result. Without labels no document is toxic."""
     score = toxicity(train(docs, labels, id_col, text_col), F.col(text_col))
     scored = docs.select(F.col(id_col), held_out(id_col).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -162,5 +162,5 @@ def score_documents(
 def drop_toxic(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more."""
+    """``docs`` without the rows that score ``threshold`` or more; without labels all stay."""
     return docs.where(toxicity(train(docs, labels, id_col, text_col), F.col(text_col)) < threshold)

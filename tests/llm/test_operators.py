@@ -92,6 +92,51 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, tables):
             assert kept.count() <= 2 * max(1, len(rows)), name
 
 
+def test_stages_keep_clean_rows_whatever_is_missing(spark, tables, tmp_path):
+    """Made up: no labels, and a benchmark whose only answer is one word."""
+    docs = documents(spark, [(i, f"{prose(i)} Paris {prose(i + 50)}", "a") for i in range(30)])
+    folder = str(tmp_path)
+    spark.read.parquet(f"{tables}/labels.parquet").limit(0).write.parquet(f"{folder}/labels.parquet")
+    bench = spark.createDataFrame([(1, "Paris"), (2, prose(3, 20))], "item_id int, text string")
+    bench.write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.without_toxic(spark, docs, folder).count() == 30
+    assert corpus_pipeline.without_benchmark(spark, docs, folder).where("doc_id != 3").count() == 29
+    assert decontamination.find_leaks(docs, bench).where("item_id = 1").count() == 30
+
+
+def test_a_named_run_goes_on_where_it_stopped(spark, tables, tmp_path, monkeypatch):
+    rows = documents(spark, [(i, prose(i % 20), "ab"[i % 2]) for i in range(40)])
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    for name, count in (("labels", 0), ("benchmark", 3)):
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(count).write.parquet(f"{tmp_path}/{name}.parquet")
+    ran, fails = [], [True]
+
+    def noted(name, stage):
+        def run(spark, docs, folder):
+            ran.append(name)
+            if name == "near copies" and fails:
+                raise RuntimeError("stopped for the test")
+            return stage(spark, docs, folder)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noted(name, stage)) for name, stage in corpus_pipeline.STAGES])
+    run = f"test-{tmp_path.name}-{random.random()}"
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), run)
+    fails.clear()
+    ran.clear()
+    # The first of them repeats the benchmark.
+    assert corpus_pipeline.run(spark, str(tmp_path), run).count() == 19
+    assert ran == ["near copies", "benchmark passages", "mix of sources"]
+
+
+def test_item_ids_of_documents_and_benchmark_are_kept_apart(spark):
+    docs = spark.createDataFrame([(7, prose(5))], "item_id int, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, prose(5))], "item_id int, text string"), "item_id")
+    assert [(r.item_id, r.benchmark_item_id) for r in found.collect()] == [(7, 1)]
+
+
 def test_stages_keep_one_of_each_group(spark, tables):
     rows = [(i, prose(i % 4), "a") for i in range(12)] + [(3, prose(3), "a")]
     kept = corpus_pipeline.without_copies(spark, documents(spark, rows), tables)
@@ -286,6 +331,50 @@ def test_page_text_of_a_whole_page():
     assert model.text("<div>" * 20_000) == ""
 
 
+SENTENCES = [" ".join(f"Sentence {k} of part {j} tells of the town and its people." for j in range(8)) for k in range(4)]
+PARAGRAPHS = "".join(f"<p>{t}</p>" for t in SENTENCES)
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/us">About us</a></li><li><a href="/c">Contact</a></li></ul>'
+FOOT = "<footer>Copyright 2020 Example Ltd. All rights reserved.</footer>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><body>{PARAGRAPHS}</body></html>",
+    f"<body>{MENU}{PARAGRAPHS}{FOOT}</body>",
+    f"<body><div>{PARAGRAPHS}</div></body>",
+    f"<body><div>{MENU}</div><div>{PARAGRAPHS}</div><div class=footer>Copyright 2020</div></body>",
+    f"<body><section>{PARAGRAPHS}</section></body>",
+    f"<body><table><tr><td>{MENU}</td><td>{PARAGRAPHS}</td></tr></table>{FOOT}</body>",
+    f'<body><nav>{MENU}</nav><div class="entry-content">{PARAGRAPHS}</div>{FOOT}</body>',
+    f'<body><div id="page"><div id="top">{MENU}</div><div><div>{PARAGRAPHS}</div></div></div>{FOOT}</body>',
+])
+def test_articles_in_plain_layouts(page):
+    assert html_text.default_model().text(page) == "\n".join(SENTENCES)
+
+
+def test_odd_markup_stops_no_job(spark):
+    pages = [f"<body><![foo[x]]><![if IE]><article>{PARAGRAPHS}</article>", "<![", "<div>" * 20_000 + "</p>" * 20_000 + "</ul>" * 20_000]
+    table = spark.createDataFrame([(k, p) for k, p in enumerate(pages)], "page_id int, html string")
+    found = dict(table.select("page_id", html_text.main_text(F.col("html"))).collect())
+    assert found[0] == "\n".join(SENTENCES) and found[2] == ""
+
+
+def test_long_numbers_stop_no_job(spark):
+    texts = ["0" * 5000 + ".1.1.1", " ".join(str(k * 7919) for k in range(20_000)), "Call 555-123-4567 or tel 726 555 7857"]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.found for r in table.select("doc_id", pii.find_private(F.col("text")).alias("found")).collect()}
+    assert [(s.kind, s.start, s.end) for s in found[0].base] == [("ip", 0, 5006)]
+    assert [(s.kind, texts[2][s.start : s.end]) for s in found[2].added] == [("phone", "555-123-4567"), ("phone", "726 555 7857")]
+
+
+def test_a_region_read_in_parts_gives_the_same_spans():
+    """All numbers are made up for the test."""
+    model = pii.default_model()
+    text = " ".join(line for line, _ in pii.labelled_regions(60, seed=12))
+    text = "".join(c if c in "0123456789 +().-" else " " for c in text)
+    whole = list(pii.decoded(model, text, 0, len(text), size=10**9))
+    assert whole and list(pii.decoded(model, text, 0, len(text), size=200)) == whole
+
+
 def test_personal_data_patterns_and_model():
     """All names and numbers are made up for the test."""
     text = "x a.b@c.example.com, 10.0.0.1 and 300.1.1.1; +1 (726) 555-7857 4325404893167225. Ann (at) mail (dot) com"
@@ -350,7 +439,7 @@ def test_losses_are_those_of_exact_counts(spark):
     for r in scored:
         words = split[r.doc_id]
         assert r.words == len(words)
-        assert r.background_loss == pytest.approx(loss(words, split.values()))
+        assert r.background_loss == pytest.approx(loss(words, [w for i, w in split.items() if i != r.doc_id]))
         assert r.target_loss == pytest.approx(loss(words, [split[i] for i in target - {r.doc_id}]))
 
 
