@@ -1,8 +1,8 @@
 """From raw documents to a training mix: toxic documents, copies, near copies
 and benchmark passages go, and what is left is mixed from its sources.
 
-Each stage works on all that the one before kept and is written as Parquet,
-so a stopped run resumes from the last stage written.
+Each stage works on all that the one before kept and is written as Parquet. A
+run that was given a name and stopped goes on after the last stage written.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import curriculum, decontamination, exact_dedup, simhash, toxicity
 from marketlens.llm.tables import table
+from marketlens.sources import add_version, newest_version
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,19 +50,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, name: str = "") -> DataFrame:
     """Applies all stages to the documents of a folder of tables.
 
     Each stage is stored under the shared folder named by
-    ``spark.checkpoint.dir`` and read back for the next.
+    ``spark.checkpoint.dir`` and read back for the next. Stages that an earlier
+    run of this ``name`` completed over the same folder are not run again.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a shared folder")
-    folder = f"{shared.rstrip('/')}/corpus_pipeline/{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/corpus_pipeline/{name or uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        stored = newest_version(spark, path, sf_dir) if name else None
+        stored = stored or add_version(spark, path, stage(spark, docs, sf_dir).write.parquet, sf_dir)
+        docs = spark.read.parquet(stored)
     return docs
