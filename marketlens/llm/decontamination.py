@@ -29,6 +29,12 @@ from marketlens.llm.tables import with_row_key, without_rows
 SEEDS = ("11111", "1101011", "111000101", "1010110001")
 
 
+# So many hits are looked at together.
+_HITS = 1 << 20
+# Keeps places before a document's first word above zero.
+_SHIFT = 1 << 31
+
+
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """One hash for each place where the mask fits into the words."""
     places = len(words) - len(mask) + 1
@@ -81,24 +87,31 @@ class SeedIndex:
             index.places.append(np.array(places, np.int64).reshape(-1, 2)[order])
         return index
 
-    def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, place in the document of the item's first word) of every hit."""
-        found = set()
+    def alignments(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, place in the document of the item's first word) of every hit, by item and place."""
+        found = [np.zeros(0, np.int64)]
         for mask, hashes, places in zip(self.masks, self.hashes, self.places):
             own = seed_hashes(words, mask)
             if not len(own) or not len(hashes):
                 continue
             first = np.searchsorted(hashes, own)
             hits = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == own)
-            last = np.searchsorted(hashes, own[hits], side="right")
-            for at, low, high in zip(hits.tolist(), first[hits].tolist(), last.tolist()):
-                found.update((item, at - place) for item, place in places[low:high].tolist())
-        return found
+            first, counts = first[hits], np.searchsorted(hashes, own[hits], side="right") - first[hits]
+            # A phrase that repeats on both sides hits many times, mostly with the same alignments.
+            for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(np.cumsum(counts) // _HITS)) + 1):
+                ends = np.cumsum(counts[part])
+                if not len(part):
+                    continue
+                place = np.arange(ends[-1]) + np.repeat(first[part] - ends + counts[part], counts[part])
+                item, within = places[place].T
+                found.append(np.unique((item << 32) + np.repeat(hits[part], counts[part]) - within + _SHIFT))
+        for key in np.unique(np.concatenate(found)).tolist():
+            yield key >> 32, (key & 0xFFFFFFFF) - _SHIFT
 
     def leaks(self, text: str | None, similarity: float, least_words: int) -> list[dict]:
         words = word_hashes(text)
         best: dict[int, dict] = {}
-        for item, shift in sorted(self.alignments(words)):
+        for item, shift in self.alignments(words):
             known = self.words[item]
             low, high = max(0, -shift), min(len(known), len(words) - shift)
             same = words[low + shift : high + shift] == known[low:high]

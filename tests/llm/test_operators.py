@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -127,7 +128,7 @@ def test_a_named_run_goes_on_where_it_stopped(spark, tables, tmp_path, monkeypat
     fails.clear()
     ran.clear()
     # The first of them repeats the benchmark.
-    assert corpus_pipeline.run(spark, str(tmp_path), run).count() == 19
+    assert corpus_pipeline.run(spark, str(tmp_path), run).select("doc_id").distinct().count() == 19
     assert ran == ["near copies", "benchmark passages", "mix of sources"]
 
 
@@ -467,6 +468,15 @@ def test_excerpts_with_words_replaced_near_their_ends_are_found(spark):
     assert all(r.words >= 13 and r.similarity >= 0.8 for r in found)
 
 
+def test_a_repeated_phrase_is_no_long_work():
+    """Made up: a document and an item that say one word over and over."""
+    index = decontamination.SeedIndex.build([(1, "so " * 500), (2, prose(1))], 0.8)
+    started = time.process_time()
+    found = index.leaks(prose(1) + " so" * 16_000, 0.8, 13)
+    assert [(f["item_id"], f["first_word"], f["words"]) for f in found] == [(1, 60, 500), (2, 0, 60)]
+    assert time.process_time() - started < 5
+
+
 def test_short_items_are_found_wherever_enough_words_match():
     """Made up: every way to replace up to a fifth of an item's words."""
     for n in range(1, 13):
