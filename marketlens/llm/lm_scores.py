@@ -155,7 +155,7 @@ def cross_entropy_difference(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    block_chars: int = 1 << 23,
+    block_chars: int = 6 << 20,
 ) -> DataFrame:
     """One row per document: ``id_col``, words, target_loss, background_loss
     and difference (the first less the second).
