@@ -25,7 +25,7 @@ if not __package__:
     # Run as a file (spark-submit marketlens/cli.py): make the package importable.
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from marketlens.plans import activity, customers, demography, external, history, orders, prices, products, report, shop, vault, words
+from marketlens.plans import activity, customers, demography, external, forecast, history, orders, prices, products, report, shop, vault, words
 from marketlens.session import apply_settings, scale_settings
 from marketlens.streaming import closed_months, deliveries, running
 
@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "price_at_registration": history.price_at_registration_job,
     "price_periods": history.price_periods_job,
     "price_list_changes": history.price_list_changes_job,
+    "price_forecast": forecast.price_forecast_job,
     "price_outliers": prices.price_outliers_job,
     "user_subtotals": demography.user_subtotals_job,
     "price_stat": report.price_stat_job,
