@@ -226,7 +226,7 @@ def repair_conversations(
     seen = F.row_number().over(Window.partitionBy("id", "role", "text").orderBy(F.col("turn").asc_nulls_first()))
     # One exchange by id serves the window, too.
     said = said.repartition("id").withColumn("repeated", seen > 1)
-    said = said.sortWithinPartitions("id", F.col("turn").asc_nulls_first(), "role", "text")
+    said = said.sortWithinPartitions("id", F.col("turn").asc_nulls_first(), "role", "text", "repeated")
     schema = T.StructType([said.schema["id"]]).add("step", "long").add("edit", "string").add("turn", "long")
     schema = schema.add("old_role", "string").add("fault", "string").add("role", "string").add("text", "string")
     arrow = _arrow(schema)
