@@ -65,10 +65,11 @@ def _dealt(df: DataFrame, cols: list[str], own: tuple[str, str], other: tuple[st
 def split_keys(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
     """Keys that make more than ``pairs_per_task`` pairs, with the number of
     splits of either side that keeps each combination near that many."""
-    lrows = left.groupBy(key).agg(F.count(F.lit(1)).alias("__l"))
-    rrows = right.groupBy(key).agg(F.count(F.lit(1)).alias("__r"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = left.select(key, one.alias("__l"), none.alias("__r")).union(right.select(key, none, one))
+    counted = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
     pairs = F.col("__l").cast("double") * F.col("__r")
-    heavy = lrows.join(rrows, key).where(pairs > pairs_per_task)
+    heavy = counted.where(pairs > pairs_per_task)
     heavy = heavy.withColumn(_RSPLITS, F.ceil(F.col("__r") / F.lit(math.sqrt(pairs_per_task))))
     lsplits = F.ceil(pairs / F.lit(float(pairs_per_task)) / F.col(_RSPLITS))
     return heavy.select(key, lsplits.cast("long").alias(_LSPLITS), F.col(_RSPLITS).cast("long"))
@@ -102,12 +103,14 @@ def skew_safe_join(
     if clash:
         raise ValueError(f"columns on both sides besides the key: {sorted(clash)}")
 
-    heavy = cut_lineage(split_keys(left, right, key, pairs_per_task))
-    heavy_keys = heavy.count()
-    if not heavy_keys:
+    heavy = split_keys(left, right, key, pairs_per_task)
+    found = heavy.limit(BROADCAST_KEYS + 1).collect()
+    if not found:
         return left.join(right, key, how).select(*lcols, *rcols)
-    if heavy_keys <= BROADCAST_KEYS:
-        heavy = F.broadcast(heavy)
+    if len(found) <= BROADCAST_KEYS:
+        heavy = F.broadcast(heavy.sparkSession.createDataFrame(found, heavy.schema))
+    else:
+        heavy = cut_lineage(heavy)
     ltag = left.join(heavy, key, "left")
     rtag = right.select(key, *rcols).join(heavy, key, "left")
     light = F.col(_LSPLITS).isNull()
