@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import cut_lineage, skew_safe_join
 from marketlens.plans.common import Tables
 
+#: About so many ordered dishes, and pairs of them, are given to one task.
+ROWS_PER_TASK = 500_000
+PAIRS_PER_TASK = 1_000_000
+
 
 def dishes_ordered_together(lineitem: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of dishes that at least ``min_orders`` orders hold together, and how
@@ -15,15 +21,29 @@ def dishes_ordered_together(lineitem: DataFrame, min_orders: int = 2) -> DataFra
 
     A pair can't be more frequent than either of its dishes, so rarer dishes
     are left out before pairs are made, and then orders with one dish left. An
-    order with very many dishes is split over tasks by the join.
+    order with very many dishes is split over tasks by the join. More orders make
+    more partitions, not larger ones; only those in which pairs are counted are
+    sized by Spark.
     """
-    held = lineitem.select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("dish")).where("dish IS NOT NULL").distinct()
-    held = cut_lineage(held)
+    held = lineitem.select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("dish")).where("dish IS NOT NULL")
+    tasks = math.ceil(held.count() / ROWS_PER_TASK) or 1
+    held = cut_lineage(held.repartition(tasks, "order_id", "dish").distinct())
     orders = held.select("order_id").distinct().count()
     dishes = held.groupBy("dish").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-    frequent = held.join(dishes.select("dish"), "dish", "left_semi")
-    frequent = frequent.join(frequent.groupBy("order_id").count().where("count > 1"), "order_id", "left_semi")
-    pairs = skew_safe_join(frequent.withColumnRenamed("dish", "dish_a"), frequent.withColumnRenamed("dish", "dish_b"), "order_id")
+    # A hash join keeps only its smaller side in memory, a sort would keep both.
+    frequent = held.join(dishes.select("dish").hint("shuffle_hash"), "dish", "left_semi")
+    frequent = cut_lineage(frequent.repartition(tasks, "order_id", "dish"))
+    sizes = frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    frequent = cut_lineage(frequent.join(sizes.hint("shuffle_hash"), "order_id"))
+    # Each dish makes as many pairs as its order has dishes; larger orders are split.
+    expected = frequent.where(F.col("size") <= math.isqrt(PAIRS_PER_TASK)).agg(F.sum("size")).first()[0] or 1
+    pairs = skew_safe_join(
+        frequent.select("order_id", F.col("dish").alias("dish_a")),
+        frequent.select("order_id", F.col("dish").alias("dish_b")),
+        "order_id",
+        pairs_per_task=PAIRS_PER_TASK,
+        partitions=math.ceil(expected / PAIRS_PER_TASK),
+    )
     pairs = pairs.where("dish_a < dish_b").groupBy("dish_a", "dish_b").agg(F.count(F.lit(1)).alias("order_cnt")).where(F.col("order_cnt") >= min_orders)
     for side in ("a", "b"):
         pairs = pairs.join(dishes.select(F.col("dish").alias(f"dish_{side}"), F.col("orders").alias(f"orders_{side}")), f"dish_{side}")
