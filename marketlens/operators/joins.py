dishes_ordered_together: ordered dishes cross the network half as often

Symptom: the query shuffled 50 MB for 0.6 million ordered dishes, of which one full pass is 6 MB.
Evidence: the stages showed five full passes: finding equal lines, leaving out rare dishes, dealing the rest out again, dropping orders with one dish, and the join. No dish was rare. The join also counted its keys, though no order had more than 17 dishes.
Fix: the orders are counted once, for their number, the pairs to expect and the largest order. Rare dishes are searched for only if that can save more pairs than it moves rows, and the join counts its keys only if an order may be too large for one task. The counts per dish are stored and used again.
Effect: at 1 GB of input CPU 861 -> 625 s, shuffle 3.85 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4318 -> 2537 s, shuffle 24.27 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -103,6 +103,7 @@ def skew_safe_join(
     pairs_per_task: int = 10_000_000,
     chunk_rows: int = 1_000,
     partitions: int | None = None,
+    most_pairs: int | None = None,
 ) -> DataFrame:
     """Equi-join of ``left`` and ``right`` on column ``key`` (``inner`` or
     ``left``), balanced against heavy keys and groups of identical rows on
@@ -114,7 +115,8 @@ def skew_safe_join(
 
     ``partitions`` is for callers that know how many pairs to expect: keys that
     aren't heavy are then joined in at least so many partitions. Otherwise Spark
-    chooses.
+    chooses. ``most_pairs`` is for callers that know how many pairs a key makes at
+    most: if a task may make so many, keys aren't counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -129,7 +131,8 @@ def skew_safe_join(
             some, others = some.repartition(partitions, key), others.repartition(partitions, key)
         return some.join(others, key, how).select(*lcols, *rcols)
 
-    heavy = split_keys(left, right, key, pairs_per_task)
+    counted = most_pairs is None or most_pairs > pairs_per_task
+    heavy = split_keys(left, right, key, pairs_per_task) if counted else None
     found = heavy.limit(BROADCAST_KEYS + 1).collect() if heavy else []
     if not found:
         return plain_join(left, right)

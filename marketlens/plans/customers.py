@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import cut_lineage, skew_safe_join
@@ -15,40 +15,50 @@ ROWS_PER_TASK = 500_000
 PAIRS_PER_TASK = 1_000_000
 
 
+def _order_sizes(held: DataFrame, tasks: int) -> Row:
+    """Of the orders in ``held``: their number, the dishes of the largest, and the
+    pairs that all but very large ones make."""
+    sizes = held.select("order_id").repartition(tasks, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    pairs = F.when(F.col("size") <= math.isqrt(PAIRS_PER_TASK), F.col("size") * F.col("size"))
+    return sizes.agg(F.count(F.lit(1)).alias("orders"), F.max("size").alias("largest"), F.sum(pairs).alias("pairs")).first()
+
+
 def dishes_ordered_together(lineitem: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of dishes that at least ``min_orders`` orders hold together, and how
     much more often that is than by chance (lift).
 
-    A pair can't be more frequent than either of its dishes, so rarer dishes
-    are left out before pairs are made, and then orders with one dish left. An
-    order with very many dishes is split over tasks by the join. More orders make
-    more partitions, not larger ones; only those in which pairs are counted are
-    sized by Spark.
+    A pair can't be more frequent than either of its dishes, so rarer dishes are
+    left out before pairs are made, unless they make fewer pairs than there are rows
+    to search for them. An order with very many dishes is split over tasks by the
+    join. More orders make more partitions, not larger ones; only those in which
+    dishes and pairs are counted are sized by Spark.
     """
     held = lineitem.select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("dish")).where("dish IS NOT NULL")
     tasks = math.ceil(held.count() / ROWS_PER_TASK) or 1
     held = cut_lineage(held.repartition(tasks, "order_id", "dish").distinct())
-    orders = held.select("order_id").distinct().count()
-    dishes = held.groupBy("dish").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-    # A hash join keeps only its smaller side in memory, a sort would keep both.
-    frequent = held.join(dishes.select("dish").hint("shuffle_hash"), "dish", "left_semi")
-    frequent = cut_lineage(frequent.repartition(tasks, "order_id", "dish"))
-    sizes = frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    frequent = cut_lineage(frequent.join(sizes.hint("shuffle_hash"), "order_id"))
-    # Each dish makes as many pairs as its order has dishes; larger orders are split.
-    expected = frequent.where(F.col("size") <= math.isqrt(PAIRS_PER_TASK)).agg(F.sum("size")).first()[0] or 1
+    sizes = _order_sizes(held, tasks)
+    orders = float(sizes.orders)
+    dishes = cut_lineage(held.groupBy("dish").agg(F.count(F.lit(1)).alias("orders")))
+    rows = dishes.agg(F.sum("orders").alias("every"), F.sum(F.when(F.col("orders") < min_orders, F.col("orders"))).alias("rare")).first()
+    dishes = dishes.where(F.col("orders") >= min_orders)
+    # In its order, a dish makes fewer pairs than the largest order has dishes.
+    if (rows.rare or 0) * (sizes.largest or 0) > (rows.every or 0):
+        # A hash join keeps only its smaller side in memory, a sort would keep both.
+        held = cut_lineage(held.join(dishes.select("dish").hint("shuffle_hash"), "dish", "left_semi"))
+        sizes = _order_sizes(held, tasks)
     pairs = skew_safe_join(
-        frequent.select("order_id", F.col("dish").alias("dish_a")),
-        frequent.select("order_id", F.col("dish").alias("dish_b")),
+        held.select("order_id", F.col("dish").alias("dish_a")),
+        held.select("order_id", F.col("dish").alias("dish_b")),
         "order_id",
         pairs_per_task=PAIRS_PER_TASK,
-        partitions=math.ceil(expected / PAIRS_PER_TASK),
+        partitions=math.ceil((sizes.pairs or 1) / PAIRS_PER_TASK),
+        most_pairs=(sizes.largest or 0) ** 2,
     )
     pairs = pairs.where("dish_a < dish_b").groupBy("dish_a", "dish_b").agg(F.count(F.lit(1)).alias("order_cnt")).where(F.col("order_cnt") >= min_orders)
     for side in ("a", "b"):
         pairs = pairs.join(dishes.select(F.col("dish").alias(f"dish_{side}"), F.col("orders").alias(f"orders_{side}")), f"dish_{side}")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.select("dish_a", "dish_b", "order_cnt", (F.col("order_cnt") * F.lit(float(orders)) / by_chance).alias("lift"))
+    return pairs.select("dish_a", "dish_b", "order_cnt", (F.col("order_cnt") * F.lit(orders) / by_chance).alias("lift"))
 
 
 def dishes_ordered_together_job(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
